@@ -1,0 +1,26 @@
+"""Join helpers with an explicit, proven size bound for broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in input rows) that is shipped to every executor.  Narrow
+# dimension rows are ~100 bytes, so this keeps a broadcast near 100 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has no more than ``max_rows`` rows.
+
+    Stops counting at ``max_rows + 1``, so the check costs at most a bounded scan of
+    a small table, or a short-circuited scan of a large one."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, source: DataFrame,
+                      max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast when its ``source`` (an upper bound on its row count)
+    is proven to hold at most ``max_rows`` rows; otherwise leave the join to a
+    shuffle join, where adaptive execution splits hot keys."""
+    return F.broadcast(dim) if max_rows > 0 and has_at_most(source, max_rows) else dim
