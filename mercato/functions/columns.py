@@ -82,9 +82,13 @@ def purchase_frequency(n: Column | str, first: Column | str, last: Column | str)
 
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """Fractional hours from ``start`` to ``end`` (negative when ``end`` is earlier)."""
-    seconds = (_col(end).cast("timestamp").cast("long")
-               - _col(start).cast("timestamp").cast("long"))
-    return seconds / F.lit(3600.0)
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(3_600_000_000.0)
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                            _col(ts))
 
 
 def is_number_below(c: Column | str, bound: float) -> Column:

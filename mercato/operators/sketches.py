@@ -1,0 +1,50 @@
+"""Bounded-memory frequency sketches.
+
+``heavy_hitters`` finds every value holding at least a given share of rows with the
+Misra–Gries summary: each partition keeps at most ``k`` counters (a pandas step
+inside the task), the summaries are merged with a partially-aggregated ``groupBy``,
+and the merged summary is pruned back to ``k`` counters.  Every count is an
+under-estimate by at most ``n / (k + 1)``, whatever the data size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _misra_gries(k: int, column: str):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters: dict = {}
+        for pdf in batches:
+            # Pre-count the batch, then fold it into the summary.
+            for value, cnt in pdf[column].value_counts(dropna=True).items():
+                counters[value] = counters.get(value, 0) + int(cnt)
+                if len(counters) > k:
+                    # Subtract the (k+1)-th largest count from every counter.
+                    cut = sorted(counters.values(), reverse=True)[k]
+                    counters = {v: c - cut for v, c in counters.items() if c > cut}
+        yield pd.DataFrame({column: list(counters.keys()),
+                            "_count": pd.Series(list(counters.values()), dtype="int64")})
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
+    """``(column, _estimate)`` for values that may hold more than ``n / (k + 1)`` rows.
+
+    Each estimate is at most the true count and at least the true count minus
+    ``n / (k + 1)``; every value with more than that many rows is present."""
+    schema = f"`{column}` {dict(df.dtypes)[column]}, _count long"
+    partial = df.select(column).mapInPandas(_misra_gries(k, column), schema)
+    merged = partial.groupBy(column).agg(F.sum("_count").alias("_count"))
+    # Merge rule for Misra–Gries summaries: subtract the (k+1)-th largest merged count
+    # (0 when there are no more than k counters).  Only the top k+1 counts are kept.
+    cut = (merged.select("_count").orderBy(F.col("_count").desc()).limit(k + 1)
+           .agg(F.when(F.count(F.lit(1)) > k, F.min("_count")).otherwise(F.lit(0))
+                .alias("_cut")))
+    return (merged.crossJoin(F.broadcast(cut))  # one-row constant
+            .select(column, (F.col("_count") - F.col("_cut")).alias("_estimate"))
+            .where(F.col("_estimate") > 0))
