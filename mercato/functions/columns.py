@@ -41,6 +41,13 @@ def safe_amount(c: Column | str) -> Column:
     return F.coalesce(_col(c).try_cast("double"), F.lit(0.0))
 
 
+def exact_sum(c: Column | str) -> Column:
+    """Sum of money amounts that does not depend on row order: amounts are added as
+    decimals (10 fractional digits) and the total is returned as a double, so any
+    partitioning, and any incremental recomputation, gives the same bits."""
+    return F.sum(_col(c).try_cast("decimal(38,10)")).cast("double")
+
+
 def order_date(ts: Column | str) -> Column:
     """Calendar day of a timestamp."""
     return _col(ts).cast("date")
