@@ -97,22 +97,23 @@ def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame
     return layer_scan(spark, lake_dir, "silver", SILVER)
 
 
-# Group keys of each mart, as expressions over silver rows, with the rows that count.
-MART_KEYS: dict[str, tuple[dict[str, Column], Column | None]] = {
-    "revenue_daily": ({"order_date": order_date("order_purchase_timestamp")}, None),
-    "top_products": ({"product_id": F.col("product_id"),
-                      "product_category_name": label_or_unknown("product_category_name")},
-                     F.col("product_id").isNotNull()),
-    "customer_metrics": ({"customer_id": F.col("customer_id"),
-                          "customer_unique_id": F.col("customer_unique_id")}, None),
-    "seller_performance": ({c: F.col(c) for c in ("seller_id", "seller_city", "seller_state")},
-                           F.col("seller_id").isNotNull()),
-    "delivery_performance": ({"customer_state": label_or_unknown("customer_state")}, None),
-}
+def mart_keys() -> dict[str, tuple[dict[str, Column], Column | None]]:
+    """Group keys of each mart, as expressions over silver rows, with the rows that count."""
+    return {
+        "revenue_daily": ({"order_date": order_date("order_purchase_timestamp")}, None),
+        "top_products": ({"product_id": F.col("product_id"),
+                          "product_category_name": label_or_unknown("product_category_name")},
+                         F.col("product_id").isNotNull()),
+        "customer_metrics": ({"customer_id": F.col("customer_id"),
+                              "customer_unique_id": F.col("customer_unique_id")}, None),
+        "seller_performance": ({c: F.col(c) for c in ("seller_id", "seller_city", "seller_state")},
+                               F.col("seller_id").isNotNull()),
+        "delivery_performance": ({"customer_state": label_or_unknown("customer_state")}, None),
+    }
 
 
 def _keyed(rows: DataFrame, mart: str) -> DataFrame:
-    exprs, cond = MART_KEYS[mart]
+    exprs, cond = mart_keys()[mart]
     rows = rows.where(cond) if cond is not None else rows
     return rows.withColumns({f"_k_{k}": e for k, e in exprs.items()})
 
@@ -135,8 +136,8 @@ def refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
                    .unionByName(spark.read.parquet(os.path.join(changes, "after"))))
     silver = layer_scan(spark, lake_dir, "silver", SILVER)
     report = []
-    for mart in MART_KEYS:
-        keys = list(MART_KEYS[mart][0])
+    for mart, (exprs, _) in mart_keys().items():
+        keys = list(exprs)
         affected = (_keyed(change_rows, mart)
                     .select(*[F.col(f"_k_{k}").alias(f"_a_{k}") for k in keys]).distinct()
                     .checkpoint())

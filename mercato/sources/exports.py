@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Sort order of each mart's export; the group keys break ties.
-MART_ORDER = {
+def mart_order(name: str) -> list:
+    """Sort order of a mart's export; the group keys break ties."""
+    return {
     "revenue_daily": [F.col("order_date").asc()],
     "top_products": [F.col("gross_revenue").desc_nulls_last(), F.col("product_id"),
                      F.col("product_category_name")],
@@ -17,7 +18,7 @@ MART_ORDER = {
     "seller_performance": [F.col("seller_revenue").desc_nulls_last(), F.col("seller_id"),
                            F.col("seller_city"), F.col("seller_state")],
     "delivery_performance": [F.col("delay_rate").desc_nulls_last(), F.col("customer_state")],
-}
+    }[name]
 
 CSV_WRITE_OPTIONS = {
     "header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": "",
@@ -42,7 +43,7 @@ def mart_csv_export(spark: SparkSession, marts: dict[str, DataFrame], export_dir
     range order, so reading them in name order gives the mart's order."""
     written = []
     for name, df in marts.items():
-        rows = write_csv(df.orderBy(*MART_ORDER[name]), os.path.join(export_dir, name))
+        rows = write_csv(df.orderBy(*mart_order(name)), os.path.join(export_dir, name))
         written.append((name, rows))
     return spark.createDataFrame(written, "mart_name string, row_count bigint")
 

@@ -43,7 +43,8 @@ def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataF
         rel = full[len(base):].lstrip("/")
         folder = rel.rsplit("/", 1)[0] if "/" in rel else ""
         rows.append((rel, st.getPath().getName(), folder, int(st.getLen()),
-                     dt.datetime.utcfromtimestamp(st.getModificationTime() / 1000)))
+                     dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
+                     .replace(tzinfo=None)))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
