@@ -17,7 +17,7 @@ def least_squares(df: DataFrame, y: str, xs: list[str]) -> tuple[list[float] | N
     when the design is rank-deficient."""
     terms = ["_one"] + xs
     data = df.select(F.lit(1.0).alias("_one"), *[F.col(x).cast("double").alias(x) for x in xs],
-                     F.col(y).cast("double").alias("_y"))
+                     F.col(y).cast("double").alias("_y")).dropna()  # complete rows only
     sums = [F.sum(F.col(a) * F.col(b)).alias(f"xx_{i}_{j}")
             for i, a in enumerate(terms) for j, b in enumerate(terms) if j >= i]
     sums += [F.sum(F.col(a) * F.col("_y")).alias(f"xy_{i}") for i, a in enumerate(terms)]
@@ -25,7 +25,7 @@ def least_squares(df: DataFrame, y: str, xs: list[str]) -> tuple[list[float] | N
              F.count(F.lit(1)).alias("n")]
     row = data.agg(*sums).first()
     p = len(terms)
-    if not row["n"]:
+    if not row["n"] or not all(np.isfinite(v) for v in row.asDict().values()):
         return None, None
     xtx = np.zeros((p, p))
     for i in range(p):

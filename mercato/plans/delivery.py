@@ -73,12 +73,13 @@ def state_flow_matrix(silver: DataFrame) -> DataFrame:
 
 def delivery_days_linear_fit(silver: DataFrame) -> DataFrame:
     """Least-squares fit of delivery days on promised lead time, freight and item rows,
-    one observation per delivered order; coefficients plus ``r2``."""
+    one observation per delivered order with an estimate (an order without items has
+    zero freight and one row); coefficients plus ``r2``."""
     per_order = (silver.groupBy("order_id")
                  .agg(F.max("delivery_time_days").alias("y"),
                       F.max(days_between("order_purchase_timestamp",
                                          "order_estimated_delivery_date")).alias("lead_days"),
-                      F.sum("freight_value").alias("freight"),
+                      F.coalesce(F.sum("freight_value"), F.lit(0.0)).alias("freight"),
                       F.count(F.lit(1)).alias("rows"))
                  .where(F.col("y").isNotNull() & F.col("lead_days").isNotNull()))
     beta, r2 = least_squares(per_order, "y", ["lead_days", "freight", "rows"])
