@@ -6,7 +6,7 @@ so a run is idempotent: running it again with the same input and run time rewrit
 the same tables.
 
 Restarts.  After each step a small progress marker records the run's identity (a
-hash of the chosen raw files and the run time).  A restarted run with the same
+hash of the chosen raw files' names, sizes and modification times, and the run time).  A restarted run with the same
 identity skips finished steps and redoes the interrupted one; any other run starts
 from the beginning.  Interrupted writes leave only ``_temporary`` staging folders,
 which readers ignore and the redo's overwrite replaces.
@@ -123,10 +123,14 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
     with RunLock(spark, lake_dir):
-        manifest = raw_manifest(list_files(spark, raw_dir), at).where("folder = ''").cache()
+        listing = list_files(spark, raw_dir).cache()
+        manifest = raw_manifest(listing, at).where("folder = ''").cache()
         require_complete(manifest)
         chosen = {r.entity: r.source_file for r in manifest.collect()}
-        progress = Progress(spark, lake_dir, _run_key(sorted(chosen.items()), at))
+        # The run's identity: the chosen files (name, size, modification time) and T.
+        files = [(r.file_name, r.size_bytes, str(r.modified_at)) for r in listing.where(
+            listing.file_name.isin(list(chosen.values())) & (listing.folder == "")).collect()]
+        progress = Progress(spark, lake_dir, _run_key(sorted(files), at))
 
         def step(name, work):
             if not progress.done(name):
