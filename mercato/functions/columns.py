@@ -31,6 +31,11 @@ def parse_timestamp(c: Column | str) -> Column:
                   F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
 
 
+def safe_timestamp(c: Column | str) -> Column:
+    """A timestamp, or NULL when the text is not one (see :func:`parse_timestamp`)."""
+    return parse_timestamp(c)
+
+
 def is_unparseable(c: Column | str) -> Column:
     """True for a non-NULL value that :func:`parse_timestamp` rejects."""
     return _col(c).isNotNull() & parse_timestamp(c).isNull()

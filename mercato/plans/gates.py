@@ -124,3 +124,52 @@ CHECK_COORDINATE_RANGE_SQL = "\nUNION ALL\n".join(
     f"AS violations, COUNT(*) FILTER (WHERE NOT isnan({c}) AND ({c} < {lo} OR {c} > {hi})) = 0 "
     f"AS passed FROM {EXTRACT_TABLE[t]}"
     for t, specs in RANGE_COLUMNS.items() for c, lo, hi in specs)
+
+
+def _present_sql(columns) -> str:
+    values = ", ".join(f"('{t}', '{EXTRACT_TABLE[t]}', '{c}', {i})"
+                       for i, (t, c) in enumerate(columns))
+    return values
+
+
+# Reference SQL: presence of the seven entity tables.
+CHECK_TABLES_PRESENT_SQL = f"""
+WITH expected(table_name, source, pos) AS (VALUES {", ".join(
+    f"('{t}', '{EXTRACT_TABLE[t]}', {i})" for i, t in enumerate(ENTITIES))})
+SELECT e.table_name, CAST(NULL AS VARCHAR) AS column_name, 'table_present' AS check_name,
+       CAST(CASE WHEN t.table_name IS NULL THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       t.table_name IS NOT NULL AS passed
+FROM expected e LEFT JOIN information_schema.tables t ON t.table_name = e.source
+ORDER BY e.pos
+"""
+
+# Reference SQL: required columns of the bronze tables.
+CHECK_REQUIRED_COLUMNS_SQL = f"""
+WITH expected(table_name, source, column_name, pos) AS (VALUES {_present_sql(
+    [(t, c) for t, cols in REQUIRED_COLUMNS.items() for c in cols])})
+SELECT e.table_name, e.column_name, 'column_present' AS check_name,
+       CAST(CASE WHEN c.column_name IS NULL THEN 1 ELSE 0 END AS BIGINT) AS violations,
+       c.column_name IS NOT NULL AS passed
+FROM expected e LEFT JOIN information_schema.columns c
+  ON c.table_name = e.source AND c.column_name = e.column_name
+ORDER BY e.pos
+"""
+
+# Reference SQL: all 47 bronze checks.
+BRONZE_QUALITY_GATE_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({q})" for q in (CHECK_TABLES_PRESENT_SQL, CHECK_REQUIRED_COLUMNS_SQL,
+                                     CHECK_NOT_NULL_SQL, CHECK_NON_NEGATIVE_SQL,
+                                     CHECK_COORDINATE_RANGE_SQL))
+
+
+def _model_tests_sql() -> str:
+    from mercato.plans.marts import marts_sql_ctes
+    from mercato.plans.sqltext import with_silver
+
+    body = _not_null_sql([(t, c, "silver" if t == "orders_enriched" else t)
+                          for t, c in MODEL_TESTS])
+    return with_silver(", " + marts_sql_ctes() + "\n" + body)
+
+
+# Reference SQL: the nine model tests.
+MODEL_TESTS_SQL = _model_tests_sql()

@@ -172,3 +172,23 @@ def normalized_table_names_at(spark: SparkSession, folder: str) -> DataFrame:
     from mercato.sources.tables import read_table
 
     return normalized_table_names(read_table(spark, folder, "landed_files"))
+
+
+# Reference SQL: table names of landed CSV files and the winning file per name.
+NORMALIZED_TABLE_NAMES_SQL = r"""
+WITH f AS (
+    SELECT folder, file_name,
+           regexp_replace(regexp_replace(regexp_replace(
+               lower(regexp_replace(file_name, '\.csv$', '')),
+               '[^a-z0-9_]', '_', 'g'), '_+', '_', 'g'), '^_+|_+$', '', 'g') AS n
+    FROM landed_files WHERE file_name LIKE '%.csv'
+), named AS (
+    SELECT folder, file_name,
+           CASE WHEN n = '' THEN 'table_data' WHEN regexp_matches(n, '^[0-9]') THEN 't_' || n
+                ELSE n END AS table_name
+    FROM f
+)
+SELECT folder, file_name, table_name,
+       file_name = MAX(file_name) OVER (PARTITION BY folder, table_name) AS wins
+FROM named
+"""
