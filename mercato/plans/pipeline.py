@@ -36,7 +36,8 @@ from mercato.sources.exports import kpi_json_sink, mart_csv_export
 from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manifest,
                                        require_complete, write_manifest)
 from mercato.sources.storage import (create_exclusive, delete_path, layer_scan,
-                                     read_text_file, table_exists, table_overwrite)
+                                     read_text_file, register_table, table_exists,
+                                     table_overwrite)
 
 STEPS = ("manifest", "bronze", "gate", "silver", "gold", "tests", "exports")
 LOCK_LEASE_SECONDS = 6 * 3600
@@ -170,9 +171,19 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
             kpi_json_sink(_stored_kpis(spark, lake_dir, at), os.path.join(export_dir, "kpi_summary"))
         if step("exports", exports):
             return None
+        register_layers(spark, lake_dir)
     return _stored_kpis(spark, lake_dir, at)
 
 
+def register_layers(spark: SparkSession, lake_dir: str) -> None:
+    """Expose bronze, silver and gold of ``lake_dir`` in the session catalog."""
+    for entity in ENTITIES:
+        register_table(spark, lake_dir, "bronze", entity)
+    register_table(spark, lake_dir, "silver", "orders_enriched")
+    for mart in MART_NAMES:
+        register_table(spark, lake_dir, "gold", mart)
+
+
 def rebuild_layers(spark: SparkSession, lake_dir: str,
                    layers: tuple[str, ...] = ("silver", "gold")) -> DataFrame:
     """Rebuild silver, gold or both from the stored bronze tables (gold always reads

@@ -29,6 +29,15 @@ def table_overwrite(df: DataFrame, lake_dir: str, layer: str, name: str) -> str:
     return path
 
 
+def register_table(spark: SparkSession, lake_dir: str, layer: str, name: str) -> None:
+    """Expose a stored table in the session catalog as ``<layer>.<name>``, creating the
+    layer's database if absent.  The table is external: dropping it keeps the data."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    location = layer_path(lake_dir, layer, name).replace("'", "\\'")
+    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
+
+
 def layer_scan(spark: SparkSession, lake_dir: str, layer: str, name: str) -> DataFrame:
     """Read a stored table of a layer."""
     return spark.read.parquet(layer_path(lake_dir, layer, name))

@@ -104,6 +104,7 @@ def test_full_refresh_restart_and_gate(spark, tmp_path):
         "2021-04-01T06:00:00", 225.0, 6, 6.0)
     again = pipeline.full_refresh(spark, raw, lake, AT).first()
     assert again == k
+    assert spark.table("gold.revenue_daily").count() == 3
     kpi = spark.read.json(os.path.join(lake, "exports", "kpi_summary")).first()
     assert kpi.total_revenue == 225.0 and kpi.generated_at == "2021-04-01T06:00:00"
     before = sorted(layer_scan(spark, lake, "silver", "orders_enriched").collect())
