@@ -13,9 +13,9 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
-    Stops counting at ``max_rows + 1``, so the check costs at most a bounded scan of
-    a small table, or a short-circuited scan of a large one."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    Meant for stored tables: counting rows of a Parquet scan reads no column data,
+    only row-group row counts, in one short job."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, source: DataFrame,
@@ -24,3 +24,16 @@ def bounded_broadcast(dim: DataFrame, source: DataFrame,
     is proven to hold at most ``max_rows`` rows; otherwise leave the join to a
     shuffle join, where adaptive execution splits hot keys."""
     return F.broadcast(dim) if max_rows > 0 and has_at_most(source, max_rows) else dim
+
+
+def bounded_broadcasts(pairs: list[tuple[DataFrame, DataFrame]],
+                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """:func:`bounded_broadcast` for several dimensions, with the row-count checks run
+    as concurrent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if max_rows <= 0:
+        return [dim for dim, _ in pairs]
+    with ThreadPoolExecutor(max_workers=max(1, len(pairs))) as pool:
+        small = list(pool.map(lambda p: has_at_most(p[1], max_rows), pairs))
+    return [F.broadcast(dim) if ok else dim for (dim, _), ok in zip(pairs, small)]

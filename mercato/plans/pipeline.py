@@ -23,6 +23,7 @@ import hashlib
 import json
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,15 @@ class Progress:
         create_exclusive(self.spark, path, self.key)
 
 
+def run_concurrently(tasks: list, max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads so their jobs share the
+    cluster; results come back in task order and the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _run_key(manifest_rows, at: dt.datetime) -> str:
     text = json.dumps(sorted([list(map(str, r)) for r in manifest_rows]) + [at.isoformat()])
     return hashlib.sha256(text.encode()).hexdigest()
@@ -96,8 +106,8 @@ def _run_key(manifest_rows, at: dt.datetime) -> str:
 
 def _build_gold(spark: SparkSession, lake_dir: str) -> None:
     silver = layer_scan(spark, lake_dir, "silver", "orders_enriched")
-    for name, df in build_marts(silver).items():
-        table_overwrite(df, lake_dir, "gold", name)
+    run_concurrently([lambda n=name, d=df: table_overwrite(d, lake_dir, "gold", n)
+                      for name, df in build_marts(silver).items()])
 
 
 def _stored_models(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
@@ -143,8 +153,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
             return None
 
         def load_bronze():
-            for entity in ENTITIES:
-                load_bronze_table(spark, os.path.join(raw_dir, chosen[entity]), lake_dir, entity, at)
+            run_concurrently([lambda e=entity: load_bronze_table(
+                spark, os.path.join(raw_dir, chosen[e]), lake_dir, e, at) for entity in ENTITIES])
         if step("bronze", load_bronze):
             return None
 

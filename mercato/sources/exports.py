@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ CSV_WRITE_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as headered CSV part files (in row order) and return its row count."""
-    obs = Observation(f"csv_{abs(hash(path))}")
+    obs = Observation(f"csv_{uuid.uuid4().hex}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
         .options(**CSV_WRITE_OPTIONS).csv(path)
     return int(obs.get["rows"])
@@ -41,10 +42,13 @@ def mart_csv_export(spark: SparkSession, marts: dict[str, DataFrame], export_dir
 
     The sort is a range-partitioned distributed sort; part files are numbered in
     range order, so reading them in name order gives the mart's order."""
-    written = []
-    for name, df in marts.items():
-        rows = write_csv(df.orderBy(*mart_order(name)), os.path.join(export_dir, name))
-        written.append((name, rows))
+    from concurrent.futures import ThreadPoolExecutor
+
+    def export(item):
+        name, df = item
+        return name, write_csv(df.orderBy(*mart_order(name)), os.path.join(export_dir, name))
+    with ThreadPoolExecutor(max_workers=max(1, len(marts))) as pool:
+        written = list(pool.map(export, marts.items()))
     return spark.createDataFrame(written, "mart_name string, row_count bigint")
 
 
