@@ -126,10 +126,10 @@ CHECK_COORDINATE_RANGE_SQL = "\nUNION ALL\n".join(
     for t, specs in RANGE_COLUMNS.items() for c, lo, hi in specs)
 
 
-def _present_sql(columns) -> str:
-    values = ", ".join(f"('{t}', '{EXTRACT_TABLE[t]}', '{c}', {i})"
-                       for i, (t, c) in enumerate(columns))
-    return values
+def _column_values_sql(columns) -> str:
+    """SQL VALUES rows (entity, stored table, column, position) for expected columns."""
+    return ", ".join(f"('{t}', '{EXTRACT_TABLE[t]}', '{c}', {i})"
+                     for i, (t, c) in enumerate(columns))
 
 
 # Reference SQL: presence of the seven entity tables.
@@ -145,7 +145,7 @@ ORDER BY e.pos
 
 # Reference SQL: required columns of the bronze tables.
 CHECK_REQUIRED_COLUMNS_SQL = f"""
-WITH expected(table_name, source, column_name, pos) AS (VALUES {_present_sql(
+WITH expected(table_name, source, column_name, pos) AS (VALUES {_column_values_sql(
     [(t, c) for t, cols in REQUIRED_COLUMNS.items() for c in cols])})
 SELECT e.table_name, e.column_name, 'column_present' AS check_name,
        CAST(CASE WHEN c.column_name IS NULL THEN 1 ELSE 0 END AS BIGINT) AS violations,

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mercato.functions.columns import (clean_status, days_between, exact_sum, line_revenue,
-                                       parse_timestamp)
+from mercato.functions.columns import clean_status, days_between, exact_sum, parse_timestamp
 from mercato.plans.marts import daily_revenue
 from mercato.plans.silver import orders_enriched
 from mercato.streaming.sinks import upsert
