@@ -12,8 +12,8 @@ from the beginning.  Interrupted writes leave only ``_temporary`` staging folder
 which readers ignore and the redo's overwrite replaces.
 
 Concurrency.  A lock file, created atomically, keeps a second run off the same lake
-folder.  The lock is a lease: a run that died without releasing it blocks others only
-until the lease expires.
+folder.  The lock is a lease renewed by a heartbeat: a run that died without releasing
+it blocks others only until its heartbeat is older than the lease (five minutes).
 """
 
 from __future__ import annotations
@@ -22,7 +22,9 @@ import datetime as dt
 import hashlib
 import json
 import os
+import threading
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +39,13 @@ from mercato.sources.exports import kpi_json_sink, mart_csv_export
 from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manifest,
                                        require_complete, write_manifest)
 from mercato.sources.storage import (create_exclusive, delete_path, layer_scan,
-                                     read_text_file, register_table, table_exists,
-                                     table_overwrite)
+                                     overwrite_text_file, read_text_file, register_table,
+                                     table_exists, table_overwrite)
 
+KPI_SCHEMA = ("generated_at string, total_revenue double, total_orders bigint, "
+              "avg_delivery_days double")
 STEPS = ("manifest", "bronze", "gate", "silver", "gold", "tests", "exports")
-LOCK_LEASE_SECONDS = 6 * 3600
+LOCK_LEASE_SECONDS = 300
 
 
 class ConcurrentRunError(RuntimeError):
@@ -49,29 +53,55 @@ class ConcurrentRunError(RuntimeError):
 
 
 class RunLock:
-    """Exclusive lease on a lake folder (a file created atomically)."""
-
-    def __init__(self, spark: SparkSession, lake_dir: str, lease_seconds: int = LOCK_LEASE_SECONDS):
-        self.spark, self.path, self.lease = spark, os.path.join(lake_dir, "_run.lock"), lease_seconds
+    """Exclusive lease on a lake folder: a lock file created atomically, whose
+    heartbeat a background thread renews while the run is alive.  A run that died
+    without releasing the lock stops renewing it, and after ``lease_seconds`` without
+    a heartbeat another run may take the folder over."""
+
+    def __init__(self, spark: SparkSession, lake_dir: str,
+                 lease_seconds: int = LOCK_LEASE_SECONDS, beat_seconds: int = 30):
+        self.spark, self.path = spark, os.path.join(lake_dir, "_run.lock")
+        self.lease, self.beat = lease_seconds, beat_seconds
+        self.owner = uuid.uuid4().hex
+        self._stop = threading.Event()
+        self._thread = None
+
+    def _body(self) -> str:
+        return json.dumps({"owner": self.owner, "heartbeat": time.time()})
+
+    def _stale(self) -> bool:
+        try:
+            info = json.loads(read_text_file(self.spark, self.path) or "{}")
+            return time.time() > info["heartbeat"] + self.lease
+        except (ValueError, KeyError):
+            return False
 
     def __enter__(self):
-        body = json.dumps({"acquired": time.time(), "lease": self.lease})
-        if not create_exclusive(self.spark, self.path, body):
-            held = read_text_file(self.spark, self.path)
-            try:
-                info = json.loads(held or "{}")
-                expired = time.time() > info["acquired"] + info["lease"]
-            except (ValueError, KeyError):
-                expired = False
-            if not expired:
+        if not create_exclusive(self.spark, self.path, self._body()):
+            if not self._stale():
                 raise ConcurrentRunError(f"lake folder is in use ({self.path})")
             delete_path(self.spark, self.path)
-            if not create_exclusive(self.spark, self.path, body):
+            if not create_exclusive(self.spark, self.path, self._body()):
                 raise ConcurrentRunError(f"lake folder is in use ({self.path})")
+        self._thread = threading.Thread(target=self._renew, daemon=True)
+        self._thread.start()
         return self
 
+    def _renew(self) -> None:
+        while not self._stop.wait(self.beat):
+            overwrite_text_file(self.spark, self.path, self._body())
+
     def __exit__(self, *exc):
-        delete_path(self.spark, self.path)
+        self._stop.set()
+        if self._thread is not None:
+            self._thread.join()
+        held = read_text_file(self.spark, self.path) or "{}"
+        try:
+            mine = json.loads(held).get("owner") == self.owner
+        except ValueError:
+            mine = False
+        if mine:
+            delete_path(self.spark, self.path)
         return False
 
 
@@ -149,7 +179,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
                 progress.mark(name)
             return name == until
 
-        if step("manifest", lambda: write_manifest(manifest, os.path.join(lake_dir, "manifest"))):
+        if step("manifest", lambda: write_manifest(manifest, os.path.join(lake_dir, "manifest"),
+                                                   per_folder=False)):
             return None
 
         def load_bronze():
@@ -182,7 +213,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
         if step("exports", exports):
             return None
         register_layers(spark, lake_dir)
-    return _stored_kpis(spark, lake_dir, at)
+    return spark.read.schema(KPI_SCHEMA).json(os.path.join(lake_dir, "exports", "kpi_summary"))
 
 
 def register_layers(spark: SparkSession, lake_dir: str) -> None:
@@ -220,9 +251,7 @@ def kpi_summary_export(spark: SparkSession, silver: DataFrame, out_dir: str,
     kpis = kpi_summary(silver, daily_revenue(silver), delivery_performance(silver), at)
     path = os.path.join(out_dir, "kpi_summary")
     kpi_json_sink(kpis, path)
-    return spark.read.schema(
-        "generated_at string, total_revenue double, total_orders bigint, avg_delivery_days double"
-    ).json(path)
+    return spark.read.schema(KPI_SCHEMA).json(path)
 
 
 def mart_exports(spark: SparkSession, silver: DataFrame, out_dir: str) -> DataFrame:

@@ -69,9 +69,13 @@ def raw_manifest(listing: DataFrame, run_time: dt.datetime,
                     F.lit(run_time.isoformat()).alias("generated_at")))
 
 
-def write_manifest(manifest: DataFrame, path: str) -> None:
-    """Write the manifest as JSON lines, one sub-folder per landing folder."""
-    manifest.write.mode("overwrite").partitionBy("folder").json(path)
+def write_manifest(manifest: DataFrame, path: str, per_folder: bool = True) -> None:
+    """Write the manifest as JSON lines, one sub-folder per landing folder (or, for a
+    single raw folder, one JSON dataset)."""
+    if per_folder:
+        manifest.write.mode("overwrite").partitionBy("folder").json(path)
+    else:
+        manifest.drop("folder").coalesce(1).write.mode("overwrite").json(path)
 
 
 def require_complete(manifest: DataFrame) -> None:

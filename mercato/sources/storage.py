@@ -74,6 +74,14 @@ def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
     return True
 
 
+def overwrite_text_file(spark: SparkSession, path: str, content: str) -> None:
+    """Replace a small file this library owns (a lock's heartbeat)."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(content.encode("utf-8")))
+    out.close()
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a file or folder this library created itself (locks, staging output)."""
     fs, jpath = _fs(spark, path)

@@ -120,6 +120,15 @@ def test_second_run_on_same_lake_is_refused(spark, tmp_path):
     with pipeline.RunLock(spark, lake):
         with pytest.raises(pipeline.ConcurrentRunError):
             pipeline.full_refresh(spark, raw, lake, AT)
+    assert not os.path.exists(os.path.join(lake, "_run.lock"))
+
+
+def test_lock_of_a_dead_run_is_taken_over(spark, tmp_path):
+    raw, lake = write_raw(str(tmp_path / "raw")), str(tmp_path / "lake")
+    os.makedirs(lake)
+    with open(os.path.join(lake, "_run.lock"), "w") as f:
+        f.write('{"owner": "gone", "heartbeat": 0}')
+    assert pipeline.full_refresh(spark, raw, lake, AT).first().total_orders == 6
 
 
 def test_rebuild_layers_reports_model_tests(spark, tmp_path):
