@@ -76,6 +76,15 @@ def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame
                   load_id: str, at: dt.datetime) -> DataFrame:
     """Merge a batch of raw rows (one DataFrame per entity) into stored silver so that
     it equals a full rebuild over all loads.  Returns the stored, merged silver."""
+    from mercato.plans.pipeline import RunLock
+
+    with RunLock(spark, lake_dir):
+        _upsert_silver(spark, lake_dir, batch, load_id, at)
+    return layer_scan(spark, lake_dir, "silver", SILVER)
+
+
+def _upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame],
+                   load_id: str, at: dt.datetime) -> None:
     shared_dir(spark)
     store_bronze_load(spark, lake_dir, batch, load_id, at)
     bronze = bronze_loads(spark, lake_dir)
@@ -94,7 +103,6 @@ def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame
     merged = (old.join(touched, "order_id", "left_anti")
               .unionByName(rebuilt.select(*SILVER_COLUMNS))).checkpoint()
     table_overwrite(merged, lake_dir, "silver", SILVER)
-    return layer_scan(spark, lake_dir, "silver", SILVER)
 
 
 def mart_keys() -> dict[str, tuple[dict[str, Column], Column | None]]:
@@ -130,6 +138,13 @@ def refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
     """Recompute only the mart groups that the change set of ``load_id`` touches and
     replace them in each stored mart.  Returns ``(mart_name, row_count, rows_changed)``,
     where changed rows are rows added plus rows removed, comparing whole rows."""
+    from mercato.plans.pipeline import RunLock
+
+    with RunLock(spark, lake_dir):
+        return _refresh_gold(spark, lake_dir, load_id)
+
+
+def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
     shared_dir(spark)
     changes = os.path.join(lake_dir, "_changes", load_id)
     change_rows = (spark.read.parquet(os.path.join(changes, "before"))
