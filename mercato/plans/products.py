@@ -45,13 +45,14 @@ def freight_ratio_by_category(silver: DataFrame) -> DataFrame:
 
 def price_outliers_by_category(silver: DataFrame, z: float = 3.0) -> DataFrame:
     """Item rows priced more than ``z`` population standard deviations from their
-    category mean.  Category statistics (one row per category) are broadcast back
-    when their count is proven small, so a dominant category causes no skewed join."""
+    category mean.  Category statistics are one row per category; adaptive execution
+    broadcasts them once their real size is known, or else splits the dominant
+    category's rows across tasks in the inner join, so counting them up front (which
+    would compute silver twice) is not needed."""
     rows = _product_rows(silver)
     stats = (rows.groupBy("product_category_name")
              .agg(F.avg("item_price").alias("_mean"), F.stddev_pop("item_price").alias("_sd"))
              .where(F.col("_sd") > 0))
-    stats = bounded_broadcast(stats, stats)
     score = (F.col("item_price") - F.col("_mean")) / F.col("_sd")
     return (rows.join(stats, "product_category_name")
             .where(F.abs(F.col("item_price") - F.col("_mean")) > F.lit(z) * F.col("_sd"))
