@@ -3,8 +3,9 @@
 The ``k`` centres (a list bounded by ``k``) live on the driver between rounds.  Each
 round assigns every point to its nearest centre with one column expression (no join
 with the centres), then recomputes centres with a partially-aggregated ``groupBy``.
-The loop ends at a fixed point: no assignment changes, so every centre is the mean
-of its members and every point sits with a nearest centre.  A centre left without
+The loop ends at a fixed point: the recomputed centres equal the ones used for the
+assignment (to ``tol``), so every centre is the mean of its members and every point
+sits with a nearest centre.  A centre left without
 members is moved onto the point farthest from its own centre, so all ``k`` clusters
 stay in use.
 """
@@ -26,8 +27,8 @@ def _assign(points: DataFrame, centres: list[tuple[float, float]], x: str, y: st
         *points.columns, F.col("_best.c").alias("cluster_id"), F.col("_best.d").alias("_dist"))
 
 
-def kmeans(points: DataFrame, k: int, x: str, y: str, key: str,
-           max_rounds: int = 300) -> tuple[DataFrame, list[tuple[float, float]]]:
+def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int = 500,
+           tol: float = 1e-9) -> tuple[DataFrame, list[tuple[float, float]]]:
     """Cluster ``points`` (columns ``key``, ``x``, ``y``).  Returns the points with
     ``cluster_id`` and the final centres (index = cluster id)."""
     shared_dir(points.sparkSession)
@@ -39,9 +40,10 @@ def kmeans(points: DataFrame, k: int, x: str, y: str, key: str,
     # Deterministic seeding: k distinct locations spread by a hash order.
     seeds = (distinct_xy.orderBy(F.xxhash64(x, y), x, y).limit(k).collect())
     centres = [(float(r[x]), float(r[y])) for r in seeds]
-    previous = None
     for _ in range(max_rounds):
-        assigned = _assign(pts, centres, x, y).checkpoint()
+        # Centres are literals in the plan, so each round's lineage is the checkpointed
+        # points plus one projection; one aggregation job per round.
+        assigned = _assign(pts, centres, x, y)
         stats = {r["cluster_id"]: (r["mx"], r["my"]) for r in
                  assigned.groupBy("cluster_id").agg(F.avg(x).alias("mx"), F.avg(y).alias("my"))
                  .collect()}
@@ -52,12 +54,10 @@ def kmeans(points: DataFrame, k: int, x: str, y: str, key: str,
             for i, r in zip(empty, far):
                 stats[i] = (float(r[x]), float(r[y]))
         new_centres = [stats[i] for i in range(k)]
-        changed = (previous is None or empty or assigned.join(previous, key)
-                   .where(F.col("cluster_id") != F.col("_prev")).limit(1).count() > 0)
-        previous = assigned.select(key, F.col("cluster_id").alias("_prev"))
+        # Unchanged centres give unchanged assignments: a fixed point.
+        settled = not empty and all(abs(a - c) <= tol and abs(b - d) <= tol
+                                    for (a, b), (c, d) in zip(centres, new_centres))
         centres = new_centres
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
-    return assigned.drop("_dist"), centres
+        if settled:
+            return assigned.drop("_dist"), centres
+    raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
