@@ -5,9 +5,9 @@ round assigns every point to its nearest centre with one column expression (no j
 with the centres), then recomputes centres with a partially-aggregated ``groupBy``.
 The loop ends at a fixed point: the recomputed centres equal the ones used for the
 assignment (to ``tol``), so every centre is the mean of its members and every point
-sits with a nearest centre.  A centre left without
-members is moved onto the point farthest from its own centre, so all ``k`` clusters
-stay in use.
+sits with a nearest centre.  A centre left without members is moved onto the point
+farthest from its own centre, so all ``k`` clusters stay in use.  Starting centres come
+from MLlib's k-means, which leaves few rounds for the exact loop.
 """
 
 from __future__ import annotations
@@ -27,6 +27,21 @@ def _assign(points: DataFrame, centres: list[tuple[float, float]], x: str, y: st
         *points.columns, F.col("_best.c").alias("cluster_id"), F.col("_best.d").alias("_dist"))
 
 
+def _initial_centres(pts: DataFrame, k: int, x: str, y: str) -> list[tuple[float, float]]:
+    """Starting centres from MLlib's k-means (k-means|| seeding, a bounded number of
+    rounds); the exact fixed point is then reached by the loop below."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    vectors = VectorAssembler(inputCols=[x, y], outputCol="_v").transform(pts)
+    model = KMeans(k=k, featuresCol="_v", seed=7, maxIter=100, tol=0.0).fit(vectors)
+    centres = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
+    if len(set(centres)) < k:
+        seeds = pts.select(x, y).distinct().orderBy(F.xxhash64(x, y), x, y).limit(k).collect()
+        centres = [(float(r[x]), float(r[y])) for r in seeds]
+    return centres
+
+
 def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int = 500,
            tol: float = 1e-9) -> tuple[DataFrame, list[tuple[float, float]]]:
     """Cluster ``points`` (columns ``key``, ``x``, ``y``).  Returns the points with
@@ -37,9 +52,7 @@ def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int
     k = min(k, distinct_xy.count())
     if k == 0:
         return pts.withColumn("cluster_id", F.lit(None).cast("int")), []
-    # Deterministic seeding: k distinct locations spread by a hash order.
-    seeds = (distinct_xy.orderBy(F.xxhash64(x, y), x, y).limit(k).collect())
-    centres = [(float(r[x]), float(r[y])) for r in seeds]
+    centres = _initial_centres(pts, k, x, y)
     for _ in range(max_rounds):
         # Centres are literals in the plan, so each round's lineage is the checkpointed
         # points plus one projection; one aggregation job per round.
