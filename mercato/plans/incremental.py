@@ -145,27 +145,33 @@ def refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
 
 
 def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
+    from mercato.plans.pipeline import run_concurrently
+
     shared_dir(spark)
     changes = os.path.join(lake_dir, "_changes", load_id)
     change_rows = (spark.read.parquet(os.path.join(changes, "before"))
                    .unionByName(spark.read.parquet(os.path.join(changes, "after"))))
     silver = layer_scan(spark, lake_dir, "silver", SILVER)
-    report = []
-    for mart, (exprs, _) in mart_keys().items():
-        keys = list(exprs)
+
+    def refresh(mart: str, keys: list[str]) -> tuple[str, int, int]:
         affected = (_keyed(change_rows, mart)
                     .select(*[F.col(f"_k_{k}").alias(f"_a_{k}") for k in keys]).distinct()
                     .checkpoint())
         keyed = _keyed(silver, mart)
         scope = keyed.join(affected, _null_safe_on(keyed, affected, keys, "_k_"), "left_semi")
-        recomputed = build_marts(scope.select(*SILVER_COLUMNS))[mart]
         old = layer_scan(spark, lake_dir, "gold", mart)
+        recomputed = build_marts(scope.select(*SILVER_COLUMNS))[mart].select(*old.columns) \
+            .checkpoint()
         in_scope = _null_safe_on(old, affected, keys)
         old_groups = old.join(affected, in_scope, "left_semi")
         kept = old.join(affected, in_scope, "left_anti")
-        new = kept.unionByName(recomputed.select(*old.columns)).checkpoint()
-        changed = (old_groups.exceptAll(recomputed.select(*old.columns)).count()
-                   + recomputed.select(*old.columns).exceptAll(old_groups).count())
+        new = kept.unionByName(recomputed).checkpoint()
+        changed = (old_groups.exceptAll(recomputed).count()
+                   + recomputed.exceptAll(old_groups).count())
         table_overwrite(new, lake_dir, "gold", mart)
-        report.append((mart, layer_scan(spark, lake_dir, "gold", mart).count(), changed))
+        return mart, layer_scan(spark, lake_dir, "gold", mart).count(), changed
+
+    # The five marts are independent; their jobs run side by side.
+    report = run_concurrently([lambda m=mart, e=exprs: refresh(m, list(e))
+                               for mart, (exprs, _) in mart_keys().items()])
     return spark.createDataFrame(report, "mart_name string, row_count bigint, rows_changed bigint")
