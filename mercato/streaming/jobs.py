@@ -187,7 +187,8 @@ def revenue_daily_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A job's output table (keyed tables without their bucket column)."""
+    return spark.read.parquet(path).drop("_bucket")
 
 
 def job_paths(root: str, name: str) -> tuple[str, str]:

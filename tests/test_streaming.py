@@ -51,3 +51,19 @@ def test_bronze_append_records_source_files(spark, tmp_path):
     assert ids == ["01", "02", "03"]
     assert os.path.isdir(checkpoint)
     assert spark.read.parquet(out).where(F.col("ingestion_timestamp").isNull()).count() == 0
+
+
+def test_keyed_upsert_keeps_untouched_keys_in_touched_buckets(spark, tmp_path):
+    from mercato.streaming.sinks import read_keyed, upsert
+
+    path = str(tmp_path / "table")
+    first = spark.createDataFrame([(f"k{i}", float(i)) for i in range(600)], "k string, v double")
+    upsert(spark, first, path, ["k"])
+    second = spark.createDataFrame([(f"k{i}", -1.0) for i in range(0, 600, 2)] + [(None, 7.0)],
+                                   "k string, v double")
+    upsert(spark, second, path, ["k"])
+    upsert(spark, second, path, ["k"])  # a replayed micro-batch changes nothing
+    got = {r.k: r.v for r in read_keyed(spark, path).collect()}
+    want = {f"k{i}": (-1.0 if i % 2 == 0 else float(i)) for i in range(600)}
+    want[None] = 7.0
+    assert got == want
