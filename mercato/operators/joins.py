@@ -10,12 +10,42 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
+# Row counts of stored tables already checked in this process, keyed by the exact
+# files read (path, size, modification time), so an unchanged table is counted once.
+_COUNTS: dict[tuple, int] = {}
+
+
+def _file_identity(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    ident = []
+    for f in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        st = path.getFileSystem(conf).getFileStatus(path)
+        ident.append((f, int(st.getLen()), int(st.getModificationTime())))
+    return tuple(ident)
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` has no more than ``max_rows`` rows.
 
     Meant for stored tables: counting rows of a Parquet scan reads no column data,
-    only row-group row counts, in one short job."""
-    return df.count() <= max_rows
+    only row-group row counts, in one short job; the count of an unchanged set of
+    files is remembered."""
+    try:
+        key = _file_identity(df)
+    except Exception:  # not a plain file scan: count it every time
+        key = None
+    if key is not None and key in _COUNTS:
+        return _COUNTS[key] <= max_rows
+    n = df.count()
+    if key is not None:
+        _COUNTS[key] = n
+    return n <= max_rows
 
 
 def bounded_broadcast(dim: DataFrame, source: DataFrame,
