@@ -40,7 +40,7 @@ from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manife
                                        require_complete, write_manifest)
 from mercato.sources.storage import (create_exclusive, delete_path, layer_scan,
                                      overwrite_text_file, read_text_file, register_table,
-                                     table_exists, table_overwrite)
+                                     table_overwrite)
 
 KPI_SCHEMA = ("generated_at string, total_revenue double, total_orders bigint, "
               "avg_delivery_days double")
@@ -259,9 +259,6 @@ def mart_exports(spark: SparkSession, silver: DataFrame, out_dir: str) -> DataFr
     return mart_csv_export(spark, build_marts(silver), os.path.join(out_dir, "exports"))
 
 
-def has_table(spark: SparkSession, lake_dir: str, layer: str, name: str) -> bool:
-    return table_exists(spark, lake_dir, layer, name)
-
 
 def run_time_now() -> dt.datetime:
     """The current UTC time to the second, as a zone-less run time."""
