@@ -160,16 +160,15 @@ def normalized_table_names(listing: DataFrame) -> DataFrame:
 
 def raw_manifest_at(spark: SparkSession, folder: str) -> DataFrame:
     """Manifest of the landing folders listed in the ``landed_files`` table of
-    ``folder``, written as JSON per landing folder under a fresh lake folder."""
+    ``folder``, written as JSON per landing folder under a fresh lake folder; returns
+    the manifest rows (partition discovery on read-back could retype folder names)."""
     from mercato.plans.pipeline import run_time_now
     from mercato.session import scratch_path
     from mercato.sources.tables import read_table
 
     manifest = raw_manifest(read_table(spark, folder, "landed_files"), run_time_now())
-    path = os.path.join(scratch_path(spark, "lake"), "manifest")
-    write_manifest(manifest, path)
-    return spark.read.json(path).select("folder", "entity", "source_file", "path",
-                                        F.col("size_bytes").cast("long"), "generated_at")
+    write_manifest(manifest, os.path.join(scratch_path(spark, "lake"), "manifest"))
+    return manifest
 
 
 def normalized_table_names_at(spark: SparkSession, folder: str) -> DataFrame:
