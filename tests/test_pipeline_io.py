@@ -137,3 +137,19 @@ def test_rebuild_layers_reports_model_tests(spark, tmp_path):
     report = pipeline.rebuild_layers(spark, lake, ("silver", "gold"))
     assert report.count() == 9 and report.where("not passed").count() == 0
     assert layer_scan(spark, lake, "gold", "revenue_daily").agg(F.sum("revenue")).first()[0] == 225.0
+
+
+def test_manifest_from_listing_with_odd_names(spark):
+    # Made-up landing listing: both names, only the long name, case and space variants.
+    rows = [("a/orders.csv", "orders.csv", "a", 10), ("a/mkt_orders_dataset.csv", "mkt_orders_dataset.csv", "a", 20),
+            ("a/mkt_customers_dataset.csv", "mkt_customers_dataset.csv", "a", 0),
+            ("b/Orders.csv", "Orders.csv", "b", 5), ("b/orders.csv ", "orders.csv ", "b", 5)]
+    listing = spark.createDataFrame([(p, f, d, n, AT) for p, f, d, n in rows],
+                                    raw_files.LISTING_SCHEMA)
+    got = {(r.folder, r.entity): (r.source_file, r.size_bytes)
+           for r in raw_files.raw_manifest(listing, AT).collect()}
+    assert got[("a", "orders")] == ("orders.csv", 10)
+    assert got[("a", "customers")] == ("mkt_customers_dataset.csv", 0)
+    assert got[("a", "sellers")] == (None, None)
+    assert got[("b", "orders")] == (None, None)
+    assert len(got) == 14
