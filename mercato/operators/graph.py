@@ -2,11 +2,11 @@
 
 Two items are linked when some group contains both, e.g. products bought in the same
 order.  Rather than materialising every item pair inside a group (quadratic in the
-group size), labels propagate along the membership edges themselves: each group takes
-the smallest label of its items, then each item takes the smallest label of its
-groups.  Each round is two joins and two partially-aggregated ``min`` reductions; the
-loop stops when no label changes.  Labels are checkpointed every round, so lineage
-stays short and a lost executor recomputes at most one round.
+group size), the graph shrinks: each node joins the smallest node it shares a group with,
+chains of such joins are shortened, and joined nodes are merged into one.  Groups left
+with one node are finished and drop out, so few rounds settle long chains, too.  Each
+round ends in a checkpoint: lineage stays short and a lost executor recomputes at most
+one round.
 """
 
 from __future__ import annotations
@@ -17,26 +17,32 @@ from pyspark.sql import functions as F
 from mercato.session import shared_dir
 
 
-def connected_components(edges: DataFrame, item: str, group: str,
-                         max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, item: str, group: str) -> DataFrame:
     """``edges`` holds ``(item, group)`` memberships.  Returns ``(item, component)``
     where ``component`` is the smallest item id in the item's component.  Items must
     be non-NULL; an item in no shared group is its own component."""
     shared_dir(edges.sparkSession)
-    links = edges.select(item, group).where(F.col(group).isNotNull()).distinct().checkpoint()
-    labels = (edges.select(item).distinct()
-              .withColumn("label", F.col(item)).checkpoint())
-    for _ in range(max_rounds):
-        group_label = (links.join(labels, item)
-                       .groupBy(group).agg(F.min("label").alias("glabel")))
-        item_label = (links.join(group_label, group)
-                      .groupBy(item).agg(F.min("glabel").alias("candidate")))
-        updated = (labels.join(item_label, item, "left")
-                   .select(item, F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                           (F.col("candidate") < F.col("label")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    labels = edges.select(item).distinct().withColumn("component", F.col(item)).checkpoint()
+    links = (edges.where(F.col(group).isNotNull())
+             .select(F.col(item).alias("_node"), F.col(group).alias("_group")).distinct())
+    while True:
+        shared = (links.groupBy("_group")
+                  .agg(F.min("_node").alias("_least"), F.max("_node").alias("_most"))
+                  .where(F.col("_least") < F.col("_most")).select("_group", "_least"))
+        active = links.join(shared, "_group").checkpoint()
+        if active.isEmpty():
+            return labels
+        parents = active.groupBy("_node").agg(F.min("_least").alias("_parent"))
+        parents = _jump(_jump(parents)).checkpoint()
+        links = (active.join(parents, "_node")
+                 .select(F.col("_parent").alias("_node"), "_group").distinct())
+        labels = (labels.join(parents, labels["component"] == parents["_node"], "left")
+                  .select(item, F.coalesce("_parent", "component").alias("component"))
+                  .checkpoint())
+
+
+def _jump(parents: DataFrame) -> DataFrame:
+    """Point every node at its parent's parent."""
+    above = parents.select(F.col("_node").alias("_parent"), F.col("_parent").alias("_above"))
+    return (parents.join(above, "_parent", "left")
+            .select("_node", F.coalesce("_above", "_parent").alias("_parent")))
