@@ -83,29 +83,31 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-def words_of(data: np.ndarray, offsets: np.ndarray) -> Words:
+def words_of(data: np.ndarray, offsets: np.ndarray, member: np.ndarray = IS_WORD) -> Words:
     """Find and hash the words of the texts that ``offsets`` cuts out of ``data``.  Long
-    data is handled in parts that end between words."""
+    data is handled in parts that end between words.  ``member`` says which bytes belong to
+    words; other runs, such as lines, can be found with another table."""
     parts, at = [], 0
     while at < len(data):
         to = min(at + SLICE_BYTES, len(data))
         if to < len(data):
-            gaps = np.flatnonzero(~IS_WORD[data[at:to]])
+            gaps = np.flatnonzero(~member[data[at:to]])
             if len(gaps):
                 to = at + int(gaps[-1]) + 1
             else:
                 later = np.searchsorted(offsets, at, side="right")
                 to = int(offsets[later]) if later < len(offsets) else len(data)
         cuts = offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, to)] - at
-        parts.append([x + at if k < 2 else x for k, x in enumerate(_part(data[at:to], cuts))])
+        parts.append([x + at if k < 2 else x for k, x in enumerate(_part(data[at:to], cuts, member))])
         at = to
     start, end, code = (np.concatenate([p[k] for p in parts]) if parts
                         else np.zeros(0, (np.int64, np.int64, np.uint64)[k]) for k in range(3))
     return Words(start, end, code, np.searchsorted(start, offsets))
 
 
-def _part(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    inside = IS_WORD[data]
+def _part(data: np.ndarray, cuts: np.ndarray, member: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    inside = member[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     opens[cuts] = inside[cuts]
