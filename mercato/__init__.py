@@ -9,7 +9,7 @@ Sub-packages:
 
 * ``mercato.functions``  column expressions (parsing, cleaning, derived measures)
 * ``mercato.operators``  reusable DataFrame operators (cleaning, joins, quality
-  checks, profiling, sketches, graph and clustering steps)
+  checks, profiling, graph and clustering steps)
 * ``mercato.sources``    raw files, bronze ingest, layer storage and exports
 * ``mercato.plans``      the data products: silver, marts, KPIs, analytics, pipeline
 * ``mercato.streaming``  Structured Streaming jobs over landing folders

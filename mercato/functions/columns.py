@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: a date, optionally followed by a space or ``T`` and a
 # 24-hour time with seconds.  Calendar validity (no 30 February) is checked by the cast.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -41,16 +41,28 @@ def is_unparseable(c: Column | str) -> Column:
     return _col(c).isNotNull() & parse_timestamp(c).isNull()
 
 
+def as_number(c: Column | str) -> Column:
+    """A number as double, or NULL.  Text such as ``12d``, a way to write numbers in program
+    code, is not a number here."""
+    raw = _col(c)
+    suffixed = (F.typeof(raw) == "string") & raw.cast("string").rlike(r"[0-9.][dDfF]\s*\z")
+    return F.when(~F.coalesce(suffixed, F.lit(False)), raw.try_cast("double"))
+
+
 def safe_amount(c: Column | str) -> Column:
     """A number as double; text that is not a number and NULL both become 0."""
-    return F.coalesce(_col(c).try_cast("double"), F.lit(0.0))
+    return F.coalesce(as_number(c), F.lit(0.0))
 
 
 def exact_sum(c: Column | str) -> Column:
     """Sum of money amounts that does not depend on row order: amounts are added as
     decimals (10 fractional digits) and the total is returned as a double, so any
-    partitioning, and any incremental recomputation, gives the same bits."""
-    return F.sum(_col(c).try_cast("decimal(38,10)")).cast("double")
+    partitioning, and any incremental recomputation, gives the same bits.  Amounts that no
+    decimal can hold (NaN, infinite, 1e28 and more) make it a plain sum of doubles."""
+    amount = _col(c)
+    exact = amount.try_cast("decimal(38,10)")
+    whole = ~F.coalesce(F.bool_or(amount.isNotNull() & exact.isNull()), F.lit(False))
+    return F.coalesce(F.when(whole, F.try_sum(exact).cast("double")), F.sum(amount.cast("double")))
 
 
 def order_date(ts: Column | str) -> Column:
@@ -105,12 +117,12 @@ def epoch_micros(ts: Column | str) -> Column:
 
 def is_number_below(c: Column | str, bound: float) -> Column:
     """True where the value is a number below ``bound``; NaN and NULL are False."""
-    v = _col(c).try_cast("double")
+    v = as_number(c)
     return F.coalesce(~F.isnan(v) & (v < F.lit(bound)), F.lit(False))
 
 
 def is_non_numeric_text(c: Column | str) -> Column:
     """True for non-empty text that does not read as a number (typed numbers: False)."""
     raw = _col(c)
-    return F.coalesce((raw.cast("string") != F.lit("")) & raw.try_cast("double").isNull(),
+    return F.coalesce((raw.cast("string") != F.lit("")) & as_number(raw).isNull(),
                       F.lit(False))

@@ -22,15 +22,3 @@ def table_name_from_file(file_name: Column | str) -> Column:
     return (F.when(name == "", F.lit("table_data"))
             .when(name.rlike(r"^[0-9]"), F.concat(F.lit("t_"), name))
             .otherwise(name))
-
-
-def table_name_from_file_py(file_name: str) -> str:
-    """The same rule for one name on the driver (used when naming output tables)."""
-    import re
-
-    stem = file_name[:-4] if file_name.endswith(".csv") else file_name
-    name = re.sub(r"[^a-z0-9_]", "_", stem.lower())
-    name = re.sub(r"_+", "_", name).strip("_")
-    if not name:
-        return "table_data"
-    return f"t_{name}" if name[0].isdigit() else name

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import days_between, label_or_unknown, line_revenue
 from mercato.operators.regression import least_squares
 from mercato.plans.silver import silver_from_folder
-from mercato.plans.sqltext import with_silver
+from mercato.plans.sqltext import over_silver
 
 
 def _delivered_grain(silver: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def delivery_days_linear_fit_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Reference SQL: exact delivery-day percentiles per state.
-DELIVERY_DAYS_PERCENTILES_SQL = with_silver("""
+DELIVERY_DAYS_PERCENTILES_SQL = over_silver("""
 , g AS (SELECT COALESCE(customer_state, 'unknown') AS customer_state, delivery_time_days AS d
         FROM (SELECT DISTINCT order_id, customer_state, delivery_time_days FROM silver
               WHERE delivery_time_days IS NOT NULL)),
@@ -127,7 +127,7 @@ FROM cum GROUP BY 1
 """)
 
 # Reference SQL: histogram of days early per state.
-DELIVERY_ESTIMATE_ACCURACY_SQL = with_silver("""
+DELIVERY_ESTIMATE_ACCURACY_SQL = over_silver("""
 SELECT COALESCE(customer_state, 'unknown') AS customer_state,
        CAST(datediff('day', order_delivered_customer_date, order_estimated_delivery_date) AS BIGINT) AS days_early,
        COUNT(DISTINCT order_id) AS orders
@@ -138,7 +138,7 @@ GROUP BY 1, 2
 """)
 
 # Reference SQL: seller-state to customer-state flows.
-STATE_FLOW_MATRIX_SQL = with_silver("""
+STATE_FLOW_MATRIX_SQL = over_silver("""
 , r AS (SELECT * FROM silver WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL)
 SELECT f.seller_state, f.customer_state, items, orders, revenue, avg_delivery_days FROM (
     SELECT seller_state, customer_state, COUNT(*) AS items, COUNT(DISTINCT order_id) AS orders,

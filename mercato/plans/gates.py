@@ -164,11 +164,11 @@ BRONZE_QUALITY_GATE_SQL = "\nUNION ALL\n".join(
 
 def _model_tests_sql() -> str:
     from mercato.plans.marts import marts_sql_ctes
-    from mercato.plans.sqltext import with_silver
+    from mercato.plans.sqltext import over_silver
 
     body = _not_null_sql([(t, c, "silver" if t == "orders_enriched" else t)
                           for t, c in MODEL_TESTS])
-    return with_silver(", " + marts_sql_ctes() + "\n" + body)
+    return over_silver(", " + marts_sql_ctes() + "\n" + body)
 
 
 # Reference SQL: the nine model tests.

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.plans.sqltext import with_silver
+from mercato.plans.sqltext import over_silver
 
 
 def iso_time(at: datetime) -> str:
@@ -44,7 +44,7 @@ def kpi_summary(silver: DataFrame, revenue_daily: DataFrame,
 
 def kpi_summary_sql(at: datetime) -> str:
     """Reference SQL for the KPI row at run time ``at``."""
-    return with_silver(f"""
+    return over_silver(f"""
 , rd AS (
     SELECT CAST(order_purchase_timestamp AS DATE) AS order_date,
            SUM(total_order_value) AS revenue

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,36 +174,19 @@ def weekly_category_units(silver: DataFrame) -> DataFrame:
             .select("category", "week", F.coalesce("units", F.lit(0.0)).alias("units")))
 
 
-def _trend_forecaster(horizon: int, window: int):
-    def forecast(pdf):
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values("week").tail(window)
-        y = pdf["units"].to_numpy(float)
-        t = np.arange(len(y), dtype=float)
-        if len(y) >= 3:
-            slope, level = np.polyfit(t, y, 1)
-        else:
-            slope, level = 0.0, float(y.mean()) if len(y) else 0.0
-        future_t = np.arange(len(y), len(y) + horizon, dtype=float)
-        last_week = pd.Timestamp(pdf["week"].iloc[-1])
-        weeks = [(last_week + pd.Timedelta(weeks=int(i + 1))).date() for i in range(horizon)]
-        return pd.DataFrame({"product_category_name": pdf["category"].iloc[0],
-                             "week_start": weeks,
-                             "forecast_units": np.maximum(level + slope * future_t, 0.0)})
-    return forecast
-
-
-FORECAST_SCHEMA = "product_category_name string, week_start date, forecast_units double"
-
-
-def forecast_weeks(weekly: DataFrame, horizon: int = 8, window: int = 26) -> DataFrame:
-    """Linear-trend forecast of the next ``horizon`` weeks from each category's last
-    ``window`` weeks (never below 0).  Each category's series is one group of at most
-    one row per calendar week, so the per-group pandas step stays small."""
-    return weekly.groupBy("category").applyInPandas(_trend_forecaster(horizon, window),
-                                                    FORECAST_SCHEMA)
+def forecast_weeks(weekly: DataFrame, horizon: int = 8) -> DataFrame:
+    """Linear-trend forecast of the next ``horizon`` weeks from each category's whole history,
+    never below 0.  Categories with fewer than three weeks keep their mean."""
+    week = F.datediff("week", F.lit("1970-01-01").cast("date")) / 7
+    trend = weekly.groupBy("category").agg(
+        F.max("week").alias("_last"), F.avg("units").alias("_mean"), F.avg(week).alias("_middle"),
+        F.when(F.count("*") >= 3, F.regr_slope("units", week)).alias("_slope"))
+    ahead = trend.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_n"))
+    start = F.date_add("_last", F.col("_n") * 7)
+    at = F.datediff(start, F.lit("1970-01-01").cast("date")) / 7
+    units = F.col("_mean") + F.coalesce("_slope", F.lit(0.0)) * (at - F.col("_middle"))
+    return ahead.select(F.col("category").alias("product_category_name"), start.alias("week_start"),
+                        F.greatest(units, F.lit(0.0)).alias("forecast_units"))
 
 
 def category_demand_forecast(silver: DataFrame, horizon: int = 8) -> DataFrame:
@@ -276,10 +260,12 @@ def _category_model(train: DataFrame):
     return Pipeline(stages=[
         StringIndexer(inputCol="category", outputCol="label"),
         StringIndexer(inputCol="copurchase_category", outputCol="_co", handleInvalid="keep"),
-        VectorAssembler(inputCols=PRODUCT_NUMERIC + ["avg_price", "avg_freight", "_co"],
+        # As a plain number, by frequency, it needs no bin per category.
+        SQLTransformer(statement="SELECT *, _co + 0.0D AS _co_rank FROM __THIS__"),
+        VectorAssembler(inputCols=PRODUCT_NUMERIC + ["avg_price", "avg_freight", "_co_rank"],
                         outputCol="features", handleInvalid="keep"),
         RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30,
-                               maxDepth=8, maxBins=64, seed=SEED),
+                               maxDepth=4, minInstancesPerNode=20, seed=SEED),
     ]).fit(train)
 
 

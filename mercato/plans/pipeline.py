@@ -25,6 +25,7 @@ import os
 import threading
 import time
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,6 +115,11 @@ class Progress:
     def done(self, step: str) -> bool:
         return read_text_file(self.spark, os.path.join(self.dir, step)) == self.key
 
+    def clear(self, steps: Iterable[str]) -> None:
+        """Forget steps whose tables are about to be replaced, or were built from such."""
+        for step in steps:
+            delete_path(self.spark, os.path.join(self.dir, step))
+
     def mark(self, step: str) -> None:
         path = os.path.join(self.dir, step)
         delete_path(self.spark, path)
@@ -175,6 +181,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
 
         def step(name, work):
             if not progress.done(name):
+                progress.clear(STEPS[STEPS.index(name):])
                 work()
                 progress.mark(name)
             return name == until

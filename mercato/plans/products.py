@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from mercato.functions.columns import label_or_unknown, line_revenue, month_start
 from mercato.operators.graph import connected_components
-from mercato.operators.joins import bounded_broadcast
 from mercato.plans.marts import top_products
 from mercato.plans.silver import silver_from_folder
-from mercato.plans.sqltext import with_silver
+from mercato.plans.sqltext import over_silver
 from mercato.session import shared_dir
 from mercato.sources.tables import read_table
 
@@ -63,7 +62,6 @@ def price_outliers_by_category(silver: DataFrame, z: float = 3.0) -> DataFrame:
 def top_products_english(silver: DataFrame, translation: DataFrame) -> DataFrame:
     """``top_products`` with each category's English name (exact match), if any."""
     names = translation.select("product_category_name", "product_category_name_english")
-    names = bounded_broadcast(names, translation)
     return (top_products(silver).join(names, "product_category_name", "left")
             .select("product_id", "product_category_name", "product_category_name_english",
                     "units_sold", "gross_revenue")
@@ -195,7 +193,7 @@ _CATS = """
 """
 
 # Reference SQL: revenue share and rank per category.
-CATEGORY_REVENUE_SHARE_SQL = with_silver(_CATS + """
+CATEGORY_REVENUE_SHARE_SQL = over_silver(_CATS + """
 SELECT product_category_name, COUNT(*) AS items,
        SUM(item_price + freight_value) AS gross_revenue,
        SUM(item_price + freight_value) / SUM(SUM(item_price + freight_value)) OVER () AS share,
@@ -204,7 +202,7 @@ FROM cats GROUP BY 1
 """)
 
 # Reference SQL: freight ratio per category.
-FREIGHT_RATIO_BY_CATEGORY_SQL = with_silver(_CATS + """
+FREIGHT_RATIO_BY_CATEGORY_SQL = over_silver(_CATS + """
 SELECT product_category_name, COUNT(*) AS items, SUM(freight_value) AS freight,
        SUM(item_price) AS price,
        CASE WHEN SUM(item_price) <> 0 THEN SUM(freight_value) / SUM(item_price) END AS freight_ratio,
@@ -213,7 +211,7 @@ FROM cats GROUP BY 1
 """)
 
 # Reference SQL: price outliers per category.
-PRICE_OUTLIERS_BY_CATEGORY_SQL = with_silver(_CATS + """
+PRICE_OUTLIERS_BY_CATEGORY_SQL = over_silver(_CATS + """
 , stats AS (SELECT product_category_name, AVG(item_price) AS m, STDDEV_POP(item_price) AS sd
             FROM cats GROUP BY 1)
 SELECT order_id, order_item_id, product_id, product_category_name, item_price,
@@ -223,7 +221,7 @@ WHERE sd > 0 AND abs(item_price - m) > 3 * sd
 """)
 
 # Reference SQL: the five best products per category.
-TOP_PRODUCTS_PER_CATEGORY_SQL = with_silver(_CATS + """
+TOP_PRODUCTS_PER_CATEGORY_SQL = over_silver(_CATS + """
 SELECT product_category_name, rank, product_id, units_sold, gross_revenue FROM (
     SELECT product_category_name, product_id, COUNT(*) AS units_sold,
            SUM(item_price + freight_value) AS gross_revenue,
@@ -234,7 +232,7 @@ WHERE rank <= 5
 """)
 
 # Reference SQL: top_products with English category names.
-TOP_PRODUCTS_ENGLISH_SQL = with_silver(_CATS + """
+TOP_PRODUCTS_ENGLISH_SQL = over_silver(_CATS + """
 SELECT product_id, c.product_category_name, t.product_category_name_english,
        COUNT(*) AS units_sold, SUM(item_price + freight_value) AS gross_revenue
 FROM cats c LEFT JOIN category_translation t USING (product_category_name)

@@ -15,7 +15,7 @@ from mercato.functions.columns import hours_between, label_or_unknown, month_sta
 from mercato.functions.columns import parse_timestamp
 from mercato.plans.marts import daily_revenue
 from mercato.plans.silver import silver_from_folder
-from mercato.plans.sqltext import ts, with_silver
+from mercato.plans.sqltext import ts, over_silver
 from mercato.sources.tables import read_table
 
 
@@ -174,7 +174,7 @@ _STATE_GRAIN = """
 """
 
 # Reference SQL: revenue per month and state.
-REVENUE_MONTHLY_BY_STATE_SQL = with_silver(_STATE_GRAIN + """
+REVENUE_MONTHLY_BY_STATE_SQL = over_silver(_STATE_GRAIN + """
 SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, customer_state,
        COUNT(DISTINCT order_id) AS orders, SUM(total_order_value) AS revenue
 FROM grain GROUP BY 1, 2
@@ -189,14 +189,14 @@ _DAILY = """
 """
 
 # Reference SQL: trailing seven-day revenue.
-REVENUE_MOVING_AVERAGE_7D_SQL = with_silver(_DAILY + """
+REVENUE_MOVING_AVERAGE_7D_SQL = over_silver(_DAILY + """
 SELECT d.order_date, d.revenue, SUM(w.revenue) AS revenue_7d, SUM(w.revenue) / 7.0 AS avg_7d
 FROM daily d JOIN daily w ON w.order_date BETWEEN d.order_date - 6 AND d.order_date
 GROUP BY 1, 2 ORDER BY 1
 """)
 
 # Reference SQL: monthly revenue with running and year-to-date totals.
-REVENUE_CUMULATIVE_BY_MONTH_SQL = with_silver(_DAILY + """
+REVENUE_CUMULATIVE_BY_MONTH_SQL = over_silver(_DAILY + """
 , monthly AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
                      SUM(revenue) AS revenue FROM daily GROUP BY 1)
 SELECT month, revenue,
@@ -206,7 +206,7 @@ FROM monthly
 """)
 
 # Reference SQL: roll-up of revenue by year, month and state.
-REVENUE_ROLLUP_SQL = with_silver(_STATE_GRAIN + """
+REVENUE_ROLLUP_SQL = over_silver(_STATE_GRAIN + """
 SELECT CAST(GROUPING(year, month, customer_state) AS INTEGER) AS grouping_level,
        year, month, customer_state, COUNT(DISTINCT order_id) AS orders,
        SUM(total_order_value) AS revenue

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import line_revenue, month_start, parse_timestamp
-from mercato.operators.sketches import heavy_hitters
 from mercato.plans.silver import silver_from_folder
-from mercato.plans.sqltext import ts, with_silver
+from mercato.plans.sqltext import ts, over_silver
 from mercato.sources.tables import read_table
 
 
@@ -70,15 +69,16 @@ def multi_seller_orders(items: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitter_sellers(items: DataFrame, share: float = 0.01,
-                                k: int = 1000) -> DataFrame:
-    """Sellers holding at least ``share`` of item rows, from a Misra–Gries summary with
-    ``k`` counters (estimates low by at most ``n / (k + 1)``)."""
-    n = items.agg(F.count(F.lit(1)).alias("_n"))
-    cands = heavy_hitters(items.where(F.col("seller_id").isNotNull()), "seller_id", k)
-    slack = 1.0 / (k + 1)
-    return (cands.crossJoin(F.broadcast(n))  # one-row constant
-            .where(F.col("_estimate") >= (F.lit(share - slack) * F.col("_n")))
-            .select("seller_id", F.col("_estimate").cast("long").alias("items_estimate")))
+                                tracked: int = 10_000) -> DataFrame:
+    """Sellers holding at least ``share`` of item rows, from a frequent-items sketch that
+    tracks a bounded number of sellers.  Sellers within a quarter below ``share`` may appear;
+    no more than ``2 / share`` can, so the sketch's list never cuts one off."""
+    top = items.agg(F.count(F.lit(1)).alias("_n"), F.expr(
+        f"approx_top_k(seller_id, {int(2 / share)}, {tracked})").alias("_top"))
+    return (top.select("_n", F.inline("_top"))
+            .where(F.col("item").isNotNull() & (F.col("count") >= 0.75 * share * F.col("_n")))
+            .select(F.col("item").alias("seller_id"),
+                    F.col("count").cast("long").alias("items_estimate")))
 
 
 def seller_monthly_rank_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +103,7 @@ def approx_heavy_hitter_sellers_at(spark: SparkSession, folder: str) -> DataFram
 
 
 # Reference SQL: ten best sellers per month.
-SELLER_MONTHLY_RANK_SQL = with_silver("""
+SELLER_MONTHLY_RANK_SQL = over_silver("""
 SELECT month, rank, seller_id, seller_revenue, orders FROM (
     SELECT CAST(date_trunc('month', order_purchase_timestamp) AS DATE) AS month, seller_id,
            SUM(item_price + freight_value) AS seller_revenue, COUNT(DISTINCT order_id) AS orders,
@@ -129,7 +129,7 @@ FROM lines LEFT JOIN carrier USING (order_id) GROUP BY 1
 """
 
 # Reference SQL: late delivery rate per seller.
-SELLER_LATE_DELIVERY_RATE_SQL = with_silver("""
+SELLER_LATE_DELIVERY_RATE_SQL = over_silver("""
 SELECT seller_id,
        COUNT(DISTINCT order_id) FILTER (WHERE delivery_time_days IS NOT NULL) AS delivered_orders,
        COUNT(DISTINCT order_id) FILTER (WHERE delayed_flag = 1) AS late_orders,

@@ -16,8 +16,8 @@ def ts(col: str) -> str:
             f"THEN TRY_CAST(replace(CAST({col} AS VARCHAR), 'T', ' ') AS TIMESTAMP) END")
 
 
-def with_silver(body: str) -> str:
-    """Prefix ``body`` with a ``silver`` CTE holding the orders_enriched rows."""
-    from mercato.plans.silver import ORDERS_ENRICHED_SQL
-
-    return f"WITH silver AS (\n{ORDERS_ENRICHED_SQL}\n)\n{body}"
+def over_silver(body: str) -> str:
+    """SQL over a table ``silver`` that holds the orders_enriched rows.  A body that begins
+    with a comma starts with common table expressions."""
+    body = body.strip()
+    return f"WITH {body[1:]}" if body.startswith(",") else body

@@ -22,7 +22,7 @@ def mart_order(name: str) -> list:
     }[name]
 
 CSV_WRITE_OPTIONS = {
-    "header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": "",
+    "header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "dateFormat": "yyyy-MM-dd",
@@ -54,8 +54,8 @@ def mart_csv_export(spark: SparkSession, marts: dict[str, DataFrame], export_dir
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an export back with the mart's schema."""
-    return (spark.read.options(**{k: v for k, v in CSV_WRITE_OPTIONS.items()
-                                  if k not in ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace")})
+    skipped = ("ignoreLeadingWhiteSpace", "ignoreTrailingWhiteSpace", "emptyValue")
+    return (spark.read.options(**{k: v for k, v in CSV_WRITE_OPTIONS.items() if k not in skipped})
             .schema(schema).csv(path))
 
 

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.functions.names import table_name_from_file, table_name_from_file_py
+from mercato.functions.names import table_name_from_file
+from mercato.session import scratch_path
 from mercato.sources.entities import ENTITIES, candidate_files
 from mercato.sources.storage import _fs, table_overwrite
 
@@ -82,12 +84,27 @@ def require_complete(manifest: DataFrame) -> None:
     """Fail when any entity has no file, naming both accepted names (the check reads
     at most one row per folder and entity)."""
     missing = manifest.where(F.col("source_file").isNull()).select("folder", "entity").collect()
+    missing = [(r.folder or ".", r.entity) for r in missing]
+    if manifest.isEmpty():  # a folder without any file
+        missing = [(".", entity) for entity in ENTITIES]
     if missing:
-        lines = [f"{r.folder or '.'}: {r.entity} (expected {' or '.join(candidate_files(r.entity))})"
-                 for r in missing]
+        lines = [f"{folder}: {entity} (expected {' or '.join(candidate_files(entity))})"
+                 for folder, entity in missing]
         raise MissingRawFileError("raw files missing:\n  " + "\n  ".join(lines))
 
 
+def readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """A path under which Spark reads exactly this file: glob characters are escaped, and a
+    file with a hidden name (``_`` or ``.`` first) is copied to the shared folder."""
+    if name[0] in "_.":
+        fs, source = _fs(spark, os.path.join(folder, name))
+        folder, name = scratch_path(spark, "visible"), f"file{name}"
+        to, target = _fs(spark, os.path.join(folder, name))
+        spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            fs, source, to, target, False, spark.sparkContext._jsc.hadoopConfiguration())
+    return os.path.join(folder, re.sub(r"([\\{}\[\]*?])", r"\\\1", name))
+
+
 def read_raw_csv(spark: SparkSession, path: str, infer: bool = False, delimiter: str = ",",
                  multi_line: bool = False) -> DataFrame:
     """A headered CSV file.  Values stay text unless ``infer``; quotes are doubled
@@ -135,15 +152,15 @@ def csv_folder_ingest(spark: SparkSession, folder: str, lake_dir: str) -> DataFr
     """Load every top-level ``*.csv`` of ``folder`` (in code-point order of name) into
     a bronze table named from the file name, with inferred types; a later file
     replaces an earlier one of the same name.  Returns ``(file, table, rows)``."""
-    names = sorted(r.file_name for r in list_files(spark, folder).where(
-        F.col("file_name").endswith(".csv")).select("file_name").collect())
+    names = sorted(tuple(r) for r in list_files(spark, folder).where(
+        F.col("file_name").endswith(".csv")).select(
+            "file_name", table_name_from_file("file_name")).collect())
     if not names:
         raise FileNotFoundError(f"no CSV file in {folder}")
     results = []
-    for name in names:
-        table = table_name_from_file_py(name)
+    for name, table in names:
         obs = Observation(f"csv_{len(results)}")
-        df = read_raw_csv(spark, os.path.join(folder, name), infer=True)
+        df = read_raw_csv(spark, readable_path(spark, folder, name), infer=True)
         table_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), lake_dir, "bronze", table)
         results.append((name, table, int(obs.get["rows"])))
     return spark.createDataFrame(results, "file string, table string, rows bigint")
@@ -163,7 +180,6 @@ def raw_manifest_at(spark: SparkSession, folder: str) -> DataFrame:
     ``folder``, written as JSON per landing folder under a fresh lake folder; returns
     the manifest rows (partition discovery on read-back could retype folder names)."""
     from mercato.plans.pipeline import run_time_now
-    from mercato.session import scratch_path
     from mercato.sources.tables import read_table
 
     manifest = raw_manifest(read_table(spark, folder, "landed_files"), run_time_now())

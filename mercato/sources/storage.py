@@ -33,7 +33,11 @@ def register_table(spark: SparkSession, lake_dir: str, layer: str, name: str) ->
     """Expose a stored table in the session catalog as ``<layer>.<name>``, creating the
     layer's database if absent.  The table is external: dropping it keeps the data."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
+    if spark.catalog.tableExists(f"`{layer}`.`{name}`"):
+        kind = spark.catalog.getTable(f"`{layer}`.`{name}`").tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{layer}.{name} is a table of another kind ({kind}); it is left as it is")
+        spark.sql(f"DROP TABLE `{layer}`.`{name}`")
     location = layer_path(lake_dir, layer, name).replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
 

@@ -43,7 +43,9 @@ def start(writer: DataStreamWriter, every: str = "1 minute") -> StreamingQuery:
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 fmt: str = "parquet", **options) -> DataFrame:
     return (spark.readStream.format(fmt).schema(schema)
-            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER).options(**options).load(folder))
+            .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+            .option("maxFileAge", "36500d")  # a file is never too old to be read
+           .options(**options).load(folder))
 
 
 def text_schema(columns) -> T.StructType:
@@ -56,10 +58,12 @@ def bronze_append(spark: SparkSession, landing: str, bronze_path: str, checkpoin
                   columns) -> DataStreamWriter:
     """Headered CSV files landing in ``landing`` appended to a bronze table, each
     file exactly once, values as text, with ``source_file`` and the micro-batch's
-    ``ingestion_timestamp``."""
+    ``ingestion_timestamp``.  A file whose header names other columns, or in another order,
+    stops the stream."""
     rows = (file_stream(spark, landing, text_schema(columns), "csv", header=True,
-                        escape='"', mode="FAILFAST")
-            .withColumns({"source_file": F.col("_metadata.file_name"),
+                        escape='"', mode="FAILFAST", enforceSchema=False)
+            .withColumns({"source_file": F.url_decode(F.replace(
+                              F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))),
                           "ingestion_timestamp": F.current_timestamp().cast("timestamp_ntz")}))
     return (rows.writeStream.format("parquet").outputMode("append")
             .option("path", bronze_path).option("checkpointLocation", checkpoint))

@@ -4,9 +4,9 @@ import math
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import (clean_status, days_between, delayed_flag,
-                                       parse_timestamp, purchase_frequency, safe_amount)
+                                       exact_sum, parse_timestamp, purchase_frequency, safe_amount)
 from mercato.functions.geo import haversine_km
-from mercato.functions.names import table_name_from_file, table_name_from_file_py
+from mercato.functions.names import table_name_from_file
 
 
 def test_parse_timestamp_is_strict(spark):
@@ -53,10 +53,23 @@ def test_table_names_from_file_names(spark):
     df = spark.createDataFrame([(k,) for k in names], "f string")
     got = {r.f: r.t for r in df.select("f", table_name_from_file("f").alias("t")).collect()}
     assert got == names
-    assert {k: table_name_from_file_py(k) for k in names} == names
 
 
 def test_haversine(spark):
     r = spark.range(1).select(haversine_km(F.lit(0.0), F.lit(0.0), F.lit(0.0), F.lit(90.0))
                               .alias("d")).first()
     assert math.isclose(r.d, 6371.0 * math.pi / 2, rel_tol=1e-9)
+
+
+def test_text_that_only_looks_like_a_value(spark):
+    df = spark.createDataFrame([("12d",), ("1.5F ",), ("12",), ("1e3",), (None,), ("x",)], "v string")
+    assert [r[0] for r in df.select(safe_amount("v")).collect()] == [0, 0, 12, 1000, 0, 0]
+    times = spark.createDataFrame([("2021-03-01\n",), ("2021-03-01",)], "t string")
+    assert [r[0] for r in times.select(parse_timestamp("t").isNull()).collect()] == [True, False]
+
+
+def test_sums_keep_amounts_that_no_decimal_holds(spark):
+    rows = [("a", 0.1), ("a", 0.2), ("b", 1e30), ("b", 1.0), ("c", math.inf), ("d", None)]
+    got = {r.k: r.s for r in spark.createDataFrame(rows, "k string, v double")
+           .groupBy("k").agg(exact_sum("v").alias("s")).collect()}
+    assert got == {"a": 0.3, "b": 1e30, "c": math.inf, "d": None}

@@ -10,7 +10,6 @@ from mercato.operators.graph import connected_components
 from mercato.operators.kmeans import kmeans
 from mercato.operators.ranking import count_strictly_before
 from mercato.operators.regression import least_squares
-from mercato.operators.sketches import heavy_hitters
 
 
 def test_count_strictly_before_matches_brute_force(spark):
@@ -24,26 +23,6 @@ def test_count_strictly_before_matches_brute_force(spark):
     assert got == {i: sum(1 for w in values if w > v) for i, v in enumerate(values)}
 
 
-def test_heavy_hitters_bounds(spark):
-    rng = random.Random(3)
-    # One value holds a third of the rows, a few hold percents, the rest is a long tail.
-    rows = (["hot"] * 3000 + [f"warm{i}" for i in range(5) for _ in range(200)]
-            + [f"t{rng.randrange(4000)}" for _ in range(5000)] + [None] * 50)
-    df = spark.createDataFrame([(v,) for v in rows], "s string").repartition(5)
-    k = 50
-    got = {r.s: r._estimate for r in heavy_hitters(df.where("s is not null"), "s", k).collect()}
-    n = len([v for v in rows if v is not None])
-    truth = {}
-    for v in rows:
-        if v is not None:
-            truth[v] = truth.get(v, 0) + 1
-    for v, c in truth.items():
-        if c > n / (k + 1):
-            assert v in got
-    for v, est in got.items():
-        assert truth[v] - n / (k + 1) <= est <= truth[v]
-
-
 def _components(edges):
     parent = {}
 
@@ -112,3 +91,14 @@ def test_least_squares_matches_numpy(spark):
     assert math.isclose(r2, 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean())), rel_tol=1e-9)
     collinear = df.withColumn("c", F.col("a") * 2)
     assert least_squares(collinear, "y", ["a", "b", "c"]) == (None, None)
+
+
+def test_components_of_long_chains(spark):
+    # One chain in shuffled order, one in rising order, and items without a shared group.
+    rng = random.Random(8)
+    chain = rng.sample(range(1000, 1160), 160)
+    pairs = [(a, f"c{i}") for i in range(159) for a in chain[i:i + 2]]
+    pairs += [(a, f"d{i}") for i in range(150) for a in (i, i + 1)] + [(5000, None), (5001, "alone")]
+    got = {r.item: r.component for r in connected_components(
+        spark.createDataFrame(pairs, "item long, g string"), "item", "g").collect()}
+    assert got == ({a: 1000 for a in chain} | {i: 0 for i in range(151)} | {5000: 5000, 5001: 5001})
