@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.textbytes import mixed, powers, sliced, windows, words_of
 from mercato.operators.graph import connected_components
-from mercato.session import shared_dir
+from mercato.session import shared_dir, stored
 
 NGRAM = 5
 THRESHOLD = 0.8
@@ -215,7 +215,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
                   .select("band", "_i", "_j", "_part", "entry", "signature")
                   .groupBy("band", "_i", "_j")
                   .applyInArrow(_candidates(threshold), "entry long, root long"))
-    classes = connected_components(candidates, "entry", "root")
+    classes = connected_components(stored(candidates, "candidates"), "entry", "root")
 
     sets = (texts.withColumnRenamed("doc_id", "entry").join(classes, "entry")
             .join(copies.select("entry", "copies"), "entry")
