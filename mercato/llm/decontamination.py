@@ -249,11 +249,12 @@ def _overlaps(index: PassageIndex, data: np.ndarray, offsets: np.ndarray, before
 def decontaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                    most_coverage: float = 0.5) -> DataFrame:
     """``docs`` without benchmark passages: hit spans are cut from the text, and a document of
-    which they cover more than ``most_coverage`` goes.  Other documents stay as they are."""
-    marked = find_overlaps(docs, benchmark, window, tuple(docs.columns), "_overlap")
-    stays = F.col("_overlap.n_hit") <= most_coverage * F.col("_overlap.n_words")
-    return (marked.where(stays)
-            .withColumn("text", F.coalesce("_overlap.clean_text", "text")).select(*docs.columns))
+    which they cover more than ``most_coverage`` goes.  Other documents stay as they are.  Each
+    row is judged by its text alone, so ids may be NULL or repeated."""
+    marked = find_overlaps(docs.select(F.struct("*").alias("row"), "text"), benchmark, window, ("row",))
+    stays = F.col("overlap.n_hit") <= most_coverage * F.col("overlap.n_words")
+    text = F.coalesce("overlap.clean_text", "row.text")
+    return marked.where(stays).select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def benchmark_overlaps_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,9 +98,13 @@ def fair_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:
     """The mix itself: every copy taken, as a row of ``docs``, sorted by finish time across
-    the cluster.  ``doc_id`` must be unique."""
-    turns = schedule.select("doc_id", F.explode("finish").alias("_finish"))
-    return docs.join(turns, "doc_id").sort("_finish", "doc_id").select(*docs.columns)
+    the cluster.  Rows with the same ``doc_id``, or with none, are taken together, at the times
+    of that one among them which is taken most and last."""
+    turns = (schedule.groupBy("doc_id").agg(F.max(F.struct(F.size("finish"), "finish")).alias("last"))
+             .select(F.col("doc_id").alias("taken_id"), F.explode("last.finish").alias("finish")))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return (rows.join(turns, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+            .sort("finish", "doc_id").select("row.*"))
 
 
 def mixed_source_words_at(spark: SparkSession, folder: str) -> DataFrame:

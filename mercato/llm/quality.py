@@ -76,14 +76,16 @@ def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in sliced(batch, "text"):
             values = text_statistics(data, offsets)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), *[pa.array(values[:, k]) for k in range(values.shape[1])]],
-                ["doc_id", *STATISTICS])
+                [rows.column(0), *[pa.array(values[:, k]) for k in range(values.shape[1])]],
+                [rows.schema.names[0], *STATISTICS])
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of the whole ``text``; NULL counts as empty."""
-    return docs.select("doc_id", "text").mapInArrow(
-        _measured, "doc_id long, " + ", ".join(f"{name} double" for name in STATISTICS))
+def measured(docs: DataFrame, keep: str = "doc_id") -> DataFrame:
+    """The column ``keep`` and the statistics of the whole ``text``; NULL counts as empty."""
+    schema = docs.select(keep).schema
+    for name in STATISTICS:
+        schema = schema.add(name, "double")
+    return docs.select(keep, "text").mapInArrow(_measured, schema)
 
 
 @dataclass
@@ -113,10 +115,8 @@ def learn_rules(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS) ->
     shared_dir(docs.sparkSession)
     known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("double"))
     chosen = about(known, most)
-    rows = (docs.select("doc_id", "text").where(chosen).join(known.where(chosen), "doc_id")
-            .select("doc_id", "text", "label"))
-    rows = (measured(rows).join(rows.select("doc_id", "label"), "doc_id")
-            .repartition(4).checkpoint())
+    rows = docs.select("doc_id", "text").where(chosen).join(known.where(chosen), "doc_id")
+    rows = measured(rows, "label").repartition(4).checkpoint()
     good, count = rows.agg(F.sum("label"), F.count("*")).first()
     if not count or good in (0, count):
         return RuleModel([], 0.0 if not count else 10.0 if good else -10.0)
@@ -144,9 +144,10 @@ def learned_from(docs: DataFrame, labels: DataFrame) -> RuleModel:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, least: float = GOOD) -> DataFrame:
-    """``docs`` without those that score below ``least``."""
-    good = scored(docs, learned_from(docs, labels)).where(F.col("score") >= least)
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    """``docs`` without those that score below ``least``.  Each row is judged by its text alone,
+    so ids may be NULL or repeated."""
+    rows = measured(docs.select(F.struct("*").alias("row"), "text"), "row")
+    return rows.where(learned_from(docs, labels).score() >= least).select("row.*")
 
 
 def document_quality_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -203,9 +203,11 @@ def learned_from(docs: DataFrame, path: str) -> tuple[Vocabulary, list[Tree]]:
 
 
 def without_secrets(docs: DataFrame, path: str = "source") -> DataFrame:
-    """``docs`` with every secret masked; all rows stay."""
-    found = find_secrets(docs, *learned_from(docs, path), path, tuple(docs.columns), "_scan")
-    return found.withColumn("text", F.coalesce("_scan.clean_text", "text")).select(*docs.columns)
+    """``docs`` with every secret masked; all rows stay, also those with NULL or repeated ids."""
+    rows = docs.select(F.struct("*").alias("row"), "text", F.col(path).alias("path"))
+    found = find_secrets(rows, *learned_from(docs, path), "path", ("row",))
+    text = F.coalesce("scan.clean_text", "row.text")
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_secrets_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ BANDS, BAND_ROWS, VALUES, STEP = 20, 4, 128, 32
 TOLERANCE = 1e-5
 BLOCK_ENTRIES = 512
 BLOCK_NGRAMS = 1_000_000
+SIGNED = ["doc_id", "same", "signature", "bands"]
 
 _MULTIPLY = (mixed(np.arange(1, VALUES + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _ADD = (mixed(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(977)) >> np.uint64(32)).astype(np.uint32)
@@ -78,8 +80,12 @@ def _signed(n: int):
         for batch in batches:
             for rows, data, offsets in sliced(batch, "text"):
                 sets = ngram_sets(data, offsets, n)
-                full = np.array([len(s) > 0 for s in sets])
-                rows, sets = rows.filter(pa.array(full)), [s for s in sets if len(s)]
+                full = pa.array([len(s) > 0 for s in sets])
+                blank = rows.filter(pc.invert(full)).column("doc_id")
+                yield pa.RecordBatch.from_arrays(
+                    [blank, *[pa.nulls(len(blank), kind) for kind in (
+                        pa.string(), pa.binary(), pa.list_(pa.int64()))]], SIGNED)
+                rows, sets = rows.filter(full), [s for s in sets if len(s)]
                 if not sets:
                     continue
                 signature = signatures(sets)
@@ -90,7 +96,7 @@ def _signed(n: int):
                     pa.array([f"{a:016x}{b:016x}{len(s):x}" for a, b, s in zip(low, high, sets)]),
                     pa.array([r.tobytes() for r in signature.astype(np.uint16)], pa.binary()),
                     pa.array([r.tolist() for r in band_keys(signature).view(np.int64)],
-                             pa.list_(pa.int64()))], ["doc_id", "same", "signature", "bands"])
+                             pa.list_(pa.int64()))], SIGNED)
     return run
 
 
@@ -190,18 +196,22 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     """Group documents whose sets of word ``n``-grams have a Jaccard similarity of
     ``threshold`` or more.
 
-    ``docs`` needs ``doc_id`` (unique, not NULL) and ``text``; other columns are ignored.
-    Returns one row per document: ``doc_id``, ``class_id`` (the smallest id that it is linked
-    to, directly or through others; its own if there are no links) and ``n_links``, the number
-    of other documents that reach the threshold with it, copies included.  A text without words
-    (NULL, empty) is similar to none."""
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
+    document: ``doc_id``, ``class_id`` (the smallest id that it is linked to, directly or
+    through others; its own if there are no links) and ``n_links``, the number of other
+    documents that reach the threshold with it, copies included.  A text without words (NULL,
+    empty) is similar to none.
+
+    Ids should be unique.  A repeated row is one more copy; different texts under one id are
+    linked with each other.  A row without an id is only linked to rows with the same n-grams."""
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     signed = texts.mapInArrow(_signed(n), "doc_id long, same string, signature binary, "
                                           "bands array<long>").checkpoint()
-    copies = signed.groupBy("same").agg(F.min("doc_id").alias("entry"), F.count("*").alias("copies"))
-    copies = copies.checkpoint()
-    entries = signed.join(copies, signed["doc_id"] == copies["entry"], "left_semi")
+    copies = (signed.where("same IS NOT NULL").groupBy("same")
+              .agg(F.min("doc_id").alias("entry"), F.count("*").alias("copies")).checkpoint())
+    entries = signed.join(copies, (signed["doc_id"] == copies["entry"]) & (signed["same"] == copies["same"]),
+                          "left_semi").dropDuplicates(["doc_id", "same"])
 
     # Buckets of entries that agree on a band; of buckets with the same members, one is enough.
     keys = entries.select(F.col("doc_id").alias("entry"), F.explode("bands").alias("band"))
@@ -233,16 +243,16 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     found = copies.join(linked, "entry", "left").select(
         "same", F.coalesce("component", "entry").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    found = signed.select("doc_id", "same").join(found, "same").drop("same")
-    return (texts.select("doc_id").join(found, "doc_id", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
+    found = signed.select("doc_id", "same").join(found, "same").select(
+        "doc_id", "class_id", F.col("n_links").cast("long").alias("n_links"))
+    return found.union(signed.where("same IS NULL").select("doc_id", "doc_id", F.lit(0).cast("long")))
 
 
 def one_per_class(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM) -> DataFrame:
-    """``docs`` with the first document, by id, of each group of similar ones."""
-    found = similar_documents(docs, threshold, n)
-    return docs.join(found.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi")
+    """``docs`` with the first document, by id, of each group of similar ones.  Rows that share
+    an id stay or go together; those without an id stay."""
+    others = similar_documents(docs, threshold, n).where("doc_id <> class_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti")
 
 
 def similar_documents_at(spark: SparkSession, folder: str) -> DataFrame:

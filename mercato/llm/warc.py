@@ -34,22 +34,23 @@ PIECE = 16 << 10
 
 
 def shared_payloads(pages: DataFrame) -> DataFrame:
-    """``page_id`` and ``refers_to`` of pages whose payload, of at least 100 bytes, an earlier
-    page (by id) has, too."""
+    """``page_id``, ``digest`` and ``refers_to`` of pages whose payload, of at least 100 bytes,
+    an earlier page (by id) has, too."""
     shared_dir(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
-    payloads = (pages.select("page_id", F.sha2(html, 256).alias("_digest"),
+    payloads = (pages.select("page_id", F.sha2(html, 256).alias("digest"),
                              F.octet_length(html).alias("_size"))
                 .where(F.col("_size") >= LEAST_SHARED).drop("_size").checkpoint())
-    firsts = (payloads.groupBy("_digest").agg(F.min("page_id").alias("refers_to"),
-                                              F.count("*").alias("_n"))
+    firsts = (payloads.groupBy("digest").agg(F.min("page_id").alias("refers_to"),
+                                             F.count("*").alias("_n"))
               .where("_n > 1").drop("_n"))
-    return (payloads.join(firsts, "_digest").where("page_id > refers_to")
-            .select("page_id", "refers_to"))
+    return (payloads.join(firsts, "digest").where("page_id > refers_to")
+            .select("page_id", "digest", "refers_to").distinct())
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
     """One WARC record: a response, or a revisit, which has the response's headers only."""
+    page = "" if page is None else page
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
     block = http + payload if refers_to is None else http
@@ -102,11 +103,13 @@ def _frames(date: str):
 def write_archives(pages: DataFrame, path: str, date: datetime | None = None) -> None:
     """Write a record for every row of ``pages`` (``page_id``, ``url``, ``html``; other columns are
     ignored) to new files in ``path``, one per partition.  A NULL ``html`` is an empty payload, a
-    NULL ``url`` is named after the page.  ``date`` is when the pages were fetched; now, if not
-    given.  An empty table writes no archive."""
+    NULL ``url`` is named after the page.  A page without an id is always a response, and pages
+    that share an id are each compared by payload.  ``date`` is when the pages were fetched; now,
+    if not given.  An empty table writes no archive."""
     when = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = (pages.select("page_id", "url", F.col("html").cast("binary").alias("html"))
-            .join(shared_payloads(pages), "page_id", "left"))
+    rows = (pages.select("page_id", "url", F.col("html").cast("binary").alias("html"),
+                         F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+            .join(shared_payloads(pages), ["page_id", "digest"], "left"))
     frames = rows.select("page_id", "url", "html", "refers_to").mapInArrow(_frames(when), "frame binary")
     frames.select(F.col("frame").cast("string")).write.text(path, lineSep=GAP.decode())
 
@@ -138,7 +141,11 @@ def parse(one: bytes) -> dict:
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    page = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+
+    def page(name: str) -> int | None:
+        number = fields.get(name, "").strip("<>").rpartition(":")[2]
+        return int(number) if number else None
+
     if fields["WARC-Type"] == "response" and sha256(payload).hexdigest() != digest:
         raise ValueError(f"payload of {fields['WARC-Record-ID']} doesn't match its digest")
     return {"page_id": page("WARC-Record-ID"), "url": fields["WARC-Target-URI"],

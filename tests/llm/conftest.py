@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Made up for the tests: NULLs, blanks, ties, repeated texts, odd characters and a long text.
 ODD_TEXTS = [
@@ -24,3 +25,17 @@ def odd_docs(spark) -> DataFrame:
 @pytest.fixture(scope="session")
 def no_docs(odd_docs) -> DataFrame:
     return odd_docs.limit(0)
+
+
+@pytest.fixture(scope="session")
+def loose_docs(spark) -> DataFrame:
+    """Made up: rows without an id, repeated rows, one id for two texts, and columns with names
+    that operators use for themselves."""
+    long = "the quick brown fox jumps over the lazy dog and runs far away from here "
+    rows = [(None, long * 3, "a"), (None, None, None), (None, "another text that has no id at all", "b"),
+            (1, long * 3, "a"), (1, long * 3, "a"), (2, "first text under this id, which is short", "b"),
+            (2, "second text under the same id; they differ in most of their words", "a"), (3, "", None)]
+    return spark.createDataFrame(
+        [(*r, f"x{i}", i, i, i, i, i, i, i) for i, r in enumerate(rows)],
+        "doc_id long, text string, source string, row string, overlap int, scan int, path int, "
+        "finish int, taken_id int, entry int, words int").withColumn("n_chars", F.length("text").cast("long"))

@@ -63,3 +63,10 @@ def test_keeps_one_of_each_class(odd_docs):
     kept = one_per_class(odd_docs)
     assert kept.columns == odd_docs.columns
     assert kept.count() == odd_docs.count() - 1
+
+
+def test_loose_ids(loose_docs):
+    found = sorted((r["doc_id"] or 0, r["class_id"] or 0, r["n_links"]) for r in similar_documents(loose_docs).collect())
+    # The text that stands under id 1 twice also has a copy without an id.
+    assert found == [(0, 0, 0), (0, 0, 0), (0, 1, 2), (1, 1, 2), (1, 1, 2), (2, 2, 0), (2, 2, 0), (3, 3, 0)]
+    assert one_per_class(loose_docs).count() == loose_docs.count()

@@ -40,3 +40,12 @@ def test_no_pages(spark, tmp_path):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     write_archives(pages, str(tmp_path / "a"))
     assert read_archives(spark, str(tmp_path / "a")).count() == 0
+
+
+def test_loose_page_ids(spark, tmp_path):
+    # Made up: pages without an id, and one id with two payloads and a repeated row.
+    rows = [(None, "a", LONG), (None, "b", LONG), (1, "c", LONG), (2, "d", LONG), (2, "d", LONG), (2, "e", LONG + "!")]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), str(tmp_path / "a"))
+    found = read_archives(spark, str(tmp_path / "a")).select("page_id", "url", "refers_to").collect()
+    assert sorted(map(tuple, found), key=str) == sorted(
+        [(None, "a", None), (None, "b", None), (1, "c", None), (2, "d", 1), (2, "d", 1), (2, "e", None)], key=str)
