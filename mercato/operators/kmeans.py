@@ -42,7 +42,7 @@ def _initial_centres(pts: DataFrame, k: int, x: str, y: str) -> list[tuple[float
     return centres
 
 
-def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int = 500,
+def kmeans(points: DataFrame, k: int, x: str, y: str, key: str,
            tol: float = 1e-9) -> tuple[DataFrame, list[tuple[float, float]]]:
     """Cluster ``points`` (columns ``key``, ``x``, ``y``).  Returns the points with
     ``cluster_id`` and the final centres (index = cluster id)."""
@@ -53,7 +53,8 @@ def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int
     if k == 0:
         return pts.withColumn("cluster_id", F.lit(None).cast("int")), []
     centres = _initial_centres(pts, k, x, y)
-    for _ in range(max_rounds):
+    seen = set()
+    while True:
         # Centres are literals in the plan, so each round's lineage is the checkpointed
         # points plus one projection; one aggregation job per round.
         assigned = _assign(pts, centres, x, y)
@@ -67,10 +68,11 @@ def kmeans(points: DataFrame, k: int, x: str, y: str, key: str, max_rounds: int
             for i, r in zip(empty, far):
                 stats[i] = (float(r[x]), float(r[y]))
         new_centres = [stats[i] for i in range(k)]
-        # Unchanged centres give unchanged assignments: a fixed point.
+        # Unchanged centres give unchanged assignments: a fixed point.  Centres that come back
+        # after some rounds (points at equal distances) would come back for ever.
         settled = not empty and all(abs(a - c) <= tol and abs(b - d) <= tol
                                     for (a, b), (c, d) in zip(centres, new_centres))
         centres = new_centres
-        if settled:
+        if settled or tuple(centres) in seen:
             return assigned.drop("_dist"), centres
-    raise RuntimeError(f"k-means did not settle within {max_rounds} rounds")
+        seen.add(tuple(centres))

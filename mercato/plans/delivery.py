@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import days_between, label_or_unknown, line_revenue
+from mercato.functions.columns import days_between, exact_sum, label_or_unknown, line_revenue
 from mercato.operators.regression import least_squares
 from mercato.plans.silver import silver_from_folder
 from mercato.plans.sqltext import over_silver
@@ -64,7 +64,7 @@ def state_flow_matrix(silver: DataFrame) -> DataFrame:
     keys = ["seller_state", "customer_state"]
     flows = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("items"),
                                     F.count_distinct("order_id").alias("orders"),
-                                    F.sum(line_revenue()).alias("revenue"))
+                                    exact_sum(line_revenue()).alias("revenue"))
     days = (rows.select(*keys, "order_id", "delivery_time_days").distinct()
             .groupBy(*keys).agg(F.avg("delivery_time_days").alias("avg_delivery_days")))
     return flows.join(days, keys, "left").select(*keys, "items", "orders", "revenue",

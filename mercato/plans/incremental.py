@@ -98,10 +98,11 @@ def _upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFram
     old = layer_scan(spark, lake_dir, "silver", SILVER)
     before = old.join(touched, "order_id", "left_semi")
     changes = os.path.join(lake_dir, "_changes", load_id)
-    before.write.mode("overwrite").parquet(os.path.join(changes, "before"))
+    # A batch may be applied again before gold is refreshed: earlier states stay known.
+    before.write.mode("append").parquet(os.path.join(changes, "before"))
     rebuilt.write.mode("overwrite").parquet(os.path.join(changes, "after"))
     merged = (old.join(touched, "order_id", "left_anti")
-              .unionByName(rebuilt.select(*SILVER_COLUMNS))).checkpoint()
+              .unionByName(rebuilt.select(*SILVER_COLUMNS)))
     table_overwrite(merged, lake_dir, "silver", SILVER)
 
 
@@ -165,7 +166,7 @@ def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame
         in_scope = _null_safe_on(old, affected, keys)
         old_groups = old.join(affected, in_scope, "left_semi")
         kept = old.join(affected, in_scope, "left_anti")
-        new = kept.unionByName(recomputed).checkpoint()
+        new = kept.unionByName(recomputed)
         changed = (old_groups.exceptAll(recomputed).count()
                    + recomputed.exceptAll(old_groups).count())
         table_overwrite(new, lake_dir, "gold", mart)

@@ -8,12 +8,11 @@ the same tables.
 Restarts.  After each step a small progress marker records the run's identity (a
 hash of the chosen raw files' names, sizes and modification times, and the run time).  A restarted run with the same
 identity skips finished steps and redoes the interrupted one; any other run starts
-from the beginning.  Interrupted writes leave only ``_temporary`` staging folders,
-which readers ignore and the redo's overwrite replaces.
+from the beginning.  An interrupted write leaves the table as it was.
 
 Concurrency.  A lock file, created atomically, keeps a second run off the same lake
-folder.  The lock is a lease renewed by a heartbeat: a run that died without releasing
-it blocks others only until its heartbeat is older than the lease (five minutes).
+folder.  Its owner rewrites it every few seconds.  A lock that stands still for longer
+belongs to a run that died, and the next run takes it over.
 """
 
 from __future__ import annotations
@@ -28,6 +27,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality as Q
@@ -46,7 +46,7 @@ from mercato.sources.storage import (create_exclusive, delete_path, layer_scan,
 KPI_SCHEMA = ("generated_at string, total_revenue double, total_orders bigint, "
               "avg_delivery_days double")
 STEPS = ("manifest", "bronze", "gate", "silver", "gold", "tests", "exports")
-LOCK_LEASE_SECONDS = 300
+BEAT_SECONDS = 4
 
 
 class ConcurrentRunError(RuntimeError):
@@ -54,15 +54,13 @@ class ConcurrentRunError(RuntimeError):
 
 
 class RunLock:
-    """Exclusive lease on a lake folder: a lock file created atomically, whose
-    heartbeat a background thread renews while the run is alive.  A run that died
-    without releasing the lock stops renewing it, and after ``lease_seconds`` without
-    a heartbeat another run may take the folder over."""
+    """Exclusive hold on a lake folder: a lock file created atomically, which a background
+    thread rewrites every ``beat_seconds`` while the run is alive.  If it doesn't change for
+    more than two beats, its run is gone.  Clocks of different machines aren't compared."""
 
-    def __init__(self, spark: SparkSession, lake_dir: str,
-                 lease_seconds: int = LOCK_LEASE_SECONDS, beat_seconds: int = 30):
+    def __init__(self, spark: SparkSession, lake_dir: str, beat_seconds: float = BEAT_SECONDS):
         self.spark, self.path = spark, os.path.join(lake_dir, "_run.lock")
-        self.lease, self.beat = lease_seconds, beat_seconds
+        self.beat = beat_seconds
         self.owner = uuid.uuid4().hex
         self._stop = threading.Event()
         self._thread = None
@@ -70,20 +68,33 @@ class RunLock:
     def _body(self) -> str:
         return json.dumps({"owner": self.owner, "heartbeat": time.time()})
 
-    def _stale(self) -> bool:
+    def _read(self) -> str | None:
         try:
-            info = json.loads(read_text_file(self.spark, self.path) or "{}")
-            return time.time() > info["heartbeat"] + self.lease
-        except (ValueError, KeyError):
-            return False
+            return read_text_file(self.spark, self.path)
+        except Py4JJavaError:  # read while its owner was writing it
+            return f"changing {time.monotonic()}"
+
+    def _take_over(self) -> None:
+        """Replace a lock that stands still.  Of several runs that see the same one, only that
+        which creates the claim file may do so."""
+        seen, start = self._read(), time.monotonic()
+        while time.monotonic() < start + 2.5 * self.beat:
+            time.sleep(self.beat / 4)
+            if self._read() != seen:
+                raise ConcurrentRunError(f"lake folder is in use ({self.path})")
+        claim = f"{self.path}.{hashlib.sha256((seen or '').encode()).hexdigest()[:16]}"
+        if not create_exclusive(self.spark, claim, self.owner):
+            raise ConcurrentRunError(f"another run takes the lake folder over ({claim})")
+        try:
+            if self._read() != seen:
+                raise ConcurrentRunError(f"lake folder is in use ({self.path})")
+            overwrite_text_file(self.spark, self.path, self._body())
+        finally:
+            delete_path(self.spark, claim)
 
     def __enter__(self):
         if not create_exclusive(self.spark, self.path, self._body()):
-            if not self._stale():
-                raise ConcurrentRunError(f"lake folder is in use ({self.path})")
-            delete_path(self.spark, self.path)
-            if not create_exclusive(self.spark, self.path, self._body()):
-                raise ConcurrentRunError(f"lake folder is in use ({self.path})")
+            self._take_over()
         self._thread = threading.Thread(target=self._renew, daemon=True)
         self._thread.start()
         return self
@@ -118,12 +129,10 @@ class Progress:
     def clear(self, steps: Iterable[str]) -> None:
         """Forget steps whose tables are about to be replaced, or were built from such."""
         for step in steps:
-            delete_path(self.spark, os.path.join(self.dir, step))
+            overwrite_text_file(self.spark, os.path.join(self.dir, step), "")
 
     def mark(self, step: str) -> None:
-        path = os.path.join(self.dir, step)
-        delete_path(self.spark, path)
-        create_exclusive(self.spark, path, self.key)
+        overwrite_text_file(self.spark, os.path.join(self.dir, step), self.key)
 
 
 def run_concurrently(tasks: list, max_workers: int = 8) -> list:

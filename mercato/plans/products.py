@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import label_or_unknown, line_revenue, month_start
+from mercato.functions.columns import exact_sum, label_or_unknown, line_revenue, month_start
 from mercato.operators.graph import connected_components
 from mercato.plans.marts import top_products
 from mercato.plans.silver import silver_from_folder
@@ -23,7 +23,7 @@ def category_revenue_share(silver: DataFrame) -> DataFrame:
     """Gross item revenue per category, its share of the total and its rank.
     The window runs over one row per category, after aggregation."""
     cats = (_product_rows(silver).groupBy("product_category_name")
-            .agg(F.count(F.lit(1)).alias("items"), F.sum(line_revenue()).alias("gross_revenue")))
+            .agg(F.count(F.lit(1)).alias("items"), exact_sum(line_revenue()).alias("gross_revenue")))
     everything = Window.partitionBy()
     return cats.select(
         "product_category_name", "items", "gross_revenue",
@@ -76,7 +76,7 @@ def top_products_per_category(silver: DataFrame, k: int = 5) -> DataFrame:
         F.col("gross_revenue").desc(), F.col("product_id").asc())
     products = (_product_rows(silver).groupBy("product_category_name", "product_id")
                 .agg(F.count(F.lit(1)).alias("units_sold"),
-                     F.sum(line_revenue()).alias("gross_revenue")))
+                     exact_sum(line_revenue()).alias("gross_revenue")))
     return (products.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= k)
             .select("product_category_name", "rank", "product_id", "units_sold",

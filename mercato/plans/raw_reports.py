@@ -2,7 +2,7 @@
 timestamp parsing, status funnel, quarantine and current-order snapshots.
 
 Each report scans a table once per aggregation and returns a few rows per table or
-column; wide per-column statistics are computed in one aggregation per table.
+column.  Column statistics come from one count per different value.
 """
 
 from __future__ import annotations
@@ -30,26 +30,22 @@ PROFILE_SCHEMA = ("table_name string, column_name string, rows bigint, nulls big
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows, NULLs, distinct values and text lengths for every column of every table.
-    One aggregation per table computes all of its columns' statistics."""
+
+    Each column is read alone and counted per value, mostly before the shuffle, so no row is
+    copied once per column and a value that fills the table costs one row per partition."""
     parts = []
     for name, df in tables.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, (c, t) in enumerate(df.dtypes):
-            col = F.col(f"`{c}`")
-            aggs += [F.count_if(col.isNull()).alias(f"n{i}"),
-                     F.count_distinct(col).alias(f"d{i}")]
-            if t == "string":
-                aggs += [F.min(F.char_length(col)).alias(f"lo{i}"),
-                         F.max(F.char_length(col)).alias(f"hi{i}")]
-        stats = df.agg(*aggs)
-        rows = F.array(*[
-            F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                     F.col("_rows").alias("rows"), F.col(f"n{i}").cast("long").alias("nulls"),
-                     F.col(f"d{i}").cast("long").alias("distinct_values"),
-                     (F.col(f"lo{i}") if t == "string" else F.lit(None)).cast("int").alias("min_length"),
-                     (F.col(f"hi{i}") if t == "string" else F.lit(None)).cast("int").alias("max_length"))
-            for i, (c, t) in enumerate(df.dtypes)])
-        parts.append(stats.select(F.inline(rows)))
+        for column, kind in df.dtypes:
+            values = df.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            length = F.char_length("value") if kind == "string" else F.lit(None).cast("int")
+            parts.append(values.agg(
+                F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+                F.count("value").alias("distinct_values"),
+                F.min(length).alias("min_length"), F.max(length).alias("max_length"))
+                .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
+                        F.coalesce("rows", F.lit(0)).alias("rows"),
+                        F.coalesce("nulls", F.lit(0)).alias("nulls"),
+                        "distinct_values", "min_length", "max_length"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -257,17 +253,11 @@ def orders_quarantine_at(spark: SparkSession, folder: str, lake_dir: str | None
 def merge_current_orders(spark: SparkSession, batch: DataFrame, lake_dir: str,
                          name: str = "current_orders") -> DataFrame:
     """Upsert a batch of raw order rows into the current-orders table keyed by order_id:
-    stored and new rows are reduced together with :func:`latest_order_snapshot`.
-    The merged rows are checkpointed before the table is replaced, so the write never
-    reads the folder it overwrites."""
-    from mercato.session import shared_dir
-
+    stored and new rows are reduced together with :func:`latest_order_snapshot`."""
     rows = batch.select(*ORDER_TEXT_COLUMNS)
     if table_exists(spark, lake_dir, "silver", name):
         rows = layer_scan(spark, lake_dir, "silver", name).unionByName(rows)
-    shared_dir(spark)
-    merged = latest_order_snapshot(rows).checkpoint()
-    table_overwrite(merged, lake_dir, "silver", name)
+    table_overwrite(latest_order_snapshot(rows), lake_dir, "silver", name)
     return layer_scan(spark, lake_dir, "silver", name)
 
 

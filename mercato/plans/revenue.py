@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import hours_between, label_or_unknown, month_start
+from mercato.functions.columns import exact_sum, hours_between, label_or_unknown, month_start
 from mercato.functions.columns import parse_timestamp
 from mercato.plans.marts import daily_revenue
 from mercato.plans.silver import silver_from_folder
@@ -29,7 +29,7 @@ def revenue_monthly_by_state(silver: DataFrame) -> DataFrame:
     return (state_order_grain(silver)
             .groupBy(month_start("order_purchase_timestamp").alias("month"), "customer_state")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 F.sum("total_order_value").alias("revenue")))
+                 exact_sum("total_order_value").alias("revenue")))
 
 
 def revenue_moving_average_7d(silver: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def revenue_cumulative_by_month(silver: DataFrame) -> DataFrame:
     One row per calendar month, so the ordered window holds a few dozen rows."""
     monthly = (daily_revenue(silver)
                .groupBy(month_start("order_date").alias("month"))
-               .agg(F.sum("revenue").alias("revenue")))
+               .agg(exact_sum("revenue").alias("revenue")))
     upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     ytd = (Window.partitionBy(F.year("month")).orderBy("month")
            .rowsBetween(Window.unboundedPreceding, 0))
@@ -72,7 +72,7 @@ def revenue_rollup(silver: DataFrame) -> DataFrame:
     return (orders.rollup("year", "month", "customer_state")
             .agg(F.grouping_id().cast("int").alias("grouping_level"),
                  F.count_distinct("order_id").alias("orders"),
-                 F.sum("total_order_value").alias("revenue"))
+                 exact_sum("total_order_value").alias("revenue"))
             .select("grouping_level", "year", "month", "customer_state", "orders", "revenue"))
 
 
@@ -90,7 +90,7 @@ def payment_type_mix(orders: DataFrame, payments: DataFrame) -> DataFrame:
     mix = (payments.join(order_purchase_months(orders), "order_id")
            .groupBy("month", "payment_type")
            .agg(F.count(F.lit(1)).alias("payments"),
-                F.sum(F.coalesce(F.col("payment_value"), F.lit(0.0))).alias("value")))
+                exact_sum(F.coalesce(F.col("payment_value"), F.lit(0.0))).alias("value")))
     month_value = F.sum("value").over(Window.partitionBy("month"))
     return mix.withColumn("share", F.when(month_value != 0, F.col("value") / month_value))
 
@@ -101,7 +101,7 @@ def installment_profile(payments: DataFrame) -> DataFrame:
             .groupBy("payment_installments")
             .agg(F.count(F.lit(1)).alias("payments"),
                  F.count_distinct("order_id").alias("orders"),
-                 F.sum("payment_value").alias("value"),
+                 exact_sum("payment_value").alias("value"),
                  F.avg("payment_value").alias("avg_value")))
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.columns import line_revenue, month_start, parse_timestamp
+from mercato.functions.columns import exact_sum, line_revenue, month_start, parse_timestamp
 from mercato.plans.silver import silver_from_folder
 from mercato.plans.sqltext import ts, over_silver
 from mercato.sources.tables import read_table
@@ -16,7 +16,7 @@ def seller_monthly_rank(silver: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` sellers with the most item revenue in each purchase month."""
     monthly = (silver.where(F.col("seller_id").isNotNull())
                .groupBy(month_start("order_purchase_timestamp").alias("month"), "seller_id")
-               .agg(F.sum(line_revenue()).alias("seller_revenue"),
+               .agg(exact_sum(line_revenue()).alias("seller_revenue"),
                     F.count_distinct("order_id").alias("orders")))
     w = Window.partitionBy("month").orderBy(F.col("seller_revenue").desc(),
                                             F.col("seller_id").asc())
@@ -64,7 +64,7 @@ def multi_seller_orders(items: DataFrame) -> DataFrame:
     return (lines.groupBy("order_id")
             .agg(F.count_distinct("seller_id").alias("sellers"),
                  F.count_distinct("order_item_id").alias("items"),
-                 F.sum(value).alias("value"))
+                 exact_sum(value).alias("value"))
             .where(F.col("sellers") >= 2))
 
 

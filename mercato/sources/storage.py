@@ -1,10 +1,9 @@
 """Layered table storage (bronze, silver, gold) under one lake folder.
 
-Each table is one Parquet dataset at ``<lake>/<layer>/<name>``.  A write replaces the
-whole table.  Spark's file committer stages part files under ``_temporary`` and only
-publishes them (with a ``_SUCCESS`` marker) when the job commits, so an interrupted
-write never leaves half a table that a reader would take for data: readers skip
-``_``-prefixed entries, and the next run's overwrite replaces the folder.
+A table lives in ``<lake>/<layer>/<name>``, in one of two folders, ``a`` and ``b``.  A write
+fills the one that isn't in use; Spark marks it with ``_SUCCESS`` when all of it is there, and
+the folder with the newest mark is the table.  So a write that stops at any moment leaves the
+table as it was, and a table may be computed from its own earlier content.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
+VERSIONS = ("a", "b")
 
 
 def layer_path(lake_dir: str, layer: str, name: str) -> str:
@@ -22,9 +22,22 @@ def layer_path(lake_dir: str, layer: str, name: str) -> str:
     return os.path.join(lake_dir, layer, name)
 
 
+def stored_version(spark: SparkSession, lake_dir: str, layer: str, name: str) -> str | None:
+    """Folder of the version written last and completely; None before the first."""
+    complete = []
+    for version in VERSIONS:
+        folder = os.path.join(layer_path(lake_dir, layer, name), version)
+        fs, mark = _fs(spark, os.path.join(folder, "_SUCCESS"))
+        if fs.exists(mark):
+            complete.append((fs.getFileStatus(mark).getModificationTime(), folder))
+    return max(complete)[1] if complete else None
+
+
 def table_overwrite(df: DataFrame, lake_dir: str, layer: str, name: str) -> str:
-    """Replace table ``name`` of ``layer`` with ``df``; returns its path."""
-    path = layer_path(lake_dir, layer, name)
+    """Replace table ``name`` of ``layer`` with ``df``, which may read the table itself; returns
+    the folder written."""
+    folders = [os.path.join(layer_path(lake_dir, layer, name), v) for v in VERSIONS]
+    path = folders[stored_version(df.sparkSession, lake_dir, layer, name) == folders[0]]
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -38,18 +51,19 @@ def register_table(spark: SparkSession, lake_dir: str, layer: str, name: str) ->
         if kind != "EXTERNAL":
             raise ValueError(f"{layer}.{name} is a table of another kind ({kind}); it is left as it is")
         spark.sql(f"DROP TABLE `{layer}`.`{name}`")
-    location = layer_path(lake_dir, layer, name).replace("'", "\\'")
+    location = stored_version(spark, lake_dir, layer, name).replace("'", "\\'")
     spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
 
 
 def layer_scan(spark: SparkSession, lake_dir: str, layer: str, name: str) -> DataFrame:
-    """Read a stored table of a layer."""
-    return spark.read.parquet(layer_path(lake_dir, layer, name))
+    """Read a stored table of a layer, or a table kept as partitions, one for each load."""
+    return spark.read.parquet(stored_version(spark, lake_dir, layer, name)
+                              or layer_path(lake_dir, layer, name))
 
 
 def table_exists(spark: SparkSession, lake_dir: str, layer: str, name: str) -> bool:
-    """True when the table has been written completely (its commit marker exists)."""
-    return path_exists(spark, os.path.join(layer_path(lake_dir, layer, name), "_SUCCESS"))
+    """True when the table has been written completely."""
+    return stored_version(spark, lake_dir, layer, name) is not None
 
 
 def _fs(spark: SparkSession, path: str):
@@ -79,7 +93,7 @@ def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
 
 
 def overwrite_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Replace a small file this library owns (a lock's heartbeat)."""
+    """Write a small file that this library owns: a lock's heartbeat, a progress marker."""
     fs, jpath = _fs(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(content.encode("utf-8")))

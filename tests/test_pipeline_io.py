@@ -10,7 +10,7 @@ from mercato.operators.quality import QualityGateError
 from mercato.plans import marts, pipeline
 from mercato.plans.silver import orders_enriched
 from mercato.sources import exports, raw_files
-from mercato.sources.storage import layer_scan
+from mercato.sources.storage import layer_scan, table_overwrite
 from tests.golden import GOLDEN, golden_tables
 
 AT = dt.datetime(2021, 4, 1, 6, 0, 0)
@@ -123,12 +123,31 @@ def test_second_run_on_same_lake_is_refused(spark, tmp_path):
     assert not os.path.exists(os.path.join(lake, "_run.lock"))
 
 
-def test_lock_of_a_dead_run_is_taken_over(spark, tmp_path):
-    raw, lake = write_raw(str(tmp_path / "raw")), str(tmp_path / "lake")
-    os.makedirs(lake)
-    with open(os.path.join(lake, "_run.lock"), "w") as f:
-        f.write('{"owner": "gone", "heartbeat": 0}')
-    assert pipeline.full_refresh(spark, raw, lake, AT).first().total_orders == 6
+@pytest.mark.parametrize("left_behind", ["", '{"owner": "gone", "heartbeat": 0}'])
+def test_lock_of_a_dead_run_is_taken_over(spark, tmp_path, left_behind):
+    (tmp_path / "_run.lock").write_text(left_behind)
+    with pipeline.RunLock(spark, str(tmp_path), beat_seconds=0.5):
+        with pytest.raises(pipeline.ConcurrentRunError):
+            pipeline.RunLock(spark, str(tmp_path), beat_seconds=1).__enter__()
+    assert not list(tmp_path.glob("_run.lock*"))
+
+
+def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
+    lake = str(tmp_path)
+    table_overwrite(spark.range(5), lake, "gold", "t")
+    table_overwrite(layer_scan(spark, lake, "gold", "t").where("id > 1"), lake, "gold", "t")
+    with pytest.raises(Exception, match="stopped"):
+        table_overwrite(spark.range(9).where("id < 4 OR raise_error('stopped') IS NULL"), lake, "gold", "t")
+    assert sorted(r.id for r in layer_scan(spark, lake, "gold", "t").collect()) == [2, 3, 4]
+
+
+def test_gold_of_another_run_is_rebuilt(spark, tmp_path):
+    first, lake = write_raw(str(tmp_path / "first")), str(tmp_path / "lake")
+    other = write_raw(str(tmp_path / "other"), order_payments=GOLDEN["order_payments"].split("\n")[0] + "\no1,card,7")
+    want = pipeline.full_refresh(spark, first, lake, AT).first()
+    pipeline.full_refresh(spark, other, lake, AT, until="gold")
+    assert pipeline.full_refresh(spark, first, lake, AT).first() == want
+    assert layer_scan(spark, lake, "gold", "revenue_daily").agg(F.sum("revenue")).first()[0] == want.total_revenue
 
 
 def test_rebuild_layers_reports_model_tests(spark, tmp_path):
