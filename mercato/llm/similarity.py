@@ -19,7 +19,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.textbytes import mixed, powers, sliced, windows, words_of
@@ -109,6 +109,12 @@ def _blocks(rows: DataFrame, group: str, count: int | str) -> DataFrame:
             .withColumn("_i", F.least("_part", "_other")).withColumn("_j", F.greatest("_part", "_other")))
 
 
+def _by_block(rows: DataFrame, group: str) -> GroupedData:
+    """Rows by block.  The key is one value: rows that already lie together by ``group`` would
+    otherwise stay there, and all blocks of a large group would fall to one task."""
+    return rows.groupBy(F.struct(group, "_i", "_j").alias("_block"))
+
+
 def _column(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).to_numpy()
 
@@ -221,10 +227,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     members = (keys.join(buckets.select("band", "_n"), "band")
                .withColumn("_parts", F.ceil(F.col("_n") / BLOCK_ENTRIES)))
     members = members.join(entries.select(F.col("doc_id").alias("entry"), "signature"), "entry")
-    candidates = (_blocks(members, "band", "_parts")
-                  .select("band", "_i", "_j", "_part", "entry", "signature")
-                  .groupBy("band", "_i", "_j")
-                  .applyInArrow(_candidates(threshold), "entry long, root long"))
+    compared = _blocks(members, "band", "_parts").select("band", "_i", "_j", "_part", "entry", "signature")
+    candidates = _by_block(compared, "band").applyInArrow(_candidates(threshold), "entry long, root long")
     classes = connected_components(stored(candidates, "candidates"), "entry", "root")
 
     sets = (texts.withColumnRenamed("doc_id", "entry").join(classes, "entry")
@@ -234,8 +238,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     parts = sets.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_ENTRIES),
         F.ceil(F.sum("size") / BLOCK_NGRAMS)).alias("_parts"))
-    checked = (_blocks(sets.join(parts, "component"), "component", "_parts")
-               .drop("_other", "_parts", "component_size").groupBy("component", "_i", "_j")
+    blocks = _blocks(sets.join(parts, "component"), "component", "_parts").drop("_other", "_parts")
+    checked = (_by_block(blocks, "component")
                .applyInArrow(_verified(threshold), "entry long, root long, links long").checkpoint())
     linked = connected_components(checked, "entry", "root").join(
         checked.groupBy("entry").agg(F.sum("links").alias("links")), "entry")

@@ -1,6 +1,10 @@
 import random
 import re
 
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
 from mercato.llm import similarity
 from mercato.llm.similarity import one_per_class, similar_documents
 
@@ -70,3 +74,20 @@ def test_loose_ids(loose_docs):
     # The text that stands under id 1 twice also has a copy without an id.
     assert found == [(0, 0, 0), (0, 0, 0), (0, 1, 2), (1, 1, 2), (1, 1, 2), (2, 2, 0), (2, 2, 0), (3, 3, 0)]
     assert one_per_class(loose_docs).count() == loose_docs.count()
+
+
+def test_blocks_of_one_group_spread_over_tasks(spark):
+    rows = spark.range(200).select(F.col("id").alias("entry"), F.lit(1).alias("component"),
+                                   F.lit(6).alias("count"))
+
+    def task(_: pa.Table) -> pa.Table:
+        return pa.table({"task": [TaskContext.get().partitionId()]})
+
+    together = rows.repartition(8, "component")
+    blocks = similarity._by_block(similarity._blocks(together, "component", "count"), "component")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = [r["task"] for r in blocks.applyInArrow(task, "task long").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 21 and len(set(tasks)) > 3
