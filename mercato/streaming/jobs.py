@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from mercato.functions.columns import clean_status, days_between, exact_sum, parse_timestamp
-from mercato.plans.marts import daily_revenue
-from mercato.plans.silver import orders_enriched
+from mercato.functions.columns import (clean_status, days_between, exact_sum, order_date,
+                                       parse_timestamp)
+from mercato.plans.silver import join_payments, payments_per_order
 from mercato.streaming.sinks import upsert
 
 MAX_FILES_PER_TRIGGER = 64
+# Days on which orders were bought, as seen so far, by month and micro-batch.
+SEEN_SCHEMA = "order_id string, order_date date, _month string, _epoch long"
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -169,22 +171,31 @@ def late_delivery_alerts(spark: SparkSession, landing: str, schema: T.StructType
 # -- daily revenue ----------------------------------------------------------------------
 
 def revenue_daily_stream(spark: SparkSession, landing: str, schema: T.StructType,
-                         static: dict[str, DataFrame], seen_path: str, out_path: str,
+                         payments: DataFrame, seen_path: str, out_path: str,
                          checkpoint: str) -> DataStreamWriter:
-    """Daily payment revenue while order rows stream in and the other silver inputs
-    stand still.  Each micro-batch stores its rows (replacing its own partition, so a
-    replay stores them once), then recomputes only the purchase days it touches from
-    every order row seen so far, and upserts those days."""
+    """Daily payment revenue while order rows stream in and payments stand still.  Each
+    micro-batch stores the order days it brings by purchase month (replacing its own partitions,
+    so a replay stores them once), then recomputes the purchase days it touches, reading only
+    their months, and upserts those days."""
+    totals = payments_per_order(payments)
+
     def write(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
-        batch.withColumn("_epoch", F.lit(epoch)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("_epoch").parquet(seen_path)
-        days = (batch.select(parse_timestamp("order_purchase_timestamp").cast("date").alias("d"))
-                .where(F.col("d").isNotNull()).distinct())
-        seen = session.read.parquet(seen_path).drop("_epoch")
-        in_days = seen.join(days, parse_timestamp("order_purchase_timestamp").cast("date")
-                            == days["d"], "left_semi")
-        revenue = daily_revenue(orders_enriched({**static, "orders": in_days}))
+        day = order_date(parse_timestamp("order_purchase_timestamp"))
+        bought = (batch.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull())
+                  .select(F.col("order_id").cast("string").alias("order_id"), day.alias("order_date"))
+                  .where(F.col("order_date").isNotNull()).distinct())
+        (bought.withColumns({"_month": F.date_format("order_date", "yyyy-MM"), "_epoch": F.lit(epoch)})
+         .repartition("_month", "order_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_month", "_epoch").parquet(seen_path))
+        seen = session.read.schema(SEEN_SCHEMA).parquet(seen_path)
+        # At most one row for each day of the calendar.
+        days = seen.where(F.col("_epoch") == epoch).select("_month", "order_date").distinct()
+        in_days = (seen.join(F.broadcast(days), ["_month", "order_date"], "left_semi")
+                   .select("order_id", "order_date").distinct())
+        revenue = (join_payments(in_days, totals).groupBy("order_date")
+                   .agg(exact_sum("total_order_value").alias("revenue")))
         upsert(session, revenue, out_path, ["order_date"])
     return (file_stream(spark, landing, schema).writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint))

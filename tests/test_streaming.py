@@ -67,3 +67,23 @@ def test_keyed_upsert_keeps_untouched_keys_in_touched_buckets(spark, tmp_path):
     want = {f"k{i}": (-1.0 if i % 2 == 0 else float(i)) for i in range(600)}
     want[None] = 7.0
     assert got == want
+
+
+def test_daily_revenue_counts_late_and_repeated_orders_once(spark, tmp_path):
+    schema_ddl = "order_id string, customer_id string, order_purchase_timestamp string"
+    landing = str(tmp_path / "landing")
+    out, checkpoint = jobs.job_paths(str(tmp_path), "revenue")
+    schema = spark.createDataFrame([], schema_ddl).schema
+    payments = spark.createDataFrame([("o1", 10.0), ("o1", 5.0), ("o2", 7.0), ("o3", 1.0), ("o4", 9.0)],
+                                     "order_id string, payment_value double")
+    waves = [[("o4", "c4", None)],  # a wave without a valid purchase
+             [("o1", "c1", "2021-03-01 10:00:00"), ("o2", "c2", "2021-04-01 10:00:00"),
+              ("o4", "c4", "no date"), ("o4", None, "2021-03-01 10:00:00")],
+             [("o1", "c1", "2021-03-01 11:00:00"), ("o3", "c3", "2021-03-01T12:00:00"),
+              ("o5", "c5", "2021-03-02")]]
+    for wave in waves:
+        spark.createDataFrame(wave, schema_ddl).write.mode("append").parquet(landing)
+        jobs.drain(jobs.revenue_daily_stream(spark, landing, schema, payments, out + "_seen", out,
+                                             checkpoint))
+    got = {str(r.order_date): r.revenue for r in jobs.read_table(spark, out).collect()}
+    assert got == {"2021-03-01": 16.0, "2021-03-02": 0.0, "2021-04-01": 7.0}
