@@ -6,7 +6,8 @@ common words, the path of the document, and the words beside them.
 
 Where no reviewed findings are at hand, clear cases label themselves: formats that only keys
 have, and values given to something named a password or a token, against plain words and
-plain numbers.  The forest then decides on all candidates.
+plain numbers.  They are looked for in all documents, so that the forest also learns from
+secrets that are very rare.  The forest then decides on all candidates.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mercato.llm.sampling import about
 from mercato.llm.textbytes import sliced
 from mercato.llm.trees import Tree, forest_share, read_trees
 from mercato.session import shared_dir
 
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_FINDINGS = 20_000
 COMMON_WORDS = 3000
 LEAST_SCORE = 0.5
 MASK = "<secret>"
@@ -111,23 +112,49 @@ def clear_label(text: bytes, start: int, end: int) -> float | None:
     return 0.0 if value.isalpha() or value.isdigit() else None
 
 
-def labelled_findings(docs: DataFrame, words: Vocabulary) -> DataFrame:
-    """``label`` and ``features`` of the candidates in ``docs`` that are clear cases."""
+def clear_cases(text: bytes) -> Iterator[tuple[int, int, float]]:
+    """Start, end and label of the candidates in ``text`` that label themselves."""
+    for found in CANDIDATE.finditer(text):
+        label = clear_label(text, *found.span())
+        if label is not None:
+            yield *found.span(), label
+
+
+def count_clear_cases(docs: DataFrame) -> dict[float, int]:
+    """Number of clear cases of each label in all of ``docs``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0.0: 0, 1.0: 0}
+        for batch in batches:
+            for _, data, offsets in sliced(batch, "text"):
+                for a, b in zip(offsets[:-1], offsets[1:]):
+                    for _, _, label in clear_cases(data[a:b].tobytes()):
+                        seen[label] += 1
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(list(seen.values()))], ["label", "n"])
+    counts = docs.select("text").mapInArrow(run, "label double, n bigint")
+    return {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+
+
+def labelled_findings(docs: DataFrame, words: Vocabulary, most: int = SAMPLE_FINDINGS) -> DataFrame:
+    """``label`` and ``features`` of clear cases in all of ``docs`` (``doc_id``, ``text``, ``path``):
+    every one of a label that has up to ``most``, else about ``most`` of them, chosen by a hash
+    of document and place.  The same rows give the same sample."""
+    share = {label: most / max(n, 1) for label, n in count_clear_cases(docs).items()}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, features = [], []
             for rows, data, offsets in sliced(batch, "text"):
-                for k, path in enumerate(rows.column("path").to_pylist()):
+                ids, paths = rows.column("doc_id").to_pylist(), rows.column("path").to_pylist()
+                for k, (doc_id, path) in enumerate(zip(ids, paths)):
                     text = data[offsets[k]:offsets[k + 1]].tobytes()
-                    for found in CANDIDATE.finditer(text):
-                        label = clear_label(text, *found.span())
-                        if label is not None:
+                    for start, end, label in clear_cases(text):
+                        if crc32(text[start:end], crc32(f"{doc_id} {start}".encode())) < share[label] * 2 ** 32:
                             labels.append(label)
-                            features.append(describe(text, *found.span(), path, words))
+                            features.append(describe(text, start, end, path, words))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))],
                 ["label", "features"])
-    return docs.select("text", "path").mapInArrow(run, "label double, features array<double>")
+    return docs.select("doc_id", "text", "path").mapInArrow(run, "label double, features array<double>")
 
 
 def learn_filter(findings: DataFrame) -> list[Tree]:
@@ -196,10 +223,11 @@ def _scanned(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words:
 
 
 def learned_from(docs: DataFrame, path: str) -> tuple[Vocabulary, list[Tree]]:
-    """Common words of all documents, and a forest trained on clear cases in a bounded sample."""
+    """Common words of all documents, and a forest trained on a bounded sample of each label's
+    clear cases in all documents."""
     words = Vocabulary.of(common_words(docs))
-    sample = docs.where(about(docs, SAMPLE_DOCUMENTS)).select("text", F.col(path).cast("string").alias("path"))
-    return words, learn_filter(labelled_findings(sample, words))
+    texts = docs.select("doc_id", "text", F.col(path).cast("string").alias("path"))
+    return words, learn_filter(labelled_findings(texts, words))
 
 
 def without_secrets(docs: DataFrame, path: str = "source") -> DataFrame:

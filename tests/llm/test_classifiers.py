@@ -82,6 +82,25 @@ def test_finds_and_masks_secrets(spark):
     assert clean.where(F.col("text").contains(secrets.MASK)).count() == 225
 
 
+def test_finds_secrets_that_are_rare(spark):
+    # Made up: three keys among 200,000 documents; none is in use anywhere.
+    key = F.concat(F.lit("AKIA"), F.upper(F.substring(F.md5(F.col("id").cast("string")), 1, 16)))
+    docs = spark.range(200_000).select(
+        F.col("id").alias("doc_id"), F.lit("a/b.py").alias("source"),
+        F.concat(F.lit("words such as internationalization "), F.when(F.col("id").isin(5, 70_001, 150_002), key)
+                 .otherwise(F.lit("and others"))).alias("text"))
+    found = secrets.find_secrets(docs, *secrets.learned_from(docs, "source"), "source")
+    assert {r[0] for r in found.where(F.size("scan.secrets") == 1).select("doc_id").collect()} == {5, 70_001, 150_002}
+
+
+def test_training_sample_keeps_rare_labels_whole(spark):
+    docs = made_up_secrets(spark).where("doc_id < 8").unionByName(spark.range(5000).selectExpr(
+        "id + 1000 as doc_id", "'internationalization' as text", "'a' as source")).withColumnRenamed("source", "path")
+    words = secrets.Vocabulary.of({"the": 1})
+    count = {r[0]: r[1] for r in secrets.labelled_findings(docs, words, 500).groupBy("label").count().collect()}
+    assert count[1.0] == 6 and 400 < count[0.0] < 600
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     found = secrets.find_secrets(odd_docs, *secrets.learned_from(odd_docs, "source"), "source")
     assert found.count() == odd_docs.count()
