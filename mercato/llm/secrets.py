@@ -1,6 +1,7 @@
-"""Secrets in documents: long random-looking strings, sorted out by a random forest.
+"""Secrets in documents: random-looking strings and assigned values, sorted out by a random forest.
 
-A pattern finds candidates.  Most are long words, numbers or names; the forest tells them from
+Patterns find candidates: long runs of key characters, and whole values that are quoted or
+follow a sign.  Most are words, numbers or names; the forest tells them from
 secrets by their length, how their characters follow each other, how much of them consists of
 common words, the path of the document, and the words beside them.
 
@@ -36,7 +37,15 @@ COMMON_WORDS = 3000
 LEAST_SCORE = 0.5
 MASK = "<secret>"
 
-CANDIDATE = re.compile(rb"[A-Za-z0-9+/_\-]{16,}={0,2}|(?<=[=:\"'])[A-Za-z0-9+/_\-!@#$%^&*]{8,15}(?![\w+/\-])")
+RUN = re.compile(rb"[A-Za-z0-9+/_\-]{16,}={0,2}|(?<=[=:\"'])[A-Za-z0-9+/_\-!@#$%^&*]{8,15}(?![\w+/\-])")
+# A value without quotes ends at white space, at a quote, or where the next assignment begins.
+BARE = rb"(?:(?![&,;?({\[][\"']?[\w.\-]{1,60}[\"']?[=:])[^\s\"']|(?<=[\w\x80-\xff])[\"'](?=[\w\x80-\xff]))++"
+# Whole values, whatever their length and symbols: after a sign, also with spaces if quoted, or
+# between quotes.  Quoted text is only looked at, so that assignments inside it are found too.
+VALUE = re.compile(
+    rb"[=:\"'](?:(?<=[=:])(?![=:])>?+\s*+(?!//)"
+    rb"(?:(?=\"((?:\\.|[^\"\\\r\n])++)\")|(?='((?:\\.|[^'\\\r\n])++)')|[\"']?+(" + BARE + rb"))"
+    rb"|(?<=\")(?=[^\s\"]*[\w\x80-\xff])(?=([^\s\"]++)\")|(?<=')(?=[^\s']*[\w\x80-\xff])(?=([^\s']++)'))")
 # Formats that services give to their keys.
 KEY_FORMATS = re.compile(
     rb"AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9\-]{10,}"
@@ -85,20 +94,26 @@ def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> dict[str, int]:
             .agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()}
 
 
+def candidates(text: bytes) -> list[tuple[int, int]]:
+    """Start and end of all candidates in ``text``, in ascending order; they may overlap."""
+    return sorted({m.span() for m in RUN.finditer(text)} | {m.span(m.lastindex) for m in VALUE.finditer(text)})
+
+
 def describe(text: bytes, start: int, end: int, path: str | None, words: Vocabulary) -> list[float]:
     """The values named in ``FEATURES`` for one candidate."""
     value = text[start:end]
     codes = np.frombuffer(value, np.uint8)
     digit, capital = (codes >= 48) & (codes < 58), (codes >= 65) & (codes < 91)
     kind = digit + 2 * capital
+    mean = lambda x: x.mean() if len(x) else 0.0
     low = value.lower()
     letters = np.frombuffer(low, np.uint8)
     before, after = text[max(0, start - 40):start], text[end:end + 40]
-    return [float(len(value)), digit.mean(), capital.mean(), (kind[1:] != kind[:-1]).mean(),
+    return [float(len(value)), digit.mean(), capital.mean(), mean(kind[1:] != kind[:-1]),
             len(np.unique(codes)) / min(len(codes), 64),
-            words.surprise[letters[:-1], letters[1:]].mean(), words.coverage(low),
+            mean(words.surprise[letters[:-1], letters[1:]]), words.coverage(low),
             float(bool(SAMPLES.search(path or ""))), float(bool(NAMED.search(before))),
-            float(before.rstrip(b" \"'")[-1:] in (b"=", b":")),
+            float(before.rstrip(b" \t\r\n\"'")[-1:] in (b"=", b":")),
             float(len(re.findall(rb"(?i)key|auth|login|secret|token|pass", before + after))),
             float(before[-1:] in (b"@", b".") or after[:1] == b"@" or b"://" in before[-12:])]
 
@@ -106,18 +121,20 @@ def describe(text: bytes, start: int, end: int, path: str | None, words: Vocabul
 def clear_label(text: bytes, start: int, end: int) -> float | None:
     """1 for what can only be a secret, 0 for plain words and numbers, None for all else."""
     value = text[start:end]
-    if KEY_FORMATS.fullmatch(value) or (NAMED.search(text[max(0, start - 40):start])
-                                        and re.search(rb"\d", value)):
+    named = NAMED.search(text[max(0, start - 40):start])
+    if KEY_FORMATS.fullmatch(value) or (named and len(value) >= 8 and re.search(rb"\d", value)
+                                        and not re.search(rb"[\s()\[\]{}<>]", value)):
         return 1.0
-    return 0.0 if value.isalpha() or value.isdigit() else None
+    plain = value.strip(b".,:;!?()*_- ").decode(errors="replace")
+    return 0.0 if plain.isalpha() or (plain.isdigit() and not named) else None
 
 
 def clear_cases(text: bytes) -> Iterator[tuple[int, int, float]]:
     """Start, end and label of the candidates in ``text`` that label themselves."""
-    for found in CANDIDATE.finditer(text):
-        label = clear_label(text, *found.span())
+    for start, end in candidates(text):
+        label = clear_label(text, start, end)
         if label is not None:
-            yield *found.span(), label
+            yield start, end, label
 
 
 def count_clear_cases(docs: DataFrame) -> dict[float, int]:
@@ -178,7 +195,8 @@ def find_secrets(docs: DataFrame, words: Vocabulary, forest: list[Tree], path: s
 
     Returns the columns ``keep`` and a struct ``into`` (it replaces a column of that name):
     ``n_candidates``, ``secrets`` (``start`` and ``end`` in bytes of UTF-8, ``score`` and
-    ``sha256``, so that a finding can be tracked without showing it) and ``clean_text``, where
+    ``sha256``, so that a finding can be tracked without showing it; overlapping ones are
+    joined) and ``clean_text``, where
     secrets are masked, or NULL if there are none.  NULL and empty texts have no candidates."""
     keep = tuple(c for c in keep if c != into)
     schema = docs.select(*keep).schema.add(into, StructType.fromDDL(FINDINGS))
@@ -197,18 +215,23 @@ def _scanned(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words:
     texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
     spans, features, owner = [], [], []
     for k, (text, path) in enumerate(zip(texts, rows.column("_path").to_pylist())):
-        for found in CANDIDATE.finditer(text):
-            spans.append(found.span())
+        for span in candidates(text):
+            spans.append(span)
             owner.append(k)
-            features.append(describe(text, *found.span(), path, words))
+            features.append(describe(text, *span, path, words))
     out = [{"n_candidates": 0, "secrets": [], "clean_text": None} for _ in texts]
     scores = forest_share(forest, np.array(features)) if features else []
     for k, (start, end), score in zip(owner, spans, scores):
         out[k]["n_candidates"] += 1
         if score >= LEAST_SCORE:
-            out[k]["secrets"].append({"start": start, "end": end, "score": float(score),
-                                      "sha256": sha256(texts[k][start:end]).hexdigest()})
+            last = out[k]["secrets"][-1] if out[k]["secrets"] else None
+            if last and start < last["end"]:
+                last["end"], last["score"] = max(end, last["end"]), max(float(score), last["score"])
+            else:
+                out[k]["secrets"].append({"start": start, "end": end, "score": float(score)})
     for text, found in zip(texts, out):
+        for s in found["secrets"]:
+            s["sha256"] = sha256(text[s["start"]:s["end"]]).hexdigest()
         if found["secrets"]:
             cuts = [0, *[x for s in found["secrets"] for x in (s["start"], s["end"])], len(text)]
             found["clean_text"] = MASK.encode().join(

@@ -101,6 +101,33 @@ def test_training_sample_keeps_rare_labels_whole(spark):
     assert count[1.0] == 6 and 400 < count[0.0] < 600
 
 
+# Made-up credentials, each with the text around it.
+WHOLE_VALUES = [
+    ("password: ", "hunter2x9k", ""), ("DB_PASSWORD = ", "Tr0ub4dor3", ""), ('token = "', "q8Zr.T4v.Lm2x", '"'),
+    ('"', "q8Zr.T4v.Lm2x", '"'), ('password = "', "P@ssw0rd!2024#SecureX1", '"'), ("secret='", "a1 b2 c3", "'"),
+    ("http://h/?password=", "h.nter2x9", "&user=bob"), ('run: "mysql --password=', "h.nter2", ' -u x"'),
+    ('{"token":"', "x.7", '","b":"c"}'), ("pwd=", "pä'ss9", " and more")]
+
+
+def test_values_are_candidates_as_a_whole():
+    for before, value, after in WHOLE_VALUES:
+        text = (before + value + after).encode()
+        assert value.encode() in [text[a:b] for a, b in secrets.candidates(text)], value
+    for text in (b"=" * 100_000, b'="' * 50_000, b"a=" * 50_000, b"'a:" * 30_000, b'"' * 100_000):
+        assert len(secrets.candidates(text)) <= len(text)
+
+
+def test_masks_values_as_a_whole(spark):
+    texts = ["some words, password: hunter2x9k and more", "here DB_PASSWORD = Tr0ub4dor3 and more",
+             'so password = "P@ssw0rd!2024#SecureX1" and more', "as follows: the house is green, she said: yes"]
+    docs = made_up_secrets(spark).unionByName(spark.createDataFrame(
+        [(1000 + i, t, "a/b.py") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    clean = {r["doc_id"]: r["text"] for r in secrets.without_secrets(docs).where("doc_id >= 1000").collect()}
+    assert [clean[1000 + i] for i in range(4)] == [
+        "some words, password: <secret> and more", "here DB_PASSWORD = <secret> and more",
+        'so password = "<secret>" and more', texts[3]]
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     found = secrets.find_secrets(odd_docs, *secrets.learned_from(odd_docs, "source"), "source")
     assert found.count() == odd_docs.count()
