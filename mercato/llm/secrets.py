@@ -178,7 +178,7 @@ def learn_filter(findings: DataFrame) -> list[Tree]:
     """Train the forest on ``label`` (1: a secret) and ``features``.  With one label only, every
     candidate gets that label; without findings, none is a secret."""
     shared_dir(findings.sparkSession)
-    rows = findings.coalesce(4).checkpoint()
+    rows = findings.checkpoint().coalesce(4)  # merged after storing, so that all tasks scan texts
     seen = [r[0] for r in rows.select("label").distinct().collect()]
     if len(seen) < 2:
         return [Tree([-1], [0.0], [0], [0], [seen[0] if seen else 0.0])]
