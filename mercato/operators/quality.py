@@ -138,6 +138,11 @@ def failures(report: DataFrame) -> list[tuple]:
             for r in report.where(~F.col("passed")).collect()]
 
 
+def counted(report: DataFrame) -> DataFrame:
+    """``report`` with its checks carried out, once.  It has a row for each check."""
+    return report.sparkSession.createDataFrame(report.collect(), REPORT_SCHEMA)
+
+
 def enforce(report: DataFrame) -> DataFrame:
     """Raise :class:`QualityGateError` listing every failed check; else return ``report``."""
     failed = failures(report)

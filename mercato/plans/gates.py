@@ -43,8 +43,7 @@ def bronze_quality_report(spark: SparkSession,
 def bronze_quality_gate(spark: SparkSession,
                         tables: Mapping[str, DataFrame | None]) -> DataFrame:
     """Run every bronze check, then stop (raise) if any failed.  No row is removed."""
-    report = bronze_quality_report(spark, tables).cache()
-    return Q.enforce(report)
+    return Q.enforce(Q.counted(bronze_quality_report(spark, tables)))
 
 
 def model_tests(spark: SparkSession, built: Mapping[str, DataFrame]) -> DataFrame:
@@ -160,16 +159,3 @@ BRONZE_QUALITY_GATE_SQL = "\nUNION ALL\n".join(
     f"SELECT * FROM ({q})" for q in (CHECK_TABLES_PRESENT_SQL, CHECK_REQUIRED_COLUMNS_SQL,
                                      CHECK_NOT_NULL_SQL, CHECK_NON_NEGATIVE_SQL,
                                      CHECK_COORDINATE_RANGE_SQL))
-
-
-def _model_tests_sql() -> str:
-    from mercato.plans.marts import marts_sql_ctes
-    from mercato.plans.sqltext import over_silver
-
-    body = _not_null_sql([(t, c, "silver" if t == "orders_enriched" else t)
-                          for t, c in MODEL_TESTS])
-    return over_silver(", " + marts_sql_ctes() + "\n" + body)
-
-
-# Reference SQL: the nine model tests.
-MODEL_TESTS_SQL = _model_tests_sql()

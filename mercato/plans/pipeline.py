@@ -179,8 +179,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
     with RunLock(spark, lake_dir):
-        listing = list_files(spark, raw_dir).cache()
-        manifest = raw_manifest(listing, at).where("folder = ''").cache()
+        listing = list_files(spark, raw_dir)
+        manifest = raw_manifest(listing, at).where("folder = ''")
         require_complete(manifest)
         chosen = {r.entity: r.source_file for r in manifest.collect()}
         # The run's identity: the chosen files (name, size, modification time) and T.
@@ -255,7 +255,7 @@ def rebuild_layers(spark: SparkSession, lake_dir: str,
             table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched")
         if "gold" in layers:
             _build_gold(spark, lake_dir)
-        return model_tests(spark, _stored_models(spark, lake_dir)).cache()
+        return Q.counted(model_tests(spark, _stored_models(spark, lake_dir)))
 
 
 def kpi_summary_export(spark: SparkSession, silver: DataFrame, out_dir: str,

@@ -12,7 +12,9 @@ from tests.conftest import data_dir
 
 @pytest.fixture(scope="module")
 def silver(spark):
-    return silver_from_folder(spark, data_dir("sf0.01")).cache()
+    rows = silver_from_folder(spark, data_dir("sf0.01")).cache()
+    yield rows
+    rows.unpersist()
 
 
 def test_delay_classifier_beats_chance_on_later_orders(silver):
