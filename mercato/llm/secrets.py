@@ -5,10 +5,11 @@ follow a sign.  Most are words, numbers or names; the forest tells them from
 secrets by their length, how their characters follow each other, how much of them consists of
 common words, the path of the document, and the words beside them.
 
-Where no reviewed findings are at hand, clear cases label themselves: formats that only keys
-have, and values given to something named a password or a token, against plain words and
-plain numbers.  They are looked for in all documents, so that the forest also learns from
-secrets that are very rare.  The forest then decides on all candidates.
+Formats that services give to their keys are secrets whatever the forest says.  Where no reviewed
+findings are at hand, clear cases label themselves: such formats and values given to something
+named a password or a token, against plain words, numbers, digests and ids.  They are looked for in all
+documents, so that the forest also learns from secrets that are very rare.  Generated lines add
+the shapes that the documents don't show.  Every kind of case weighs the same.
 """
 
 from __future__ import annotations
@@ -24,15 +25,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mercato.llm.secret_examples import generated_lines
 from mercato.llm.textbytes import sliced
 from mercato.llm.trees import Tree, forest_share, read_trees
 from mercato.session import shared_dir
 
-SAMPLE_FINDINGS = 20_000
+SAMPLE_FINDINGS = 2000
 COMMON_WORDS = 3000
 LEAST_SCORE = 0.5
 MASK = "<secret>"
@@ -46,14 +48,22 @@ VALUE = re.compile(
     rb"[=:\"'](?:(?<=[=:])(?![=:])>?+\s*+(?!//)"
     rb"(?:(?=\"((?:\\.|[^\"\\\r\n])++)\")|(?='((?:\\.|[^'\\\r\n])++)')|[\"']?+(" + BARE + rb"))"
     rb"|(?<=\")(?=[^\s\"]*[\w\x80-\xff])(?=([^\s\"]++)\")|(?<=')(?=[^\s']*[\w\x80-\xff])(?=([^\s']++)'))")
-# Formats that services give to their keys.
+# Formats that services give to their keys, and signed web tokens.
 KEY_FORMATS = re.compile(
-    rb"AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[abpr]-[A-Za-z0-9\-]{10,}"
-    rb"|AIza[A-Za-z0-9_\-]{35}|sk_live_[A-Za-z0-9]{20,}|glpat-[A-Za-z0-9_\-]{20,}")
-NAMED = re.compile(rb"(?i)(password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential)\W{0,6}$")
+    rb"(?<![A-Za-z0-9])(?:A[KS]IA[0-9A-Z]{16}(?![A-Za-z0-9])|gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{50,}"
+    rb"|xox[abeoprs]-[A-Za-z0-9\-]{10,}|AIza[A-Za-z0-9_\-]{35}|[rs]k_(?:live|test)_[A-Za-z0-9]{20,}"
+    rb"|glpat-[A-Za-z0-9_\-]{20,}|npm_[A-Za-z0-9]{36}|eyJ[A-Za-z0-9_\-]{8,}(?:\.[A-Za-z0-9_\-]+){1,2})")
+NAMED = re.compile(rb"(?i)(password|passwd|passphrase|pwd|secret|token|(api|access|auth|private)[_-]?key|credential|bearer|basic)"
+                   rb"s?[\"']?\s*[=:(]{0,2}>?\s*[\"']?$")
+HARMLESS = re.compile(rb"(?i)(commit|sha-?\d*|md5|hash|digest|checksum|etag|rev|revision|integrity|tree|parent|[gu]uid|id|trace"
+                      rb"|version|build|date|time|src|href|path|file|image|url)[\"']?\s*[=:]{0,2}>?\s*[\"']?$")
+DIGEST = re.compile(rb"(?:[0-9a-fA-F]{7,12}|[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128})")
+UUID = re.compile(rb"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
+KINDS_OF_LETTERS = re.compile(rb"[0-9]+|[A-Z]+|[^0-9A-Z]+")
 SAMPLES = re.compile(r"(?i)test|example|sample|fixture|mock|dummy")
-FEATURES = ("length", "digits", "capitals", "changes", "different", "surprise", "common", "sample_path",
-            "named_before", "assigned", "key_words_near", "address")
+FEATURES = ("length", "digits", "capitals", "changes", "different", "surprise", "common", "separators", "brackets",
+            "only_hex", "like_id", "sample_path", "named_before", "harmless_before", "assigned", "key_words_near",
+            "address")
 
 
 FINDINGS = ("n_candidates bigint, secrets array<struct<start: bigint, end: bigint, score: double, "
@@ -96,96 +106,105 @@ def common_words(docs: DataFrame, most: int = COMMON_WORDS) -> dict[str, int]:
 
 def candidates(text: bytes) -> list[tuple[int, int]]:
     """Start and end of all candidates in ``text``, in ascending order; they may overlap."""
-    return sorted({m.span() for m in RUN.finditer(text)} | {m.span(m.lastindex) for m in VALUE.finditer(text)})
+    runs = {m.span() for m in RUN.finditer(text)}
+    keys = {m.span() for a, b in runs if (m := KEY_FORMATS.search(text, a)) and m.start() < b}
+    return sorted(runs | keys | {m.span(m.lastindex) for m in VALUE.finditer(text)})
 
 
 def describe(text: bytes, start: int, end: int, path: str | None, words: Vocabulary) -> list[float]:
     """The values named in ``FEATURES`` for one candidate."""
     value = text[start:end]
-    codes = np.frombuffer(value, np.uint8)
-    digit, capital = (codes >= 48) & (codes < 58), (codes >= 65) & (codes < 91)
-    kind = digit + 2 * capital
-    mean = lambda x: x.mean() if len(x) else 0.0
+    size = max(len(value), 1)
+    count = lambda letters: size - len(value.translate(None, letters)) if value else 0
     low = value.lower()
     letters = np.frombuffer(low, np.uint8)
     before, after = text[max(0, start - 40):start], text[end:end + 40]
-    return [float(len(value)), digit.mean(), capital.mean(), mean(kind[1:] != kind[:-1]),
-            len(np.unique(codes)) / min(len(codes), 64),
-            mean(words.surprise[letters[:-1], letters[1:]]), words.coverage(low),
-            float(bool(SAMPLES.search(path or ""))), float(bool(NAMED.search(before))),
+    return [float(len(value)), count(b"0123456789") / size, count(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ") / size,
+            (len(KINDS_OF_LETTERS.findall(value)) - 1) / size, len(set(value)) / min(size, 64),
+            float(words.surprise[letters[:-1], letters[1:]].mean()) if size > 1 else 0.0, words.coverage(low),
+            count(b"-_./:") / size, float(count(b"()[]{}<>$*%")), float(count(b"0123456789abcdefABCDEF-") == size),
+            float(bool(UUID.fullmatch(value))), float(bool(SAMPLES.search(path or ""))),
+            float(bool(NAMED.search(before))), float(bool(HARMLESS.search(before))),
             float(before.rstrip(b" \t\r\n\"'")[-1:] in (b"=", b":")),
             float(len(re.findall(rb"(?i)key|auth|login|secret|token|pass", before + after))),
             float(before[-1:] in (b"@", b".") or after[:1] == b"@" or b"://" in before[-12:])]
 
 
-def clear_label(text: bytes, start: int, end: int) -> float | None:
-    """1 for what can only be a secret, 0 for plain words and numbers, None for all else."""
-    value = text[start:end]
-    named = NAMED.search(text[max(0, start - 40):start])
-    if KEY_FORMATS.fullmatch(value) or (named and len(value) >= 8 and re.search(rb"\d", value)
-                                        and not re.search(rb"[\s()\[\]{}<>]", value)):
-        return 1.0
+def clear_case(text: bytes, start: int, end: int) -> tuple[str, float] | None:
+    """Kind and label of a candidate that can only be a secret (1) or something plain (0)."""
+    value, before = text[start:end], text[max(0, start - 40):start]
+    if KEY_FORMATS.fullmatch(value):
+        return "key format", 1.0
+    if NAMED.search(before):
+        real = len(value) >= 8 and re.search(rb"\d", value) and not re.search(rb"[\s()\[\]{}<>$/]", value)
+        return ("named value", 1.0) if real and not UUID.fullmatch(value) else None
+    if UUID.fullmatch(value):
+        return "id", 0.0
+    if DIGEST.fullmatch(value) and HARMLESS.search(before):
+        return "digest", 0.0
     plain = value.strip(b".,:;!?()*_- ").decode(errors="replace")
-    return 0.0 if plain.isalpha() or (plain.isdigit() and not named) else None
-
-
-def clear_cases(text: bytes) -> Iterator[tuple[int, int, float]]:
-    """Start, end and label of the candidates in ``text`` that label themselves."""
-    for start, end in candidates(text):
-        label = clear_label(text, start, end)
-        if label is not None:
-            yield start, end, label
-
-
-def count_clear_cases(docs: DataFrame) -> dict[float, int]:
-    """Number of clear cases of each label in all of ``docs``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = {0.0: 0, 1.0: 0}
-        for batch in batches:
-            for _, data, offsets in sliced(batch, "text"):
-                for a, b in zip(offsets[:-1], offsets[1:]):
-                    for _, _, label in clear_cases(data[a:b].tobytes()):
-                        seen[label] += 1
-        yield pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(list(seen.values()))], ["label", "n"])
-    counts = docs.select("text").mapInArrow(run, "label double, n bigint")
-    return {r["label"]: r["n"] for r in counts.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+    return ("word", 0.0) if plain.isalpha() else ("number", 0.0) if plain.isdigit() else None
 
 
 def labelled_findings(docs: DataFrame, words: Vocabulary, most: int = SAMPLE_FINDINGS) -> DataFrame:
-    """``label`` and ``features`` of clear cases in all of ``docs`` (``doc_id``, ``text``, ``path``):
-    every one of a label that has up to ``most``, else about ``most`` of them, chosen by a hash
-    of document and place.  The same rows give the same sample."""
-    share = {label: most / max(n, 1) for label, n in count_clear_cases(docs).items()}
-
+    """``kind``, ``label`` and ``features`` of clear cases in all of ``docs`` (``doc_id``, ``text``, ``path``):
+    of each kind up to ``most``, those with the smallest hash of document and place.  Every task
+    keeps no more than that, so one pass is enough.  The same rows give the same sample."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: dict[tuple[str, float], list] = {}
         for batch in batches:
-            labels, features = [], []
             for rows, data, offsets in sliced(batch, "text"):
                 ids, paths = rows.column("doc_id").to_pylist(), rows.column("path").to_pylist()
                 for k, (doc_id, path) in enumerate(zip(ids, paths)):
                     text = data[offsets[k]:offsets[k + 1]].tobytes()
-                    for start, end, label in clear_cases(text):
-                        if crc32(text[start:end], crc32(f"{doc_id} {start}".encode())) < share[label] * 2 ** 32:
-                            labels.append(label)
-                            features.append(describe(text, start, end, path, words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(labels, pa.float64()), pa.array(features, pa.list_(pa.float64()))],
-                ["label", "features"])
-    return docs.select("doc_id", "text", "path").mapInArrow(run, "label double, features array<double>")
+                    for start, end in candidates(text):
+                        case = clear_case(text, start, end)
+                        if case is None:
+                            continue
+                        turn, found = crc32(text[start:end], crc32(f"{doc_id} {start}".encode())), kept.setdefault(case, [])
+                        if len(found) < most or turn < found[most - 1][0]:
+                            found.append((turn, describe(text, start, end, path, words)))
+                        if len(found) >= 2 * most or len(found) == most:
+                            found.sort()
+                            del found[most:]
+        rows = [(*case, *entry) for case, found in kept.items() for entry in sorted(found)[:most]]
+        columns = list(zip(*rows)) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.float64()), pa.array(
+            columns[2], pa.int64()), pa.array(columns[3], pa.list_(pa.float64()))], ["kind", "label", "turn", "features"])
+    found = docs.select("doc_id", "text", "path").mapInArrow(
+        run, "kind string, label double, turn long, features array<double>")
+    first = Window.partitionBy("kind", "label").orderBy("turn", "features")
+    return (found.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= most)
+            .select("kind", "label", "features"))
+
+
+def generated_findings(spark: SparkSession, words: Vocabulary) -> DataFrame:
+    """``kind``, ``label`` and ``features`` of generated secrets and look-alikes."""
+    rows = []
+    for kind, label, before, value in generated_lines():
+        text, start = (before + value + " ").encode(), len(before.encode())
+        rows += [(f"generated {kind}", label, describe(text, a, b, None, words))
+                 for a, b in candidates(text) if a < start + len(value.encode()) and b > start]
+    return spark.createDataFrame(rows, "kind string, label double, features array<double>")
 
 
 def learn_filter(findings: DataFrame) -> list[Tree]:
-    """Train the forest on ``label`` (1: a secret) and ``features``.  With one label only, every
+    """Train the forest on ``label`` (1: a secret) and ``features``.  Both labels weigh the same, and
+    so do all values of ``kind`` within a label.  With one label only, every
     candidate gets that label; without findings, none is a secret."""
     shared_dir(findings.sparkSession)
     rows = findings.checkpoint().coalesce(4)  # merged after storing, so that all tasks scan texts
-    seen = [r[0] for r in rows.select("label").distinct().collect()]
+    sizes = {(r.label, r.kind): r["count"] for r in rows.groupBy("label", "kind").count().collect()}
+    seen = {label for label, _ in sizes}
     if len(seen) < 2:
-        return [Tree([-1], [0.0], [0], [0], [seen[0] if seen else 0.0])]
-    share = rows.agg(F.avg("label")).first()[0]
-    weight = F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+        return [Tree([-1], [0.0], [0], [0], [seen.pop() if seen else 0.0])]
+    kinds = {label: sum(1 for other, _ in sizes if other == label) for label in seen}
+    weight = F.lit(0.0)
+    for (label, kind), n in sizes.items():
+        weight = F.when((F.col("label") == label) & F.col("kind").eqNullSafe(F.lit(kind)),
+                        1000.0 / kinds[label] / n).otherwise(weight)
     return read_trees(RandomForestClassifier(
-        numTrees=20, maxDepth=5, seed=3, weightCol="weight", featureSubsetStrategy="0.4").fit(
+        numTrees=40, maxDepth=9, seed=3, weightCol="weight", featureSubsetStrategy="0.4").fit(
         rows.select("label", array_to_vector("features").alias("features"), weight.alias("weight"))))
 
 
@@ -223,6 +242,8 @@ def _scanned(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words:
     scores = forest_share(forest, np.array(features)) if features else []
     for k, (start, end), score in zip(owner, spans, scores):
         out[k]["n_candidates"] += 1
+        if KEY_FORMATS.fullmatch(texts[k], start, end):
+            score = 1.0
         if score >= LEAST_SCORE:
             last = out[k]["secrets"][-1] if out[k]["secrets"] else None
             if last and start < last["end"]:
@@ -246,11 +267,12 @@ def _scanned(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, words:
 
 
 def learned_from(docs: DataFrame, path: str) -> tuple[Vocabulary, list[Tree]]:
-    """Common words of all documents, and a forest trained on a bounded sample of each label's
-    clear cases in all documents."""
+    """Common words of all documents, and a forest trained on a bounded sample of each kind of
+    clear case in all documents, and on generated lines."""
     words = Vocabulary.of(common_words(docs))
     texts = docs.select("doc_id", "text", F.col(path).cast("string").alias("path"))
-    return words, learn_filter(labelled_findings(texts, words))
+    return words, learn_filter(labelled_findings(texts, words).unionByName(
+        generated_findings(docs.sparkSession, words)))
 
 
 def without_secrets(docs: DataFrame, path: str = "source") -> DataFrame:

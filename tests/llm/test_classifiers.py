@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from mercato.llm import languages, quality, secrets
 from mercato.llm.sampling import held_out
 from tests.conftest import data_dir
+from tests.llm.secret_lines import lines
 
 
 def test_languages_of_held_out_documents(spark):
@@ -98,7 +99,7 @@ def test_training_sample_keeps_rare_labels_whole(spark):
         "id + 1000 as doc_id", "'internationalization' as text", "'a' as source")).withColumnRenamed("source", "path")
     words = secrets.Vocabulary.of({"the": 1})
     count = {r[0]: r[1] for r in secrets.labelled_findings(docs, words, 500).groupBy("label").count().collect()}
-    assert count[1.0] == 6 and 400 < count[0.0] < 600
+    assert count[1.0] == 6 and count[0.0] == 500
 
 
 # Made-up credentials, each with the text around it.
@@ -128,6 +129,17 @@ def test_masks_values_as_a_whole(spark):
         'so password = "<secret>" and more', texts[3]]
 
 
+def test_tells_secrets_from_look_alikes(spark):
+    learned = secrets.learned_from(spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet"), "source")
+    made_up = lines()
+    docs = spark.createDataFrame([(i, t, "a/b") for i, (t, _) in enumerate(made_up)], "doc_id long, text string, source string")
+    clean = {r["doc_id"]: r["scan"]["clean_text"] for r in secrets.find_secrets(docs, *learned, "source").collect()}
+    caught = sum(clean[i] is not None and secret not in clean[i] for i, (_, secret) in enumerate(made_up) if secret)
+    false = sum(clean[i] is not None for i, (_, secret) in enumerate(made_up) if not secret)
+    assert len(made_up) >= 200
+    assert caught / sum(1 for _, secret in made_up if secret) >= 0.9 and caught / (caught + false) >= 0.9
+
+
 def test_secrets_of_odd_rows(odd_docs, no_docs):
     found = secrets.find_secrets(odd_docs, *secrets.learned_from(odd_docs, "source"), "source")
     assert found.count() == odd_docs.count()
