@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.operators import quality as Q
 from mercato.sources.entities import (ENTITIES, NON_NEGATIVE_COLUMNS, NOT_NULL_COLUMNS,
                                       RANGE_COLUMNS, REQUIRED_COLUMNS)
-from mercato.sources.storage import path_exists
+from mercato.sources.files import path_exists
 from mercato.sources.tables import read_table
 from mercato.sources.entities import EXTRACT_TABLE
 

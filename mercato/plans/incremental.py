@@ -4,7 +4,8 @@ Bronze keeps every load in its own ``load_id`` partition, so re-applying a load
 replaces that partition instead of appending twice.  A batch *touches* an order when
 it brings rows of the order, its payments or items, or of the customer, product or
 seller those rows point to.  Only touched orders are rebuilt; their new silver rows
-replace their old ones, and all other silver rows are left as they were.  The old and
+replace their old ones, and all other silver rows are left as they were; months without
+touched orders keep their files.  The old and
 new rows of touched orders are kept as the change set, from which gold finds the mart
 groups to recompute.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,8 @@ from mercato.plans.marts import build_marts
 from mercato.plans.silver import SILVER_COLUMNS, orders_enriched
 from mercato.session import shared_dir
 from mercato.sources.entities import ENTITIES
-from mercato.sources.storage import layer_path, layer_scan, table_overwrite
+from mercato.sources.snapshots import part_names
+from mercato.sources.storage import layer_path, layer_scan, purchase_month, table_overwrite
 
 SILVER = "orders_enriched"
 
@@ -72,38 +75,50 @@ def _only(df: DataFrame, orders: DataFrame) -> DataFrame:
     return df.join(ids, df["order_id"].cast("string") == ids["_touched_id"], "left_semi")
 
 
+def replaced_orders(spark: SparkSession, lake_dir: str, bronze: dict[str, DataFrame], touched: DataFrame
+                    ) -> tuple[DataFrame, DataFrame, Callable[[Callable[[], None]], None]]:
+    """The silver rows of the orders in ``touched`` as stored and as built anew from ``bronze``, and
+    a function that puts the new in place of the old.  It rewrites only the months of either."""
+    rebuilt = orders_enriched({
+        "orders": _only(bronze["orders"], touched),
+        "order_payments": _only(bronze["order_payments"], touched),
+        "order_items": _only(bronze["order_items"], touched),
+        "customers": bronze["customers"], "products": bronze["products"],
+        "sellers": bronze["sellers"]}).select(*SILVER_COLUMNS).checkpoint()
+    before = layer_scan(spark, lake_dir, "silver", SILVER).join(touched, "order_id", "left_semi")
+
+    def merge(before_write: Callable[[], None]) -> None:
+        months = sorted({*part_names(before, purchase_month()), *part_names(rebuilt, purchase_month())})
+        old = layer_scan(spark, lake_dir, "silver", SILVER, months)
+        merged = old.join(touched, "order_id", "left_anti").select(*SILVER_COLUMNS).unionByName(rebuilt)
+        table_overwrite(merged, lake_dir, "silver", SILVER, months, before_write)
+    return before, rebuilt, merge
+
+
 def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame],
                   load_id: str, at: dt.datetime) -> DataFrame:
     """Merge a batch of raw rows (one DataFrame per entity) into stored silver so that
     it equals a full rebuild over all loads.  Returns the stored, merged silver."""
     from mercato.plans.pipeline import RunLock
 
-    with RunLock(spark, lake_dir):
-        _upsert_silver(spark, lake_dir, batch, load_id, at)
+    with RunLock(spark, lake_dir) as lock:
+        _upsert_silver(spark, lake_dir, batch, load_id, at, lock.check)
     return layer_scan(spark, lake_dir, "silver", SILVER)
 
 
 def _upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame],
-                   load_id: str, at: dt.datetime) -> None:
+                   load_id: str, at: dt.datetime, before_write: Callable[[], None]) -> None:
     shared_dir(spark)
+    before_write()
     store_bronze_load(spark, lake_dir, batch, load_id, at)
     bronze = bronze_loads(spark, lake_dir)
     touched = touched_orders(bronze, batch).checkpoint()
-    rebuilt = orders_enriched({
-        "orders": _only(bronze["orders"], touched),
-        "order_payments": _only(bronze["order_payments"], touched),
-        "order_items": _only(bronze["order_items"], touched),
-        "customers": bronze["customers"], "products": bronze["products"],
-        "sellers": bronze["sellers"]}).checkpoint()
-    old = layer_scan(spark, lake_dir, "silver", SILVER)
-    before = old.join(touched, "order_id", "left_semi")
+    before, rebuilt, merge = replaced_orders(spark, lake_dir, bronze, touched)
     changes = os.path.join(lake_dir, "_changes", load_id)
     # A batch may be applied again before gold is refreshed: earlier states stay known.
     before.write.mode("append").parquet(os.path.join(changes, "before"))
     rebuilt.write.mode("overwrite").parquet(os.path.join(changes, "after"))
-    merged = (old.join(touched, "order_id", "left_anti")
-              .unionByName(rebuilt.select(*SILVER_COLUMNS)))
-    table_overwrite(merged, lake_dir, "silver", SILVER)
+    merge(before_write)
 
 
 def mart_keys() -> dict[str, tuple[dict[str, Column], Column | None]]:
@@ -141,11 +156,11 @@ def refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
     where changed rows are rows added plus rows removed, comparing whole rows."""
     from mercato.plans.pipeline import RunLock
 
-    with RunLock(spark, lake_dir):
-        return _refresh_gold(spark, lake_dir, load_id)
+    with RunLock(spark, lake_dir) as lock:
+        return _refresh_gold(spark, lake_dir, load_id, lock.check)
 
 
-def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame:
+def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str, before_write: Callable[[], None]) -> DataFrame:
     from mercato.plans.pipeline import run_concurrently
 
     shared_dir(spark)
@@ -169,7 +184,7 @@ def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str) -> DataFrame
         new = kept.unionByName(recomputed)
         changed = (old_groups.exceptAll(recomputed).count()
                    + recomputed.exceptAll(old_groups).count())
-        table_overwrite(new, lake_dir, "gold", mart)
+        table_overwrite(new, lake_dir, "gold", mart, before_write=before_write)
         return mart, layer_scan(spark, lake_dir, "gold", mart).count(), changed
 
     # The five marts are independent; their jobs run side by side.

@@ -24,7 +24,7 @@ import os
 import threading
 import time
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
@@ -39,9 +39,9 @@ from mercato.sources.entities import ENTITIES
 from mercato.sources.exports import kpi_json_sink, mart_csv_export
 from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manifest,
                                        require_complete, write_manifest)
-from mercato.sources.storage import (create_exclusive, delete_path, layer_scan,
-                                     overwrite_text_file, read_text_file, register_table,
-                                     table_overwrite)
+from mercato.sources.files import (create_exclusive, delete_path, overwrite_text_file, read_text_file,
+                                   swap_text_file)
+from mercato.sources.storage import layer_scan, register_table, table_overwrite
 
 KPI_SCHEMA = ("generated_at string, total_revenue double, total_orders bigint, "
               "avg_delivery_days double")
@@ -53,10 +53,17 @@ class ConcurrentRunError(RuntimeError):
     """Another run holds the lake folder."""
 
 
+class LostLockError(RuntimeError):
+    """This run stood still for so long that another took its lake folder over."""
+
+
 class RunLock:
     """Exclusive hold on a lake folder: a lock file created atomically, which a background
     thread rewrites every ``beat_seconds`` while the run is alive.  If it doesn't change for
-    more than two beats, its run is gone.  Clocks of different machines aren't compared."""
+    more than two beats, its run is gone.  Clocks of different machines aren't compared.
+
+    A run may also have been paused and wake up later.  It calls ``check`` before every write, which
+    raises if the lock has another owner by now."""
 
     def __init__(self, spark: SparkSession, lake_dir: str, beat_seconds: float = BEAT_SECONDS):
         self.spark, self.path = spark, os.path.join(lake_dir, "_run.lock")
@@ -64,6 +71,7 @@ class RunLock:
         self.owner = uuid.uuid4().hex
         self._stop = threading.Event()
         self._thread = None
+        self._lost = False
 
     def _body(self) -> str:
         return json.dumps({"owner": self.owner, "heartbeat": time.time()})
@@ -88,7 +96,7 @@ class RunLock:
         try:
             if self._read() != seen:
                 raise ConcurrentRunError(f"lake folder is in use ({self.path})")
-            overwrite_text_file(self.spark, self.path, self._body())
+            swap_text_file(self.spark, self.path, self._body())
         finally:
             delete_path(self.spark, claim)
 
@@ -101,18 +109,31 @@ class RunLock:
 
     def _renew(self) -> None:
         while not self._stop.wait(self.beat):
-            overwrite_text_file(self.spark, self.path, self._body())
+            try:
+                if not self._is_mine():
+                    self._lost = True
+                    return
+                swap_text_file(self.spark, self.path, self._body())
+            except Py4JJavaError:  # one beat may fail; the next comes before the lock looks dead
+                continue
+
+    def _is_mine(self) -> bool:
+        try:
+            return json.loads(read_text_file(self.spark, self.path) or "{}").get("owner") == self.owner
+        except ValueError:
+            return False
+
+    def check(self) -> None:
+        """Raise :class:`LostLockError` if the lake folder has another owner by now."""
+        if self._lost or not self._is_mine():
+            self._lost = True
+            raise LostLockError(f"the lake folder was taken over by another run ({self.path})")
 
     def __exit__(self, *exc):
         self._stop.set()
         if self._thread is not None:
             self._thread.join()
-        held = read_text_file(self.spark, self.path) or "{}"
-        try:
-            mine = json.loads(held).get("owner") == self.owner
-        except ValueError:
-            mine = False
-        if mine:
+        if self._is_mine():
             delete_path(self.spark, self.path)
         return False
 
@@ -149,9 +170,10 @@ def _run_key(manifest_rows, at: dt.datetime) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-def _build_gold(spark: SparkSession, lake_dir: str) -> None:
+def build_gold(spark: SparkSession, lake_dir: str, before_write: Callable[[], None]) -> None:
+    """Build the five marts anew from stored silver."""
     silver = layer_scan(spark, lake_dir, "silver", "orders_enriched")
-    run_concurrently([lambda n=name, d=df: table_overwrite(d, lake_dir, "gold", n)
+    run_concurrently([lambda n=name, d=df: table_overwrite(d, lake_dir, "gold", n, before_write=before_write)
                       for name, df in build_marts(silver).items()])
 
 
@@ -167,6 +189,13 @@ def _stored_kpis(spark: SparkSession, lake_dir: str, at: dt.datetime) -> DataFra
                        models["delivery_performance"], at)
 
 
+def write_exports(spark: SparkSession, lake_dir: str, at: dt.datetime) -> None:
+    """Export the stored marts and the KPIs of the run at ``at``."""
+    export_dir = os.path.join(lake_dir, "exports")
+    mart_csv_export(spark, {m: layer_scan(spark, lake_dir, "gold", m) for m in MART_NAMES}, export_dir)
+    kpi_json_sink(_stored_kpis(spark, lake_dir, at), os.path.join(export_dir, "kpi_summary"))
+
+
 def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.datetime,
                  until: str | None = None) -> DataFrame | None:
     """Run the daily refresh of ``lake_dir`` from the CSV files in ``raw_dir`` at run
@@ -178,7 +207,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
     written and before the exports."""
     if until is not None and until not in STEPS:
         raise ValueError(f"unknown step {until!r}; expected one of {STEPS}")
-    with RunLock(spark, lake_dir):
+    with RunLock(spark, lake_dir) as lock:
         listing = list_files(spark, raw_dir)
         manifest = raw_manifest(listing, at).where("folder = ''")
         require_complete(manifest)
@@ -190,8 +219,10 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
 
         def step(name, work):
             if not progress.done(name):
+                lock.check()
                 progress.clear(STEPS[STEPS.index(name):])
                 work()
+                lock.check()
                 progress.mark(name)
             return name == until
 
@@ -201,7 +232,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
 
         def load_bronze():
             run_concurrently([lambda e=entity: load_bronze_table(
-                spark, os.path.join(raw_dir, chosen[e]), lake_dir, e, at) for entity in ENTITIES])
+                spark, os.path.join(raw_dir, chosen[e]), lake_dir, e, at, lock.check) for entity in ENTITIES])
         if step("bronze", load_bronze):
             return None
 
@@ -213,20 +244,16 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
 
         def silver():
             bronze = {e: layer_scan(spark, lake_dir, "bronze", e) for e in ENTITIES}
-            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched")
+            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched",
+                            before_write=lock.check)
         if step("silver", silver):
             return None
-        if step("gold", lambda: _build_gold(spark, lake_dir)):
+        if step("gold", lambda: build_gold(spark, lake_dir, lock.check)):
             return None
         if step("tests", lambda: Q.enforce(model_tests(spark, _stored_models(spark, lake_dir)))):
             return None
 
-        def exports():
-            export_dir = os.path.join(lake_dir, "exports")
-            marts = {m: layer_scan(spark, lake_dir, "gold", m) for m in MART_NAMES}
-            mart_csv_export(spark, marts, export_dir)
-            kpi_json_sink(_stored_kpis(spark, lake_dir, at), os.path.join(export_dir, "kpi_summary"))
-        if step("exports", exports):
+        if step("exports", lambda: write_exports(spark, lake_dir, at)):
             return None
         register_layers(spark, lake_dir)
     return spark.read.schema(KPI_SCHEMA).json(os.path.join(lake_dir, "exports", "kpi_summary"))
@@ -249,12 +276,13 @@ def rebuild_layers(spark: SparkSession, lake_dir: str,
     unknown = set(layers) - {"silver", "gold"}
     if unknown:
         raise ValueError(f"unknown layer(s) {sorted(unknown)}")
-    with RunLock(spark, lake_dir):
+    with RunLock(spark, lake_dir) as lock:
         if "silver" in layers:
             bronze = {e: layer_scan(spark, lake_dir, "bronze", e) for e in ENTITIES}
-            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched")
+            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched",
+                            before_write=lock.check)
         if "gold" in layers:
-            _build_gold(spark, lake_dir)
+            build_gold(spark, lake_dir, lock.check)
         return Q.counted(model_tests(spark, _stored_models(spark, lake_dir)))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import types as T
 from mercato.functions.names import table_name_from_file
 from mercato.session import scratch_path
 from mercato.sources.entities import ENTITIES, candidate_files
-from mercato.sources.storage import _fs, table_overwrite
+from mercato.sources.files import file_system
+from mercato.sources.storage import table_overwrite
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("file_name", T.StringType()),
@@ -34,17 +36,25 @@ class MissingRawFileError(RuntimeError):
 def list_files(spark: SparkSession, root: str, recursive: bool = False) -> DataFrame:
     """Files under ``root`` as ``(path, file_name, folder, size_bytes, modified_at)``;
     ``folder`` is the parent folder relative to ``root`` ('' for top-level files).
-    Empty files and names starting with ``_`` or ``.`` are listed too."""
-    fs, jroot = _fs(spark, root)
+    Empty files and names starting with ``_`` or ``.`` are listed too.  A top-level folder whose name
+    ends in ``.csv`` holds the parts of one file and is listed as such, unless ``recursive``."""
+    fs, jroot = file_system(spark, root)
     base = fs.makeQualified(jroot).toString().rstrip("/")
     it = fs.listFiles(jroot, recursive)
-    rows = []
+    found, rows = [], []
     while it.hasNext():
-        st = it.next()
+        found.append(it.next())
+    sizes = {st.getPath().toString(): int(st.getLen()) for st in found}
+    if not recursive:
+        for st in fs.listStatus(jroot):
+            if st.isDirectory() and st.getPath().getName().endswith(".csv"):
+                found.append(st)
+                sizes[st.getPath().toString()] = int(fs.getContentSummary(st.getPath()).getLength())
+    for st in found:
         full = st.getPath().toString()
         rel = full[len(base):].lstrip("/")
         folder = rel.rsplit("/", 1)[0] if "/" in rel else ""
-        rows.append((rel, st.getPath().getName(), folder, int(st.getLen()),
+        rows.append((rel, st.getPath().getName(), folder, sizes[full],
                      dt.datetime.fromtimestamp(st.getModificationTime() / 1000, dt.timezone.utc)
                      .replace(tzinfo=None)))
     return spark.createDataFrame(rows, LISTING_SCHEMA)
@@ -97,9 +107,9 @@ def readable_path(spark: SparkSession, folder: str, name: str) -> str:
     """A path under which Spark reads exactly this file: glob characters are escaped, and a
     file with a hidden name (``_`` or ``.`` first) is copied to the shared folder."""
     if name[0] in "_.":
-        fs, source = _fs(spark, os.path.join(folder, name))
+        fs, source = file_system(spark, os.path.join(folder, name))
         folder, name = scratch_path(spark, "visible"), f"file{name}"
-        to, target = _fs(spark, os.path.join(folder, name))
+        to, target = file_system(spark, os.path.join(folder, name))
         spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
             fs, source, to, target, False, spark.sparkContext._jsc.hadoopConfiguration())
     return os.path.join(folder, re.sub(r"([\\{}\[\]*?])", r"\\\1", name))
@@ -124,11 +134,12 @@ def bronze_lineage(df: DataFrame, file_name: str, at: dt.datetime) -> DataFrame:
 
 
 def load_bronze_table(spark: SparkSession, path: str, lake_dir: str, table: str,
-                      at: dt.datetime) -> int:
+                      at: dt.datetime, before_write: Callable[[], None] = lambda: None) -> int:
     """Load one raw CSV into bronze table ``table``; returns the rows written."""
     obs = Observation(f"bronze_{table}")
     df = bronze_lineage(read_raw_csv(spark, path), os.path.basename(path), at)
-    table_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), lake_dir, "bronze", table)
+    table_overwrite(df.observe(obs, F.count(F.lit(1)).alias("rows")), lake_dir, "bronze", table,
+                    before_write=before_write)
     return int(obs.get["rows"])
 
 

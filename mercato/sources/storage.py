@@ -1,19 +1,29 @@
 """Layered table storage (bronze, silver, gold) under one lake folder.
 
-A table lives in ``<lake>/<layer>/<name>``, in one of two folders, ``a`` and ``b``.  A write
-fills the one that isn't in use; Spark marks it with ``_SUCCESS`` when all of it is there, and
-the folder with the newest mark is the table.  So a write that stops at any moment leaves the
-table as it was, and a table may be computed from its own earlier content.
+A table lives in ``<lake>/<layer>/<name>`` and always changes as a whole (see
+``mercato.sources.snapshots``).  Silver is kept by purchase month, so an incremental load rewrites
+only the months it touches.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mercato.sources.snapshots import PART, WHOLE, part_folders, read_snapshot, snapshot_scan, write_parts
 
 LAYERS = ("bronze", "silver", "gold")
-VERSIONS = ("a", "b")
+
+
+def purchase_month() -> Column:
+    """The part of silver that an order belongs to."""
+    return F.coalesce(F.date_format("order_purchase_timestamp", "yyyy-MM"), F.lit("none"))
+
+
+PARTS = {"orders_enriched": purchase_month}
 
 
 def layer_path(lake_dir: str, layer: str, name: str) -> str:
@@ -22,103 +32,47 @@ def layer_path(lake_dir: str, layer: str, name: str) -> str:
     return os.path.join(lake_dir, layer, name)
 
 
-def stored_version(spark: SparkSession, lake_dir: str, layer: str, name: str) -> str | None:
-    """Folder of the version written last and completely; None before the first."""
-    complete = []
-    for version in VERSIONS:
-        folder = os.path.join(layer_path(lake_dir, layer, name), version)
-        fs, mark = _fs(spark, os.path.join(folder, "_SUCCESS"))
-        if fs.exists(mark):
-            complete.append((fs.getFileStatus(mark).getModificationTime(), folder))
-    return max(complete)[1] if complete else None
-
-
-def table_overwrite(df: DataFrame, lake_dir: str, layer: str, name: str) -> str:
-    """Replace table ``name`` of ``layer`` with ``df``, which may read the table itself; returns
-    the folder written."""
-    folders = [os.path.join(layer_path(lake_dir, layer, name), v) for v in VERSIONS]
-    path = folders[stored_version(df.sparkSession, lake_dir, layer, name) == folders[0]]
-    df.write.mode("overwrite").parquet(path)
-    return path
+def table_overwrite(df: DataFrame, lake_dir: str, layer: str, name: str, touched: Iterable[str] | None = None,
+                    before_write: Callable[[], None] = lambda: None) -> None:
+    """Replace table ``name`` of ``layer`` with ``df``, which may read the table itself, or only its
+    ``touched`` parts."""
+    part = PARTS[name]() if name in PARTS else None
+    write_parts(df, layer_path(lake_dir, layer, name), part, touched, before_write)
 
 
 def register_table(spark: SparkSession, lake_dir: str, layer: str, name: str) -> None:
     """Expose a stored table in the session catalog as ``<layer>.<name>``, creating the
-    layer's database if absent.  The table is external: dropping it keeps the data."""
+    layer's database if absent.  The table is external: dropping it keeps the data.  A table kept in
+    parts has them as an additional column, ``_part``."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}`")
-    if spark.catalog.tableExists(f"`{layer}`.`{name}`"):
-        kind = spark.catalog.getTable(f"`{layer}`.`{name}`").tableType
+    table = f"`{layer}`.`{name}`"
+    if spark.catalog.tableExists(table):
+        kind = spark.catalog.getTable(table).tableType
         if kind != "EXTERNAL":
             raise ValueError(f"{layer}.{name} is a table of another kind ({kind}); it is left as it is")
-        spark.sql(f"DROP TABLE `{layer}`.`{name}`")
-    location = stored_version(spark, lake_dir, layer, name).replace("'", "\\'")
-    spark.sql(f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'")
-
-
-def layer_scan(spark: SparkSession, lake_dir: str, layer: str, name: str) -> DataFrame:
-    """Read a stored table of a layer, or a table kept as partitions, one for each load."""
-    return spark.read.parquet(stored_version(spark, lake_dir, layer, name)
-                              or layer_path(lake_dir, layer, name))
+        spark.sql(f"DROP TABLE {table}")
+    quoted = lambda path: "'" + path.replace("'", "\\'") + "'"
+    path = layer_path(lake_dir, layer, name)
+    folders = part_folders(spark, path)
+    if list(folders) == [WHOLE]:
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION {quoted(folders[WHOLE])}")
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in snapshot_scan(spark, path).schema)
+    spark.sql(f"CREATE TABLE {table} ({columns}, {PART} string) USING parquet PARTITIONED BY ({PART}) "
+              f"LOCATION {quoted(path)}")
+    if folders:
+        spark.sql(f"ALTER TABLE {table} ADD " + " ".join(
+            f"PARTITION ({PART} = '{part}') LOCATION {quoted(folder)}" for part, folder in folders.items()))
+
+
+def layer_scan(spark: SparkSession, lake_dir: str, layer: str, name: str,
+               parts: Iterable[str] | None = None) -> DataFrame:
+    """Read a stored table of a layer, or some parts of it.  Also reads a table kept as partitions, one
+    for each load."""
+    path = layer_path(lake_dir, layer, name)
+    return snapshot_scan(spark, path, parts) if table_exists(spark, lake_dir, layer, name) else spark.read.parquet(path)
 
 
 def table_exists(spark: SparkSession, lake_dir: str, layer: str, name: str) -> bool:
     """True when the table has been written completely."""
-    return stored_version(spark, lake_dir, layer, name) is not None
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence check through the cluster file system (works for any Hadoop URI)."""
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def create_exclusive(spark: SparkSession, path: str, content: str) -> bool:
-    """Atomically create a small file; False if it already exists."""
-    fs, jpath = _fs(spark, path)
-    try:
-        out = fs.create(jpath, False)
-    except Exception as exc:  # the file system reports an existing file as an error
-        if "exist" in str(exc).lower():
-            return False
-        raise
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
-    return True
-
-
-def overwrite_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Write a small file that this library owns: a lock's heartbeat, a progress marker."""
-    fs, jpath = _fs(spark, path)
-    out = fs.create(jpath, True)
-    out.write(bytearray(content.encode("utf-8")))
-    out.close()
-
-
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a file or folder this library created itself (locks, staging output)."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    stream = fs.open(jpath)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    return read_snapshot(spark, layer_path(lake_dir, layer, name)) is not None

@@ -22,7 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mercato.functions.columns import (clean_status, days_between, exact_sum, order_date,
                                        parse_timestamp)
 from mercato.plans.silver import join_payments, payments_per_order
-from mercato.streaming.sinks import upsert
+from mercato.sources.snapshots import read_snapshot
+from mercato.streaming.sinks import read_keyed, upsert
 
 MAX_FILES_PER_TRIGGER = 64
 # Days on which orders were bought, as seen so far, by month and micro-batch.
@@ -202,8 +203,8 @@ def revenue_daily_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A job's output table (keyed tables without their bucket column)."""
-    return spark.read.parquet(path).drop("_bucket")
+    """A job's output table."""
+    return spark.read.parquet(path) if read_snapshot(spark, path) is None else read_keyed(spark, path)
 
 
 def job_paths(root: str, name: str) -> tuple[str, str]:

@@ -1,26 +1,23 @@
 """Keyed upsert into a stored table, for use inside ``foreachBatch``.
 
-The table is partitioned by a hash bucket of its key, so a micro-batch reads and
-rewrites only the buckets its keys fall into (dynamic partition overwrite), not the
-whole table.  Structured Streaming replays a micro-batch after a failure, so the write
-is idempotent: the touched buckets are the old rows with the batch's keys replaced,
-and applying the same batch again gives the same table.  The merged rows are
-checkpointed before the overwrite so the write never reads the files it replaces.
+The table is kept in parts by a hash bucket of its key, so a micro-batch reads and rewrites only
+the buckets its keys fall into, not the whole table.  All of a micro-batch counts at once, when
+the table's snapshot is swapped: a stop at any moment loses no key.  Structured Streaming replays a
+micro-batch after a failure, so the write is idempotent: the touched buckets are the old rows with
+the batch's keys replaced, and applying the same batch again gives the same table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import shared_dir
-from mercato.sources.storage import path_exists
+from mercato.sources.snapshots import part_names, read_snapshot, snapshot_scan, write_parts
 
 BUCKETS = 256
-BUCKET = "_bucket"
 
 
 def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -31,19 +28,6 @@ def _on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     return cond
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table, or None before its first complete write.  Dynamic partition
-    overwrite leaves no commit marker at the table root, so a table exists once its
-    folder holds a bucket partition."""
-    if not path_exists(spark, path):
-        return None
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df if BUCKET in df.columns else None
-
-
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
            combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
            buckets: int = BUCKETS) -> None:
@@ -51,28 +35,21 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: list[str],
     NULL).  With ``combine(old_rows, batch)``, the stored rows of those keys are merged
     with the batch instead of replaced."""
     shared_dir(spark)
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    writer_opts = {"partitionOverwriteMode": "dynamic"}
-    stored = _stored(spark, path)
-    if stored is None:
-        merged = batch if combine is None else combine(batch.limit(0), batch)
-        merged = merged.withColumn(BUCKET, bucket)
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
+    if read_snapshot(spark, path) is None:
+        merged, touched = batch if combine is None else combine(batch.limit(0), batch), None
     else:
-        # The touched buckets: at most ``buckets`` small integers.
-        touched = [r[0] for r in batch.select(bucket.alias("b")).distinct().collect()]
-        old = stored.where(F.col(BUCKET).isin(touched))
+        touched = part_names(batch, bucket)
+        old = snapshot_scan(spark, path, touched)
         batch_keys = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
         kept = old.join(batch_keys, _on(old, batch_keys, keys), "left_anti")
         changed = batch
         if combine is not None:
-            stored = old.join(batch_keys, _on(old, batch_keys, keys), "left_semi").drop(BUCKET)
-            changed = combine(stored, batch)
-        changed = changed.withColumn(BUCKET, bucket)
+            changed = combine(old.join(batch_keys, _on(old, batch_keys, keys), "left_semi"), batch)
         merged = kept.unionByName(changed.select(*old.columns))
-    (merged.checkpoint().write.mode("overwrite").options(**writer_opts)
-     .partitionBy(BUCKET).parquet(path))
+    write_parts(merged.checkpoint(), path, bucket, touched)
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """A table written by :func:`upsert`, without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    """A table written by :func:`upsert`."""
+    return snapshot_scan(spark, path)

@@ -4,12 +4,14 @@ import datetime as dt
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from mercato.operators.quality import QualityGateError
-from mercato.plans import marts, pipeline
+from mercato.plans import incremental, marts, pipeline
 from mercato.plans.silver import orders_enriched
 from mercato.sources import exports, raw_files
+from mercato.sources.snapshots import part_folders
 from mercato.sources.storage import layer_scan, table_overwrite
 from tests.golden import GOLDEN, golden_tables
 
@@ -132,6 +134,53 @@ def test_lock_of_a_dead_run_is_taken_over(spark, tmp_path, left_behind):
     assert not list(tmp_path.glob("_run.lock*"))
 
 
+def test_a_paused_run_stops_once_its_lock_was_taken_over(spark, tmp_path):
+    lake = str(tmp_path)
+    paused = pipeline.RunLock(spark, lake, beat_seconds=0.3).__enter__()
+    table_overwrite(spark.range(5), lake, "gold", "t", before_write=paused.check)
+    paused._stop.set()  # as if the whole process stood still: no heartbeat
+    paused._thread.join()
+    with pipeline.RunLock(spark, lake, beat_seconds=0.3) as owner:
+        with pytest.raises(pipeline.LostLockError):
+            table_overwrite(spark.range(9), lake, "gold", "t", before_write=paused.check)
+        paused.__exit__()
+        table_overwrite(spark.range(7), lake, "gold", "t", before_write=owner.check)
+    assert layer_scan(spark, lake, "gold", "t").count() == 7
+
+
+def test_a_failed_heartbeat_does_not_lose_the_lock(spark, tmp_path, monkeypatch):
+    swap, failed = pipeline.swap_text_file, []
+
+    def fail_once(*args):
+        if not failed:
+            failed.append(args)
+            raise Py4JJavaError("made-up failure of the file system", spark._jvm.java.io.IOException("gone"))
+        swap(*args)
+    monkeypatch.setattr(pipeline, "swap_text_file", fail_once)
+    with pipeline.RunLock(spark, str(tmp_path), beat_seconds=0.5) as owner:
+        with pytest.raises(pipeline.ConcurrentRunError):
+            pipeline.RunLock(spark, str(tmp_path), beat_seconds=1.5).__enter__()
+        assert failed
+        owner.check()
+
+
+def test_a_load_rewrites_only_the_months_it_touches(spark, tmp_path):
+    lake, first, bought = str(tmp_path / "lake"), golden_tables(spark), F.col("order_purchase_timestamp")
+    first["orders"] = first["orders"].withColumn("order_purchase_timestamp", F.when(
+        F.col("order_id") == "o2", F.lit("2021-02-03 10:00:00")).otherwise(bought))
+    incremental.store_bronze_load(spark, lake, first, "first", AT)
+    table_overwrite(orders_enriched(first), lake, "silver", "orders_enriched")
+    folders = part_folders(spark, os.path.join(lake, "silver", "orders_enriched"))
+    written = {m: sorted((f, os.stat(os.path.join(d, f)).st_mtime_ns) for f in os.listdir(d)) for m, d in folders.items()}
+    batch = {e: t.limit(0) for e, t in first.items()}
+    batch["order_payments"] = first["order_payments"].limit(1).withColumn("order_id", F.lit("o2"))
+    incremental.upsert_silver(spark, lake, batch, "second", AT)
+    after = part_folders(spark, os.path.join(lake, "silver", "orders_enriched"))
+    assert len(after) > 1 and {m for m in after if after[m] != folders[m]} == {"2021-02"}
+    assert all(sorted((f, os.stat(os.path.join(d, f)).st_mtime_ns) for f in os.listdir(d)) == written[m]
+               for m, d in after.items() if m != "2021-02")
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     lake = str(tmp_path)
     table_overwrite(spark.range(5), lake, "gold", "t")

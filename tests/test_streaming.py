@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from mercato.streaming import jobs
@@ -69,6 +70,25 @@ def test_keyed_upsert_keeps_untouched_keys_in_touched_buckets(spark, tmp_path):
     assert got == want
 
 
+def test_a_stop_before_a_batch_counts_loses_no_key(spark, tmp_path, monkeypatch):
+    from mercato.sources import snapshots
+    from mercato.streaming.sinks import read_keyed, upsert
+
+    path = str(tmp_path / "table")
+    upsert(spark, spark.range(600).selectExpr("id AS k", "1 AS v"), path, ["k"])
+    batch = spark.range(0, 600, 7).selectExpr("id AS k", "2 AS v")
+
+    def stop(*_args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(snapshots, "swap_text_file", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert(spark, batch, path, ["k"])
+    assert read_keyed(spark, path).agg(F.count("k"), F.sum("v")).first()[:] == (600, 600)
+    upsert(spark, batch, path, ["k"])
+    assert read_keyed(spark, path).agg(F.count("k"), F.sum("v")).first()[:] == (600, 686)
+
+
 def test_daily_revenue_counts_late_and_repeated_orders_once(spark, tmp_path):
     schema_ddl = "order_id string, customer_id string, order_purchase_timestamp string"
     landing = str(tmp_path / "landing")
