@@ -13,14 +13,11 @@ differ show where texts differ.
 
 from __future__ import annotations
 
-import os
-from decimal import Decimal
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LEAF_DIGITS = 12
-MOST_RANGES = 100_000
+CUTS = 1000
 RANGE_ROWS = 2048
 
 
@@ -73,20 +70,40 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
                     lambda i: i.isNotNull())
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def even_ranges(rows: DataFrame, key: str) -> tuple[DataFrame, str]:
+    """Add ``_range``, which ascends with ``key`` and has about ``RANGE_ROWS`` rows for each value.  Ranges are
+    cut at quantiles, so keys may lie as unevenly as they like; equal keys share a range.  Where
+    a thousand ranges are too few, each is cut again at its own quantiles."""
+    wanted = rows.count() // RANGE_ROWS + 1
+
+    def cuts(pieces: int) -> Column:
+        shares = F.array(*[F.lit(k / pieces) for k in range(1, pieces)])
+        return F.array_distinct(F.percentile_approx(key, shares, F.lit(10 * pieces)))
+
+    def passed(points: Column) -> Column:
+        return F.coalesce(F.size(F.filter(points, lambda p: p < F.col(key))), F.lit(0)).cast("long")
+    if wanted == 1:
+        return rows.withColumn("_range", F.lit(0).cast("long"))
+    pieces = min(CUTS, wanted)
+    first = rows.agg(cuts(pieces).alias("_cuts"))
+    placed = rows.crossJoin(F.broadcast(first)).withColumn("_range", passed(F.col("_cuts"))).drop("_cuts")
+    if wanted > CUTS:
+        finer = min(CUTS, -(-wanted // CUTS))
+        second = placed.groupBy(F.col("_range").alias("_in")).agg(cuts(finer).alias("_cuts"))
+        placed = placed.join(F.broadcast(second), F.col("_range") == F.col("_in")).withColumn(
+            "_range", F.col("_range") * CUTS + passed(F.col("_cuts"))).drop("_in", "_cuts")
+    return placed
+
+
+def with_next(rows: DataFrame, key: str, columns: list[str], ties: str) -> DataFrame:
     """Add ``next_<column>`` from the row with the next larger ``key``; the last row gets the
-    first row's.
-
-    Keys are cut into ranges, each ordered on its own.  The first row of each range is also
-    sent to the range before it.  There are at most 100,000 ranges, so the table of first
-    keys stays small enough for a broadcast.  ``key`` must be an integer; NULL comes first."""
-    span = rows.agg(F.min(key), F.max(key), F.count("*")).first()
-    least, most, count = span[0] or 0, span[1] or 0, span[2]
-    ranges = min(MOST_RANGES, count // RANGE_ROWS + 1)
-    width = Decimal((most - least) // ranges + 1)
-    place = F.coalesce(F.floor((F.col(key).cast("decimal(20,0)") - F.lit(least)) / F.lit(width)),
-                       F.lit(0)).cast("long")
-    firsts = rows.groupBy(place.alias("_range")).agg(
+    first row's.  Rows with equal keys follow each other in the order of column ``ties``.
+
+    Keys are cut into ranges, each ordered on its own.  The rows with a range's first key are also
+    sent to the range before it.  There are at most a million ranges, so the table of first
+    keys stays small enough for a broadcast.  ``key`` must be a number; NULL comes first."""
+    placed = even_ranges(rows, key)
+    firsts = placed.groupBy("_range").agg(
         F.min(F.struct(F.col(key).isNotNull().alias("_there"), F.col(key).alias("_key"))
               ).alias("_first"))
     along = Window.orderBy("_range")
@@ -94,34 +111,12 @@ def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     guests = (firsts.crossJoin(F.broadcast(ends)).select(
         F.col("_first._key").alias("_key"),
         F.coalesce(F.lag("_range").over(along), "_end").alias("_guest")))
-    sent = rows.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("_key")), "left")
-    stays = F.struct(place.alias("range"), F.lit(False).alias("guest"))
+    sent = placed.join(F.broadcast(guests), F.col(key).eqNullSafe(F.col("_key")), "left")
+    stays = F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))
     visits = F.struct(F.col("_guest").alias("range"), F.lit(True).alias("guest"))
     sent = sent.select(*rows.columns, F.explode(F.when(
         F.col("_guest").isNull(), F.array(stays)).otherwise(F.array(stays, visits))).alias("_at"))
-    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col(key).asc_nulls_first())
+    order = Window.partitionBy("_at.range").orderBy("_at.guest", F.col(key).asc_nulls_first(), ties)
     return (sent.select(*rows.columns, "_at", *[
         F.lead(c).over(order).alias(f"next_{c}") for c in columns])
         .where(~F.col("_at.guest")).drop("_at"))
-
-
-def edited_fingerprints_at(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprints of every document and of an edited form of it, in which the last quarter
-    is replaced from the start of the next document, with their likeness."""
-    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
-    text = F.coalesce("text", F.lit(""))
-    rows = with_next(docs.select("doc_id", text.alias("text")), "doc_id", ["text"])
-    rows = rows.withColumn("n_chars", F.length("text").cast("long"))
-    kept = F.col("n_chars") - F.floor(F.col("n_chars") / 4)
-    edited = F.concat(F.substring("text", F.lit(1), kept.cast("int")),
-                      F.substring("next_text", F.lit(1), (F.col("n_chars") - kept).cast("int")))
-    rows = rows.select("doc_id", "n_chars", "text", "next_text", edited.alias("_edited"))
-    rows = rows.select(
-        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("text")).alias("fingerprint"),
-        fingerprint(F.col("_edited")).alias("edited_fingerprint"),
-        fingerprint(F.col("next_text")).alias("_next"))
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"))

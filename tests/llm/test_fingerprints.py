@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from mercato.llm import fingerprints
 from mercato.llm.fingerprints import changed_paragraphs, fingerprint, likeness, with_next
 
 
@@ -23,7 +24,13 @@ def test_branches_locate_an_edit(spark):
 def test_next_row_wraps_around(spark):
     for keys in ([5], [3, 1, 2], [i * i * 1000 for i in range(9000)], [-2**62, 0, 2**62]):
         rows = spark.createDataFrame([(k, str(k)) for k in keys], "k long, v string")
-        found = {r["k"]: r["next_v"] for r in with_next(rows, "k", ["v"]).collect()}
+        found = {r["k"]: r["next_v"] for r in with_next(rows, "k", ["v"], "v").collect()}
         keys = sorted(keys)
         assert found == {k: str(n) for k, n in zip(keys, keys[1:] + keys[:1])}
-    assert with_next(rows.limit(0), "k", ["v"]).count() == 0
+    assert with_next(rows.limit(0), "k", ["v"], "v").count() == 0
+
+
+def test_one_huge_id_leaves_the_others_spread(spark):
+    ids = spark.range(100_000).select(F.when(F.col("id") == 0, 10 ** 18).otherwise(F.col("id")).alias("id"))
+    sizes = [r["count"] for r in fingerprints.even_ranges(ids, "id").groupBy("_range").count().collect()]
+    assert len(sizes) > 40 and max(sizes) < 2 * fingerprints.RANGE_ROWS
