@@ -1,13 +1,17 @@
 """Mixing document sources to target weights by weighted fair queueing.
 
-Each source has a target, its share of the budget.  Its documents queue in shuffled order;
-a document finishes at the source's running token count divided by the source's target.
-All sources reach their targets at virtual time 1, so sorting by finish time interleaves
-them in proportion, and stopping at time 1 spends the budget.  A source may be read more
-than once, up to ``repeats`` times.
+Each source has a target, its share of the budget.  Its documents queue in shuffled order; the
+source's running token count divided by its target is virtual time.  All copies of all sources
+are sorted by virtual time, which interleaves the sources in proportion, and the mix ends where the
+running total over that order reaches the budget.  A source may be read more than once, up to
+``repeats`` times.
+
+A document counts as served at its middle, so that sources end half a document off their targets
+at most, not a whole one too low.
 
 Running counts never gather a source in one task: every source is cut into ranges of the
-shuffle order, counts run inside a range, and range totals are added up in a small table.
+shuffle order, counts run inside a range, and range totals are added up in a small table.  The total
+over all sources adds up the tasks of a range sort in the same way.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mercato.session import shared_dir
+from mercato.session import shared_dir, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 RANGE_ROWS = 4096
@@ -63,8 +67,8 @@ def fair_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     ``docs`` needs ``doc_id``, ``source`` and ``text``; other columns are ignored.  Returns
     one row per document: ``doc_id``, ``size`` (words), ``source_size`` and ``target`` of its
     source, and ``finish``, the virtual finish times of the copies taken, none or up to
-    ``repeats``.  The last document of a source is taken if most of it fits, so a source
-    misses its target by half a document at most.  Texts that are NULL or blank have size 0
+    ``repeats``.  The last document is taken if most of it fits; sources miss their targets by about half
+    a document at most.  Texts that are NULL or blank have size 0
     and are taken only where their place in the queue comes before the end.  An empty table
     gives no rows.  The same rows give the same mix."""
     shared_dir(docs.sparkSession)
@@ -88,12 +92,40 @@ def fair_schedule(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share:
     placed = queue.alias("q").join(ranges.alias("r"), F.expr(
         "q.source <=> r.source AND q._range = r._range"))
     start = F.col("_before") + F.col("_within")
-    copies = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)),
-                         lambda n: start + n * F.col("source_size"))
-    taken = F.filter(copies, lambda at: at + F.col("size") / 2 <= F.col("target"))
-    finish = F.transform(taken, lambda at: F.coalesce(
-        F.try_divide(at + F.col("size"), F.col("target")), F.lit(0.0)))
-    return placed.select("doc_id", "size", "source_size", "target", finish.alias("finish"))
+    turn = F.struct("_order", "doc_id")
+    copies = F.transform(F.sequence(F.lit(0), F.lit(repeats - 1)), lambda n: _copy(
+        start + n * F.col("source_size"), turn, n))
+    placed = stored(placed.select("doc_id", "size", "source_size", "target", copies.alias("_copies")), "queue")
+    budget = targets.agg(F.sum("target").alias("_budget"))
+    end = first_beyond(placed.select("size", F.explode("_copies.place").alias("place")), budget)
+    taken = F.filter("_copies", lambda c: F.coalesce(c["place"] < F.col("_end"), F.lit(True)))
+    return placed.crossJoin(F.broadcast(end)).select(
+        "doc_id", "size", "source_size", "target", F.transform(taken, lambda c: c["finish"]).alias("finish"))
+
+
+def _copy(start: Column, turn: Column, n: Column) -> Column:
+    """Place of a copy in the order of all sources, and the virtual time at which it ends."""
+    time = lambda tokens: F.coalesce(F.try_divide(tokens, F.col("target")), F.lit(0.0))
+    return F.struct(F.struct(time(start + F.col("size") / 2).alias("time"), turn.alias("turn"), n.alias("n")).alias("place"),
+                    time(start + F.col("size")).alias("finish"))
+
+
+def first_beyond(copies: DataFrame, budget: DataFrame) -> DataFrame:
+    """Sort ``copies`` (``place``, ``size``) by place over all tasks and find the first one, ``_end``, of which
+    less than half fits into ``budget`` by the running total of sizes; NULL if all fit.
+
+    Each task's total shows in which task that happens; only its rows are counted one by one."""
+    ordered = stored(copies.repartitionByRange("place").withColumn("_part", F.spark_partition_id()), "copies")
+    before = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ordered.groupBy("_part").agg(F.sum("size").alias("_size"), F.max_by("size", "place").alias("_last"))
+             .withColumn("_earlier", F.coalesce(F.sum("_size").over(before(Window.orderBy("_part"))), F.lit(0)))
+             .crossJoin(F.broadcast(budget))
+             .where(F.col("_earlier") + F.col("_size") - F.col("_last") / 2 > F.col("_budget"))
+             .orderBy("_part").limit(1))
+    rows = ordered.join(F.broadcast(parts.select("_part", "_earlier", "_budget")), "_part")
+    inside = F.sum("size").over(before(Window.partitionBy("_part").orderBy("place")))
+    served = F.col("_earlier") + F.coalesce(inside, F.lit(0)) + F.col("size") / 2
+    return rows.select("place", (served > F.col("_budget")).alias("_late")).where("_late").agg(F.min("place").alias("_end"))
 
 
 def mixed_documents(docs: DataFrame, schedule: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from mercato.llm.mixing import fair_schedule, mixed_documents, source_targets
+from mercato.llm.mixing import fair_schedule, first_beyond, mixed_documents, source_targets
 
 
 def shared_out(sizes, weights, share, repeats):
@@ -47,6 +47,19 @@ def test_every_source_comes_near_its_target(spark):
     assert sorted(schedule) == sorted(fair_schedule(docs.repartition(5)).collect())
 
 
+@pytest.mark.parametrize("budget", [0, 3, 250, 1000, 49_994, 10**9])
+def test_cut_matches_counting_one_by_one(spark, budget):
+    sizes = [(i * 31) % 11 for i in range(10_000)]
+    copies = spark.range(10_000, numPartitions=9).selectExpr("id AS place", "(id * 31) % 11 AS size")
+    total, end = 0, None
+    for place, size in enumerate(sizes):
+        if total + size / 2 > budget:
+            end = place
+            break
+        total += size
+    assert first_beyond(copies, spark.createDataFrame([(float(budget),)], "_budget double")).first()[0] == end
+
+
 def test_odd_rows(odd_docs, no_docs):
     found = {r["doc_id"]: r for r in fair_schedule(odd_docs).collect()}
     texts = {r["doc_id"]: r["text"] for r in odd_docs.collect()}
