@@ -14,14 +14,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.sampling import about, held_out
 from mercato.llm.textbytes import IS_WORD, LOWER, sliced
-from mercato.session import shared_dir
 
 # Families of ISO 639-1 codes; a language that isn't listed is a family of its own.
 FAMILIES = {
@@ -35,6 +32,7 @@ FAMILIES = {
 }
 SAMPLE_ROWS = 4000
 BUCKETS = 2048
+PENALTY, STEPS = 1e-3, 30
 UNKNOWN = "und"
 
 # Letters in lower case; everything else is a gap.
@@ -89,35 +87,72 @@ def _profiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                pa.list_(pa.float64()))], ["lang", "profile"])
 
 
-def _choice(rows: DataFrame, column: str, classes: list[str]) -> Choice:
-    weights, bias = [], []
-    for a, b in combinations(classes, 2):
-        pair = rows.where(F.col(column).isin(a, b)).select(
-            (F.col(column) == b).cast("double").alias("label"), "features")
-        model = LinearSVC(maxIter=30, regParam=1e-3, standardization=False).fit(pair)
-        weights.append(model.coefficients.toArray())
-        bias.append(model.intercept)
-    return Choice(classes, np.array(weights).reshape(-1, BUCKETS), np.array(bias))
+def support_vector_machine(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Weights, the last of them the bias, that separate ``positive`` rows from the others with squared
+    hinge loss.  Each step solves least squares for the rows inside the margin, until they stay
+    the same."""
+    rows = np.hstack([rows, np.ones((len(rows), 1))]).astype(np.float64)
+    sign = np.where(positive, 1.0, -1.0)
+    weights, inside = np.zeros(rows.shape[1]), np.ones(len(rows), bool)
+    for _ in range(STEPS):
+        near = rows[inside]
+        target = near.T @ np.linalg.solve(near @ near.T + PENALTY * len(rows) * np.eye(len(near)), sign[inside])
+        losses = []
+        for share in (1.0, 0.5, 0.25, 0.125):  # a full step may overshoot
+            at = weights + share * (target - weights)
+            losses.append((np.square(np.maximum(0, 1 - sign * (rows @ at))).sum()
+                           + PENALTY * len(rows) * at @ at, share))
+        weights = weights + min(losses)[1] * (target - weights)
+        now = sign * (rows @ weights) < 1
+        if (now == inside).all() and min(losses)[1] == 1.0:
+            break
+        inside = now
+    return weights
+
+
+def _machines(spark: SparkSession, profiles: np.ndarray, labels: dict[str, np.ndarray],
+              choices: list[tuple[str, list[str]]]) -> list[Choice]:
+    """Train the machines of all choices side by side, in one job.  A choice is a key of ``labels`` and
+    its classes.  Every task gets the whole sample, whose size is bounded."""
+    pairs = [(n, column, a, b) for n, (column, classes) in enumerate(choices) for a, b in combinations(classes, 2)]
+    sample = spark.sparkContext.broadcast((profiles, labels))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, names = sample.value
+        for batch in batches:
+            for pair in batch.column("id").to_pylist():
+                _, column, a, b = pairs[pair]
+                here = np.isin(names[column], [a, b])
+                found = support_vector_machine(rows[here], names[column][here] == b)
+                yield pa.RecordBatch.from_arrays([pa.array([pair]), pa.array([found.tolist()])], ["id", "weights"])
+    trained = {}
+    if pairs:
+        tasks = spark.range(len(pairs), numPartitions=min(len(pairs), 1000))
+        trained = {r["id"]: r["weights"] for r in tasks.mapInArrow(train, "id long, weights array<double>").collect()}
+    out = []
+    for n, (_, classes) in enumerate(choices):
+        own = np.array([trained[k] for k, pair in enumerate(pairs) if pair[0] == n]).reshape(-1, BUCKETS + 1)
+        out.append(Choice(classes, own[:, :-1], own[:, -1]))
+    return out
 
 
 def learn_languages(labelled: DataFrame, most: int = SAMPLE_ROWS) -> tuple[Choice, list[Choice]]:
     """Learn from ``doc_id``, ``text`` and ``lang``.  About ``most`` rows are used, shared evenly
     among languages.  Returns the choice of family and those of language, in family order."""
-    shared_dir(labelled.sparkSession)
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes}
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    rows = (known.where(about(known, most, "lang")).select("text", "lang").repartition(4)
-            .mapInArrow(_profiled, "lang string, profile array<double>").checkpoint())
-    codes = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
+    rows = (known.where(about(known, most, "lang")).select("text", "lang")
+            .mapInArrow(_profiled, "lang string, profile array<double>").toArrow())
+    spoken = np.array(rows.column("lang").to_pylist(), object)
+    profiles = rows.column("profile").combine_chunks().flatten().to_numpy(zero_copy_only=False)
     families: dict[str, list[str]] = {}
-    for code in codes:
+    for code in sorted(set(spoken)):
         families.setdefault(family_of.get(code, code), []).append(code)
-    family = F.lit("")
-    for name, members in families.items():
-        family = F.when(F.col("lang").isin(members), name).otherwise(family)
-    rows = rows.select("lang", family.alias("family"), array_to_vector("profile").alias("features"))
-    return (_choice(rows, "family", list(families)),
-            [_choice(rows, "lang", members) for members in families.values()])
+    labels = {"lang": spoken, "family": np.array([family_of.get(code, code) for code in spoken], object)}
+    family, *languages = _machines(
+        labelled.sparkSession, profiles.reshape(-1, BUCKETS).astype(np.float32), labels,
+        [("family", list(families)), *[("lang", members) for members in families.values()]])
+    return family, languages
 
 
 def predict_languages(docs: DataFrame, model: tuple[Choice, list[Choice]]) -> DataFrame:

@@ -173,9 +173,11 @@ def labelled_findings(docs: DataFrame, words: Vocabulary, most: int = SAMPLE_FIN
             columns[2], pa.int64()), pa.array(columns[3], pa.list_(pa.float64()))], ["kind", "label", "turn", "features"])
     found = docs.select("doc_id", "text", "path").mapInArrow(
         run, "kind string, label double, turn long, features array<double>")
-    first = Window.partitionBy("kind", "label").orderBy("turn", "features")
-    return (found.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= most)
-            .select("kind", "label", "features"))
+    # Many tasks bring many cases of a kind: they are thinned out in groups first.
+    for group in (["kind", "label", F.pmod("turn", F.lit(256))], ["kind", "label"]):
+        first = Window.partitionBy(*group).orderBy("turn", "features")
+        found = found.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= most).drop("_rank")
+    return found.select("kind", "label", "features")
 
 
 def generated_findings(spark: SparkSession, words: Vocabulary) -> DataFrame:

@@ -34,6 +34,19 @@ def test_language_of_odd_rows(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in unlearned.collect()} == {"und"}
 
 
+def test_a_hundred_languages_are_learned_together(spark):
+    # Made up: each language prefers its own few syllables.
+    rng = random.Random(2)
+    syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(400)]
+    own = {f"x{k:02}": rng.sample(syllables, 12) for k in range(100)}
+    rows = [(i, " ".join("".join(rng.choices(own[lang], k=2)) for _ in range(60)), lang)
+            for i, lang in enumerate(sorted(own) * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.learn_languages(docs.where("doc_id < 1600"))
+    found = languages.predict_languages(docs.where("doc_id >= 1600"), model).join(docs, "doc_id")
+    assert found.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.95
+
+
 def test_quality_of_held_out_documents(spark):
     folder = data_dir("sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
