@@ -27,7 +27,8 @@ def parse_timestamp(c: Column | str) -> Column:
     date (midnight).  Anything else, including impossible dates, becomes NULL.
     Typed timestamps pass through unchanged."""
     text = _col(c).cast("string")
-    return F.when(text.rlike(TIMESTAMP_TEXT),
+    typed = F.typeof(_col(c)).isin("timestamp", "timestamp_ntz", "date")
+    return F.when(typed | text.rlike(TIMESTAMP_TEXT),
                   F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
 
 

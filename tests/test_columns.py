@@ -68,6 +68,12 @@ def test_text_that_only_looks_like_a_value(spark):
     assert [r[0] for r in times.select(parse_timestamp("t").isNull()).collect()] == [True, False]
 
 
+def test_typed_timestamps_pass_unchanged(spark):
+    row = spark.range(1).selectExpr("timestamp_ntz'2021-03-01 10:00:00.25' AS t", "date'2021-03-02' AS d")
+    assert row.where(parse_timestamp("t") == F.col("t")).count() == 1
+    assert row.where(parse_timestamp("d") == F.col("d").cast("timestamp_ntz")).count() == 1
+
+
 def test_sums_keep_amounts_that_no_decimal_holds(spark):
     rows = [("a", 0.1), ("a", 0.2), ("b", 1e30), ("b", 1.0), ("c", math.inf), ("d", None)]
     got = {r.k: r.s for r in spark.createDataFrame(rows, "k string, v double")
