@@ -39,8 +39,7 @@ from mercato.sources.entities import ENTITIES
 from mercato.sources.exports import kpi_json_sink, mart_csv_export
 from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manifest,
                                        require_complete, write_manifest)
-from mercato.sources.files import (create_exclusive, delete_path, overwrite_text_file, read_text_file,
-                                   swap_text_file)
+from mercato.sources.files import (create_exclusive, delete_path, overwrite_text_file, read_text_file)
 from mercato.sources.storage import layer_scan, register_table, table_overwrite
 
 KPI_SCHEMA = ("generated_at string, total_revenue double, total_orders bigint, "
@@ -72,6 +71,7 @@ class RunLock:
         self._stop = threading.Event()
         self._thread = None
         self._lost = False
+        self._file = threading.Lock()  # keeps this run from reading its own half-written heartbeat
 
     def _body(self) -> str:
         return json.dumps({"owner": self.owner, "heartbeat": time.time()})
@@ -96,7 +96,7 @@ class RunLock:
         try:
             if self._read() != seen:
                 raise ConcurrentRunError(f"lake folder is in use ({self.path})")
-            swap_text_file(self.spark, self.path, self._body())
+            overwrite_text_file(self.spark, self.path, self._body())
         finally:
             delete_path(self.spark, claim)
 
@@ -113,15 +113,19 @@ class RunLock:
                 if not self._is_mine():
                     self._lost = True
                     return
-                swap_text_file(self.spark, self.path, self._body())
+                with self._file:
+                    overwrite_text_file(self.spark, self.path, self._body())
             except Py4JJavaError:  # one beat may fail; the next comes before the lock looks dead
                 continue
 
     def _is_mine(self) -> bool:
-        try:
-            return json.loads(read_text_file(self.spark, self.path) or "{}").get("owner") == self.owner
-        except ValueError:
-            return False
+        for _ in range(20):
+            try:
+                with self._file:
+                    return json.loads(read_text_file(self.spark, self.path) or "")["owner"] == self.owner
+            except (ValueError, Py4JJavaError):  # gone, or another run is writing it
+                time.sleep(self.beat / 40)
+        return False
 
     def check(self) -> None:
         """Raise :class:`LostLockError` if the lake folder has another owner by now."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -52,22 +50,17 @@ def overwrite_text_file(spark: SparkSession, path: str, content: str) -> None:
 
 def rename_over(spark: SparkSession, source: str, target: str) -> None:
     """Put a file in the place of another in one step."""
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs
+    system, jtarget = file_system(spark, target)
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
+    if system.getScheme() == "file":  # replaces files by itself; others must be told to
+        system.rename(fs.Path(source), jtarget)
+        return
     options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
     options[0] = fs.Options.Rename.OVERWRITE
-    system, jtarget = file_system(spark, target)
     context = fs.FileContext.getFileContext(system.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
     context.rename(fs.Path(source), jtarget, options)
 
 
-def swap_text_file(spark: SparkSession, path: str, content: str) -> None:
-    """Replace a small file in one step: readers see the old content or the new."""
-    staged = f"{path}.{uuid.uuid4().hex}"
-    overwrite_text_file(spark, staged, content)
-    rename_over(spark, staged, path)
-
-
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a file or folder this library created itself (locks, staging output)."""
     fs, jpath = file_system(spark, path)

@@ -1,8 +1,9 @@
 """Tables that change as a whole, though only some of their files are rewritten.
 
 A table is cut into parts, for example by month.  Each part has two places, ``a`` and ``b``, one of
-which is in use.  A write fills the places not in use, then swaps in a small snapshot file that
-says which place of each part counts.  So a write that stops at any moment leaves the table as it
+which is in use.  A write fills the places not in use, then writes a small snapshot file that
+says which place of each part counts.  There are two such files, written in turn; the newer complete
+one holds.  So a write that stops at any moment leaves the table as it
 was, parts that it doesn't touch keep their files, and a table may be computed from its own content.
 """
 
@@ -10,14 +11,14 @@ from __future__ import annotations
 
 import json
 import os
-import uuid
 from collections.abc import Callable, Iterable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mercato.sources.files import read_text_file, swap_text_file
+from mercato.sources.files import list_folders, overwrite_text_file, read_text_file
 
 WHOLE = ""
 PLACE, PART = "_place", "_part"
@@ -28,9 +29,19 @@ def _folder(place: str, part: str) -> str:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> dict | None:
-    """``parts``, the place in use of each part, and ``schema``; None before the first write."""
-    text = read_text_file(spark, os.path.join(path, "_snapshot"))
-    return json.loads(text) if text else None
+    """``parts``, the place in use of each part, ``schema``, and ``turn``, which counts the writes; None before
+    the first write."""
+    found = []
+    for turn in (0, 1):
+        try:
+            text = read_text_file(spark, os.path.join(path, f"_snapshot.{turn}"))
+            found += [json.loads(text)] if text else []
+        except ValueError:  # a write stopped in the middle of it, or is at it
+            continue
+        except Py4JJavaError as error:
+            if "ChecksumException" not in str(error.java_exception):
+                raise
+    return max(found, key=lambda s: s["turn"], default=None)
 
 
 def part_folders(spark: SparkSession, path: str) -> dict[str, str]:
@@ -66,7 +77,7 @@ def write_parts(df: DataFrame, path: str, part: Column | None = None, touched: I
     holds all rows; a touched part without rows goes.  ``part`` gives a row's part: never NULL, and
     plain enough for a folder name.  ``before_write`` is called before files are written and before
     the new snapshot counts; it may raise to stop the write."""
-    spark, old = df.sparkSession, read_snapshot(df.sparkSession, path) or {"parts": {}}
+    spark, old = df.sparkSession, read_snapshot(df.sparkSession, path) or {"parts": {}, "turn": 0}
     before_write()
     if part is None:
         new = {WHOLE: "b" if old["parts"].get(WHOLE) == "a" else "a"}
@@ -82,14 +93,13 @@ def write_parts(df: DataFrame, path: str, part: Column | None = None, touched: I
         if touched is not None:
             new = {p: place for p, place in old["parts"].items() if p not in set(touched)} | new
     before_write()
-    swap_text_file(spark, os.path.join(path, "_snapshot"), json.dumps(
-        {"parts": new, "schema": json.loads(df.schema.json()), "id": uuid.uuid4().hex}))
+    turn = old["turn"] + 1
+    overwrite_text_file(spark, os.path.join(path, f"_snapshot.{turn % 2}"), json.dumps(
+        {"turn": turn, "parts": new, "schema": json.loads(df.schema.json())}))
 
 
 def unused_copies(spark: SparkSession, path: str, parts: Iterable[str] | None = None) -> dict[str, str]:
     """Folders of the places not in use that still hold files: earlier states of their parts."""
-    from mercato.sources.files import list_folders
-
     snapshot = read_snapshot(spark, path) or {"parts": {}}
     found = {}
     for place in ("a", "b"):

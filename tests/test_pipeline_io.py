@@ -149,14 +149,14 @@ def test_a_paused_run_stops_once_its_lock_was_taken_over(spark, tmp_path):
 
 
 def test_a_failed_heartbeat_does_not_lose_the_lock(spark, tmp_path, monkeypatch):
-    swap, failed = pipeline.swap_text_file, []
+    write, failed = pipeline.overwrite_text_file, []
 
     def fail_once(*args):
         if not failed:
             failed.append(args)
             raise Py4JJavaError("made-up failure of the file system", spark._jvm.java.io.IOException("gone"))
-        swap(*args)
-    monkeypatch.setattr(pipeline, "swap_text_file", fail_once)
+        write(*args)
+    monkeypatch.setattr(pipeline, "overwrite_text_file", fail_once)
     with pipeline.RunLock(spark, str(tmp_path), beat_seconds=0.5) as owner:
         with pytest.raises(pipeline.ConcurrentRunError):
             pipeline.RunLock(spark, str(tmp_path), beat_seconds=1.5).__enter__()
@@ -190,6 +190,16 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(r.id for r in layer_scan(spark, lake, "gold", "t").collect()) == [2, 3, 4]
 
 
+def test_a_half_written_snapshot_leaves_the_table_as_it_was(spark, tmp_path):
+    lake = str(tmp_path)
+    for n in (3, 4, 5):
+        table_overwrite(spark.range(n), lake, "gold", "t")
+    (tmp_path / "gold" / "t" / "_snapshot.0").write_text('{"turn": 4, "parts": {"')
+    assert layer_scan(spark, lake, "gold", "t").count() == 5
+    table_overwrite(spark.range(6), lake, "gold", "t")
+    assert layer_scan(spark, lake, "gold", "t").count() == 6
+
+
 def test_gold_of_another_run_is_rebuilt(spark, tmp_path):
     first, lake = write_raw(str(tmp_path / "first")), str(tmp_path / "lake")
     other = write_raw(str(tmp_path / "other"), order_payments=GOLDEN["order_payments"].split("\n")[0] + "\no1,card,7")

@@ -81,7 +81,7 @@ def test_a_stop_before_a_batch_counts_loses_no_key(spark, tmp_path, monkeypatch)
     def stop(*_args):
         raise KeyboardInterrupt
     with monkeypatch.context() as patched:
-        patched.setattr(snapshots, "swap_text_file", stop)
+        patched.setattr(snapshots, "overwrite_text_file", stop)
         with pytest.raises(KeyboardInterrupt):
             upsert(spark, batch, path, ["k"])
     assert read_keyed(spark, path).agg(F.count("k"), F.sum("v")).first()[:] == (600, 600)
