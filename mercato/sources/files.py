@@ -49,12 +49,9 @@ def overwrite_text_file(spark: SparkSession, path: str, content: str) -> None:
 
 
 def rename_over(spark: SparkSession, source: str, target: str) -> None:
-    """Put a file in the place of another in one step."""
+    """Put a file in the place of another: in one step on HDFS; a local disk lacks the file for a moment."""
     system, jtarget = file_system(spark, target)
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs
-    if system.getScheme() == "file":  # replaces files by itself; others must be told to
-        system.rename(fs.Path(source), jtarget)
-        return
     options = spark.sparkContext._gateway.new_array(fs.Options.Rename, 1)
     options[0] = fs.Options.Rename.OVERWRITE
     context = fs.FileContext.getFileContext(system.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
