@@ -67,7 +67,7 @@ def _read(spark: SparkSession, path: str, snapshot: dict, places: dict[str, str]
 
 
 def part_names(df: DataFrame, part: Column) -> list[str]:
-    """The parts that rows of ``df`` belong to.  There must be few enough to list: months, buckets."""
+    """The parts that rows of ``df`` belong to.  There must be few enough to list, such as months."""
     return sorted(r[0] for r in df.select(part.cast("string")).distinct().collect())
 
 

@@ -54,7 +54,7 @@ def test_bronze_append_records_source_files(spark, tmp_path):
     assert spark.read.parquet(out).where(F.col("ingestion_timestamp").isNull()).count() == 0
 
 
-def test_keyed_upsert_keeps_untouched_keys_in_touched_buckets(spark, tmp_path):
+def test_keyed_upsert_keeps_untouched_keys(spark, tmp_path):
     from mercato.streaming.sinks import read_keyed, upsert
 
     path = str(tmp_path / "table")
@@ -89,6 +89,27 @@ def test_a_stop_before_a_batch_counts_loses_no_key(spark, tmp_path, monkeypatch)
     assert read_keyed(spark, path).agg(F.count("k"), F.sum("v")).first()[:] == (600, 686)
 
 
+def test_a_small_batch_leaves_the_files_of_a_large_table_alone(spark, tmp_path):
+    from mercato.sources.snapshots import part_folders
+    from mercato.streaming.sinks import read_keyed, upsert
+
+    def files(folder):
+        return {name: os.stat(os.path.join(folder, name)).st_mtime_ns for name in os.listdir(folder)}
+
+    path = str(tmp_path / "table")
+    upsert(spark, spark.range(5000).selectExpr("id AS k", "-1L AS v"), path, ["k"])
+    (large,) = part_folders(spark, path).values()
+    before, want = files(large), dict.fromkeys(range(5000), -1)
+    for batch in range(9):
+        keys = range(batch * 3, batch * 3 + 20)  # neighbouring batches share most keys
+        upsert(spark, spark.createDataFrame([(k, batch) for k in keys], "k long, v long"), path, ["k"])
+        want |= dict.fromkeys(keys, batch)
+    assert files(large) == before
+    assert len(part_folders(spark, path)) <= 4
+    rows = read_keyed(spark, path).collect()
+    assert len(rows) == 5000 and {r.k: r.v for r in rows} == want
+
+
 def test_daily_revenue_counts_late_and_repeated_orders_once(spark, tmp_path):
     schema_ddl = "order_id string, customer_id string, order_purchase_timestamp string"
     landing = str(tmp_path / "landing")
