@@ -8,6 +8,10 @@
 
 Steps 3 and 4 work on blocks of at most a few hundred entries, so a large group of near
 copies becomes many small tasks.  Blocks return one row per entry, never pairs.
+
+Counting every link (``similar_documents``) takes work that grows with the square of a group of
+different near copies.  Finding the groups alone (``similar_classes``) doesn't: entries are first
+compared with one representative, and from then on only with entries that aren't joined to them yet.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.textbytes import mixed, powers, sliced, windows, words_of
@@ -120,11 +124,17 @@ def _column(table: pa.Table, name: str) -> np.ndarray:
 
 
 def _comparable(table: pa.Table) -> np.ndarray:
-    """Which pairs of rows belong to this block: all pairs of one part, or those across two."""
+    """Which pairs of rows belong to this block: all pairs of one part, or those across two.  Rows
+    that a column ``joined`` gives the same value are linked already."""
     part = _column(table, "_part")
     if _column(table, "_i")[0] == _column(table, "_j")[0]:
-        return np.triu(np.ones((len(part), len(part)), bool), 1)
-    return (part[:, None] < part[None, :])
+        pairs = np.triu(np.ones((len(part), len(part)), bool), 1)
+    else:
+        pairs = part[:, None] < part[None, :]
+    if "joined" in table.column_names:
+        joined = _column(table, "joined")
+        pairs &= joined[:, None] != joined[None, :]
+    return pairs
 
 
 def _joined(entry: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -140,8 +150,13 @@ def _joined(entry: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return least
 
 
+def _needed(threshold: float) -> list[tuple[int, int]]:
+    """After how many values a pair needs how many equal ones to stay."""
+    return [(k, least_matches(k, threshold, TOLERANCE)) for k in range(STEP, VALUES + 1, STEP)]
+
+
 def _candidates(threshold: float):
-    needed = [(k, least_matches(k, threshold, TOLERANCE)) for k in range(STEP, VALUES + 1, STEP)]
+    needed = _needed(threshold)
 
     def run(table: pa.Table) -> pa.Table:
         entry = _column(table, "entry")
@@ -198,6 +213,28 @@ def _verified(threshold: float):
     return run
 
 
+def _signed_texts(texts: DataFrame, n: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Signatures of all texts; entries, one for each set of n-grams, with their copies; and the
+    signature of each entry."""
+    signed = texts.mapInArrow(_signed(n), "doc_id long, same string, signature binary, "
+                                          "bands array<long>").checkpoint()
+    copies = (signed.where("same IS NOT NULL").groupBy("same")
+              .agg(F.min("doc_id").alias("entry"), F.count("*").alias("copies")).checkpoint())
+    entries = signed.join(copies, (signed["doc_id"] == copies["entry"]) & (signed["same"] == copies["same"]),
+                          "left_semi").dropDuplicates(["doc_id", "same"])
+    return signed, copies, entries
+
+
+def _band_members(entries: DataFrame) -> DataFrame:
+    """Buckets of entries that agree on a band: ``band``, ``entry`` and the bucket's size ``_n``.
+    Of buckets with the same members, one is enough."""
+    keys = entries.select(F.col("doc_id").alias("entry"), F.explode("bands").alias("band"))
+    buckets = (keys.groupBy("band").agg(F.count("*").alias("_n"), F.min("entry").alias("_least"),
+                                        F.expr("bit_xor(xxhash64(entry))").alias("_members"))
+               .where("_n > 1").groupBy("_n", "_least", "_members").agg(F.min("band").alias("band")))
+    return keys.join(buckets.select("band", "_n"), "band")
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM) -> DataFrame:
     """Group documents whose sets of word ``n``-grams have a Jaccard similarity of
     ``threshold`` or more.
@@ -212,20 +249,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     linked with each other.  A row without an id is only linked to rows with the same n-grams."""
     shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInArrow(_signed(n), "doc_id long, same string, signature binary, "
-                                          "bands array<long>").checkpoint()
-    copies = (signed.where("same IS NOT NULL").groupBy("same")
-              .agg(F.min("doc_id").alias("entry"), F.count("*").alias("copies")).checkpoint())
-    entries = signed.join(copies, (signed["doc_id"] == copies["entry"]) & (signed["same"] == copies["same"]),
-                          "left_semi").dropDuplicates(["doc_id", "same"])
-
-    # Buckets of entries that agree on a band; of buckets with the same members, one is enough.
-    keys = entries.select(F.col("doc_id").alias("entry"), F.explode("bands").alias("band"))
-    buckets = (keys.groupBy("band").agg(F.count("*").alias("_n"), F.min("entry").alias("_least"),
-                                        F.expr("bit_xor(xxhash64(entry))").alias("_members"))
-               .where("_n > 1").groupBy("_n", "_least", "_members").agg(F.min("band").alias("band")))
-    members = (keys.join(buckets.select("band", "_n"), "band")
-               .withColumn("_parts", F.ceil(F.col("_n") / BLOCK_ENTRIES)))
+    signed, copies, entries = _signed_texts(texts, n)
+    members = _band_members(entries).withColumn("_parts", F.ceil(F.col("_n") / BLOCK_ENTRIES))
     members = members.join(entries.select(F.col("doc_id").alias("entry"), "signature"), "entry")
     compared = _blocks(members, "band", "_parts").select("band", "_i", "_j", "_part", "entry", "signature")
     candidates = _by_block(compared, "band").applyInArrow(_candidates(threshold), "entry long, root long")
@@ -252,10 +277,116 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, n: int = NG
     return found.union(signed.where("same IS NULL").select("doc_id", "doc_id", F.lit(0).cast("long")))
 
 
+def _near(threshold: float):
+    """Keep pairs of signatures that may reach the threshold."""
+    needed = _needed(threshold)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16)
+                          .reshape(batch.num_rows, VALUES) for c in ("signature", "_signature"))
+            alive, matches = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            for end, least in needed:
+                step = slice(end - STEP, end)
+                matches[alive] += (one[alive, step] == other[alive, step]).sum(axis=1)
+                alive = alive[matches[alive] >= least]
+            yield batch.select(["entry", "root"]).take(pa.array(alive))
+    return run
+
+
+def _similar(threshold: float):
+    """Keep pairs of n-gram sets that reach the threshold."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = []
+            for one, other in zip(batch.column("grams"), batch.column("_grams")):
+                one, other = (np.frombuffer(side.as_buffer(), np.uint64) for side in (one, other))
+                common = len(np.intersect1d(one, other, assume_unique=True))
+                linked.append(common >= threshold * (len(one) + len(other) - common) - 1e-9)
+            yield batch.select(["entry", "root"]).filter(pa.array(linked, pa.bool_()))
+    return run
+
+
+def _open_blocks(rows: DataFrame, group: str, share: Column) -> DataFrame:
+    """Blocks of each group for the pairs that ``joined`` doesn't link yet.  ``share`` is how much of a
+    block a row fills.  In a large group, the rows of its largest joined part meet only the others, never
+    each other; a group that is joined as a whole has no blocks."""
+    parts = (rows.groupBy(group, "joined").agg(F.sum(share).alias("_share"))
+             .groupBy(group).agg(F.sum("_share").alias("_all"), F.max("_share").alias("_most"), F.count("*").alias("_n"),
+                                 F.max(F.struct("_share", "joined"))["joined"].alias("_main"))
+             .where("_n > 1").withColumns({
+                 "_rest": F.when(F.col("_all") <= 1, 1).otherwise(F.ceil(F.col("_all") - F.col("_most") + 1e-6)),
+                 "_mains": F.when(F.col("_all") <= 1, 0).otherwise(F.ceil("_most"))}))
+    main = (F.col("joined") == F.col("_main")) & (F.col("_mains") > 0)
+    spread = F.xxhash64("entry", group)
+    return (rows.join(parts.select(group, "_main", "_rest", "_mains"), group)
+            .withColumn("_part", F.when(main, F.col("_rest") + F.pmod(spread, F.greatest("_mains", F.lit(1))))
+                        .otherwise(F.pmod(spread, F.col("_rest"))))
+            .withColumn("_other", F.explode(F.sequence(
+                F.lit(0).cast("long"), F.when(main, F.col("_rest")).otherwise(F.col("_rest") + F.col("_mains")) - 1)))
+            .withColumn("_i", F.least("_part", "_other")).withColumn("_j", F.greatest("_part", "_other"))
+            .drop("_other", "_main", "_rest", "_mains"))
+
+
+def similar_classes(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM) -> DataFrame:
+    """``doc_id`` and ``class_id`` as :func:`similar_documents` returns them, without counting links.
+
+    1. In each bucket of candidates, the entry that shares most buckets with others represents
+       the rest.  Each entry is compared with its representatives, and links join entries.
+    2. Pairs of candidates that aren't joined by then are compared in blocks.
+
+    A group whose members resemble its representatives thus takes work in proportion to its size."""
+    shared_dir(docs.sparkSession)
+    texts = docs.select("doc_id", "text")
+    signed, copies, entries = _signed_texts(texts, n)
+    signatures_of = entries.select(F.col("doc_id").alias("entry"), "signature")
+    members = stored(_band_members(entries), "members")
+
+    central = members.groupBy("entry").agg(F.sum("_n").alias("_near"))
+    heads = (members.join(central, "entry").groupBy("band")
+             .agg(F.max(F.struct("_near", "entry"))["entry"].alias("root")))
+    pairs = members.join(heads, "band").where("entry <> root").select("entry", "root").distinct()
+    near = stored(pairs.join(signatures_of, "entry")
+                  .join(signatures_of.toDF("root", "_signature"), "root")
+                  .mapInArrow(_near(threshold), "entry long, root long"), "near")
+    grams = _grams_of(texts, near.select("entry").union(near.select("root")), n)
+    stars = (near.join(grams.select("entry", "grams"), "entry")
+             .join(grams.select(F.col("entry").alias("root"), F.col("grams").alias("_grams")), "root")
+             .mapInArrow(_similar(threshold), "entry long, root long"))
+    stars = stored(stars.distinct(), "stars")
+    stars = stars.union(stars.select("root", "root").distinct())
+    joined = connected_components(stars, "entry", "root").withColumnRenamed("component", "joined")
+
+    def with_joined(rows: DataFrame) -> DataFrame:
+        return rows.join(joined, "entry", "left").withColumn("joined", F.coalesce("joined", "entry"))
+
+    unsettled = _open_blocks(with_joined(members.select("band", "entry")), "band", F.lit(1 / BLOCK_ENTRIES))
+    candidates = (_by_block(unsettled.join(signatures_of, "entry"), "band")
+                  .applyInArrow(_candidates(threshold), "entry long, root long"))
+    classes = connected_components(stored(candidates, "candidates"), "entry", "root")
+    sets = with_joined(_grams_of(texts, classes.select("entry"), n).join(classes, "entry"))
+    blocks = _open_blocks(sets, "component", F.greatest(F.lit(1 / BLOCK_ENTRIES), F.col("size") / BLOCK_NGRAMS))
+    others = (_by_block(blocks.withColumn("copies", F.lit(1).cast("long")), "component")
+              .applyInArrow(_verified(threshold), "entry long, root long, links long"))
+    links = stored(stars.union(others.where("links > 0").select("entry", "root")), "links")
+    found = copies.join(connected_components(links, "entry", "root"), "entry", "left").select(
+        "same", F.coalesce("component", "entry").alias("class_id"))
+    return (signed.select("doc_id", "same").join(found, "same").select("doc_id", "class_id")
+            .union(signed.where("same IS NULL").select("doc_id", "doc_id")))
+
+
+def _grams_of(texts: DataFrame, entries: DataFrame, n: int) -> DataFrame:
+    """``entry``, ``size`` and ``grams``, the n-gram set, of the given entries."""
+    wanted = texts.withColumnRenamed("doc_id", "entry").join(entries.distinct(), "entry", "left_semi")
+    return stored(wanted.withColumns({"component": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")})
+                  .mapInArrow(_sets(n), "entry long, component long, copies long, size long, grams binary")
+                  .select("entry", "size", "grams").where("size > 0").dropDuplicates(["entry", "grams"]), "grams")
+
+
 def one_per_class(docs: DataFrame, threshold: float = THRESHOLD, n: int = NGRAM) -> DataFrame:
     """``docs`` with the first document, by id, of each group of similar ones.  Rows that share
     an id stay or go together; those without an id stay."""
-    others = similar_documents(docs, threshold, n).where("doc_id <> class_id").select("doc_id")
+    others = similar_classes(docs, threshold, n).where("doc_id <> class_id").select("doc_id")
     return docs.join(others, "doc_id", "left_anti")
 
 

@@ -6,7 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from mercato.llm import similarity
-from mercato.llm.similarity import one_per_class, similar_documents
+from mercato.llm.similarity import one_per_class, similar_classes, similar_documents
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -36,6 +36,7 @@ def check(docs):
     rows = similar_documents(docs).collect()
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in rows} == brute(texts)
     assert len(rows) == len(texts)
+    assert sorted(similar_classes(docs).collect()) == sorted((r["doc_id"], r["class_id"]) for r in rows)
 
 
 def copies(seed, groups, size, words, edits):
@@ -76,6 +77,20 @@ def test_loose_ids(loose_docs):
     assert one_per_class(loose_docs).count() == loose_docs.count()
 
 
+def test_joined_rows_meet_only_the_others(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_ENTRIES", 10)
+    rows = spark.range(1000).selectExpr("id AS entry", "1L AS band", "IF(id < 985, 0L, id) AS joined")
+    blocks = similarity._open_blocks(rows, "band", F.lit(1 / 10)).collect()
+    # 985 rows go to the two parts that the other 15 fill, not to each other's 99.
+    assert len(blocks) < 985 * 2 + 15 * 102
+    met = {}
+    for r in blocks:
+        met.setdefault((r["_i"], r["_j"]), set()).add(r["entry"])
+    for other in range(985, 1000):
+        assert set().union(*(m for m in met.values() if other in m)) == set(range(1000))
+    assert similarity._open_blocks(rows.where("joined = 0"), "band", F.lit(1 / 10)).isEmpty()
+
+
 def test_blocks_of_one_group_spread_over_tasks(spark):
     rows = spark.range(200).select(F.col("id").alias("entry"), F.lit(1).alias("component"),
                                    F.lit(6).alias("count"))
