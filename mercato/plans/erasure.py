@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.plans.incremental import SILVER, replaced_orders
+from mercato.plans.incremental import SILVER, rebuilt_orders, replace_orders, stored_orders
 from mercato.plans.marts import MART_NAMES
 from mercato.plans.pipeline import KPI_SCHEMA, RunLock, build_gold, register_layers, run_time_now, write_exports
 from mercato.session import stored
@@ -120,14 +120,18 @@ def erase_persons(spark: SparkSession, raw_dir: str, lake_dir: str, requests: Da
             lock.check()
             clean_in_place(without(customers, persons), layer_path(lake_dir, "bronze", "customers"))
         bronze = {e: layer_scan(spark, lake_dir, "bronze", e) for e in ENTITIES}
-        touched = before[SILVER].join(persons, PERSON, "left_semi").select("order_id").distinct().checkpoint()
-        _, _, merge = replaced_orders(spark, lake_dir, bronze, touched)
-        merge(lock.check)
+        touched = before[SILVER].join(persons, PERSON, "left_semi").select("order_id").distinct()
+        touched = stored(touched, "touched")
+        replaced = stored_orders(spark, lake_dir, touched)  # not stored: it holds what must go
+        rebuilt = stored(rebuilt_orders(bronze, touched), "rebuilt")
+        replace_orders(spark, lake_dir, touched, replaced, rebuilt, lock.check)
         build_gold(spark, lake_dir, lock.check)
         after = {"customers": layer_scan(spark, lake_dir, "bronze", "customers"),
                  SILVER: layer_scan(spark, lake_dir, "silver", SILVER),
                  **{m: layer_scan(spark, lake_dir, "gold", m) for m in MART_NAMES}}
-        report = [(name, *compared(before[name], after[name])) for name in before]
+        # Silver rows of other orders are the same as before.
+        report = [(name, after[name].count(), compared(replaced, rebuilt)[1]) if name == SILVER
+                  else (name, *compared(before[name], after[name])) for name in before]
         exported = os.path.join(lake_dir, "exports", "kpi_summary")
         if path_exists(spark, exported):  # the run that the exports belong to stays the same
             at = spark.read.schema(KPI_SCHEMA).json(exported).select(F.to_timestamp_ntz("generated_at")).first()[0]

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import label_or_unknown, order_date
 from mercato.plans.marts import build_marts
 from mercato.plans.silver import SILVER_COLUMNS, orders_enriched
-from mercato.session import shared_dir
+from mercato.session import shared_dir, stored
 from mercato.sources.entities import ENTITIES
-from mercato.sources.snapshots import part_names
+from mercato.sources.snapshots import COMPRESSION, part_names
 from mercato.sources.storage import layer_path, layer_scan, purchase_month, table_overwrite
 
 SILVER = "orders_enriched"
@@ -37,7 +37,7 @@ def store_bronze_load(spark: SparkSession, lake_dir: str, tables: dict[str, Data
     for entity, df in tables.items():
         (df.withColumns({"ingestion_timestamp": F.lit(at).cast("timestamp_ntz"),
                          "load_id": F.lit(load_id)})
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
          .partitionBy("load_id").parquet(layer_path(lake_dir, "bronze", entity)))
 
 
@@ -75,24 +75,35 @@ def _only(df: DataFrame, orders: DataFrame) -> DataFrame:
     return df.join(ids, df["order_id"].cast("string") == ids["_touched_id"], "left_semi")
 
 
-def replaced_orders(spark: SparkSession, lake_dir: str, bronze: dict[str, DataFrame], touched: DataFrame
-                    ) -> tuple[DataFrame, DataFrame, Callable[[Callable[[], None]], None]]:
-    """The silver rows of the orders in ``touched`` as stored and as built anew from ``bronze``, and
-    a function that puts the new in place of the old.  It rewrites only the months of either."""
-    rebuilt = orders_enriched({
+def stored_orders(spark: SparkSession, lake_dir: str, touched: DataFrame) -> DataFrame:
+    """The silver rows of the orders in ``touched`` as stored."""
+    return layer_scan(spark, lake_dir, "silver", SILVER).join(touched, "order_id", "left_semi").select(*SILVER_COLUMNS)
+
+
+def rebuilt_orders(bronze: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
+    """The silver rows of the orders in ``touched`` as built anew from ``bronze``."""
+    return orders_enriched({
         "orders": _only(bronze["orders"], touched),
         "order_payments": _only(bronze["order_payments"], touched),
         "order_items": _only(bronze["order_items"], touched),
         "customers": bronze["customers"], "products": bronze["products"],
-        "sellers": bronze["sellers"]}).select(*SILVER_COLUMNS).checkpoint()
-    before = layer_scan(spark, lake_dir, "silver", SILVER).join(touched, "order_id", "left_semi")
+        "sellers": bronze["sellers"]}).select(*SILVER_COLUMNS)
+
 
-    def merge(before_write: Callable[[], None]) -> None:
-        months = sorted({*part_names(before, purchase_month()), *part_names(rebuilt, purchase_month())})
-        old = layer_scan(spark, lake_dir, "silver", SILVER, months)
-        merged = old.join(touched, "order_id", "left_anti").select(*SILVER_COLUMNS).unionByName(rebuilt)
-        table_overwrite(merged, lake_dir, "silver", SILVER, months, before_write)
-    return before, rebuilt, merge
+def replace_orders(spark: SparkSession, lake_dir: str, touched: DataFrame, before: DataFrame, rebuilt: DataFrame,
+                   before_write: Callable[[], None]) -> None:
+    """Put ``rebuilt`` in the place of ``before``, the stored silver rows of the orders in ``touched``.
+    Only the months of either are rewritten."""
+    months = sorted({*part_names(before, purchase_month()), *part_names(rebuilt, purchase_month())})
+    old = layer_scan(spark, lake_dir, "silver", SILVER, months)
+    merged = old.join(touched, "order_id", "left_anti").select(*SILVER_COLUMNS).unionByName(rebuilt)
+    table_overwrite(merged, lake_dir, "silver", SILVER, months, before_write)
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> int:
+    """Rows that only one of the two has, repeats counted."""
+    both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
+    return both.groupBy(*before.columns).agg(F.sum("_sign").alias("_more")).agg(F.sum(F.abs("_more"))).first()[0] or 0
 
 
 def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame],
@@ -112,13 +123,12 @@ def _upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFram
     before_write()
     store_bronze_load(spark, lake_dir, batch, load_id, at)
     bronze = bronze_loads(spark, lake_dir)
-    touched = touched_orders(bronze, batch).checkpoint()
-    before, rebuilt, merge = replaced_orders(spark, lake_dir, bronze, touched)
-    changes = os.path.join(lake_dir, "_changes", load_id)
+    touched = stored(touched_orders(bronze, batch), "touched")
+    before, after = (os.path.join(lake_dir, "_changes", load_id, side) for side in ("before", "after"))
     # A batch may be applied again before gold is refreshed: earlier states stay known.
-    before.write.mode("append").parquet(os.path.join(changes, "before"))
-    rebuilt.write.mode("overwrite").parquet(os.path.join(changes, "after"))
-    merge(before_write)
+    stored_orders(spark, lake_dir, touched).write.mode("append").option("compression", COMPRESSION).parquet(before)
+    rebuilt_orders(bronze, touched).write.mode("overwrite").option("compression", COMPRESSION).parquet(after)
+    replace_orders(spark, lake_dir, touched, spark.read.parquet(before), spark.read.parquet(after), before_write)
 
 
 def mart_keys() -> dict[str, tuple[dict[str, Column], Column | None]]:
@@ -171,19 +181,17 @@ def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str, before_write
 
     def refresh(mart: str, keys: list[str]) -> tuple[str, int, int]:
         affected = (_keyed(change_rows, mart)
-                    .select(*[F.col(f"_k_{k}").alias(f"_a_{k}") for k in keys]).distinct()
-                    .checkpoint())
+                    .select(*[F.col(f"_k_{k}").alias(f"_a_{k}") for k in keys]).distinct())
+        affected = stored(affected, "affected")
         keyed = _keyed(silver, mart)
         scope = keyed.join(affected, _null_safe_on(keyed, affected, keys, "_k_"), "left_semi")
         old = layer_scan(spark, lake_dir, "gold", mart)
-        recomputed = build_marts(scope.select(*SILVER_COLUMNS))[mart].select(*old.columns) \
-            .checkpoint()
+        recomputed = stored(build_marts(scope.select(*SILVER_COLUMNS))[mart].select(*old.columns), mart)
         in_scope = _null_safe_on(old, affected, keys)
         old_groups = old.join(affected, in_scope, "left_semi")
         kept = old.join(affected, in_scope, "left_anti")
         new = kept.unionByName(recomputed)
-        changed = (old_groups.exceptAll(recomputed).count()
-                   + recomputed.exceptAll(old_groups).count())
+        changed = changed_rows(old_groups, recomputed)
         table_overwrite(new, lake_dir, "gold", mart, before_write=before_write)
         return mart, layer_scan(spark, lake_dir, "gold", mart).count(), changed
 

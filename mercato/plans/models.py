@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import days_between, epoch_micros
 from mercato.plans.customers import person_orders
 from mercato.plans.silver import silver_from_folder
+from mercato.session import stored
 from mercato.sources.tables import read_table
 
 SEED = 42
@@ -57,8 +58,8 @@ def delivery_delay_classifier(silver: DataFrame, test_share: float = 0.2) -> Dat
     """Logistic regression of late delivery, trained on the earlier orders and scored
     on every order; ``split`` marks the later orders held out for evaluation.
     Returns ``(order_id, split, late, probability, predicted)``."""
-    data = delay_features(silver)
-    data = data.withColumn("_t", epoch_micros("purchase").cast("double"))
+    data = delay_features(silver).withColumn("_t", epoch_micros("purchase").cast("double"))
+    data = stored(data, "delay-features")  # every step of the training reads them again
     cut = data.approxQuantile("_t", [1 - test_share], 0.0001)[0]
     data = data.withColumn("split", F.when(F.col("_t") >= F.lit(cut), "test").otherwise("train"))
     stages = [
@@ -109,7 +110,7 @@ PERSON_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days", "avg_
 
 def _repurchase_training(silver: DataFrame, horizon_days: int):
     """(orders with the last purchase day attached, labelled training persons)."""
-    orders = person_orders(silver)
+    orders = stored(person_orders(silver), "person-orders")  # read again by every step of the training
     last_day = orders.agg(F.max(F.col("first_ts").cast("date")).alias("_d"))
     with_days = orders.crossJoin(F.broadcast(last_day))  # one-row constant
     cut = F.date_sub(F.col("_d"), horizon_days)
@@ -120,7 +121,7 @@ def _repurchase_training(silver: DataFrame, horizon_days: int):
              .withColumn("label", F.coalesce("label", F.lit(0.0)))
              .withColumn("split", F.when(_held_out("customer_unique_id"), "test")
                          .otherwise("train")))
-    return with_days, train
+    return with_days, stored(train, "training-persons")
 
 
 def _fit_repurchase(train: DataFrame):

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from mercato.sources.files import list_folders, overwrite_text_file, read_text_file
 
 WHOLE = ""
+COMPRESSION = "zstd"  # ids of random digits take half the space that they take with Spark's default
 PLACE, PART = "_place", "_part"
 
 
@@ -81,7 +82,7 @@ def write_parts(df: DataFrame, path: str, part: Column | None = None, touched: I
     before_write()
     if part is None:
         new = {WHOLE: "b" if old["parts"].get(WHOLE) == "a" else "a"}
-        df.write.mode("overwrite").parquet(os.path.join(path, _folder(new[WHOLE], WHOLE)))
+        df.write.mode("overwrite").option("compression", COMPRESSION).parquet(os.path.join(path, _folder(new[WHOLE], WHOLE)))
     else:
         names = part_names(df, part)
         new = {p: "b" if old["parts"].get(p) == "a" else "a" for p in names}
@@ -89,7 +90,8 @@ def write_parts(df: DataFrame, path: str, part: Column | None = None, touched: I
         rows = df.withColumns({PLACE: place, PART: part.cast("string")})
         if names:  # rebalanced, so that a part has few files, and a large part several tasks
             (rows.hint("rebalance", F.col(PART)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(PLACE, PART).parquet(path))
+             .option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
+             .partitionBy(PLACE, PART).parquet(path))
         if touched is not None:
             new = {p: place for p, place in old["parts"].items() if p not in set(touched)} | new
     before_write()
