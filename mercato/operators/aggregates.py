@@ -54,7 +54,10 @@ def flag_rate(flag: Column | str, denominator: Column | str, count_name: str,
     return total, rate
 
 
-def mart_sort(df: DataFrame, key: str, descending: bool, tie_keys: Sequence[str] = ()) -> DataFrame:
-    """Full sort on one column (NULLs last), ties broken on the group keys."""
+def mart_sort(df: DataFrame, key: str, descending: bool, tie_keys: Sequence[str] = (),
+              ordered: bool = True) -> DataFrame:
+    """Full sort on one column (NULLs last), ties broken on the group keys; none unless ``ordered``."""
+    if not ordered:
+        return df
     order = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
     return df.orderBy(order, *tie_keys)

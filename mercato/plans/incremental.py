@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import label_or_unknown, order_date
+from mercato.operators.ids import pack_ids, split_by_orders
 from mercato.plans.marts import build_marts
 from mercato.plans.silver import SILVER_COLUMNS, orders_enriched
 from mercato.session import shared_dir, stored
@@ -71,13 +72,12 @@ def touched_orders(bronze: dict[str, DataFrame], batch: dict[str, DataFrame]) ->
 def _only(df: DataFrame, orders: DataFrame) -> DataFrame:
     if "order_id" not in df.columns:
         return df
-    ids = orders.select(F.col("order_id").alias("_touched_id"))
-    return df.join(ids, df["order_id"].cast("string") == ids["_touched_id"], "left_semi")
+    return split_by_orders(df, orders, inside=True)
 
 
 def stored_orders(spark: SparkSession, lake_dir: str, touched: DataFrame) -> DataFrame:
     """The silver rows of the orders in ``touched`` as stored."""
-    return layer_scan(spark, lake_dir, "silver", SILVER).join(touched, "order_id", "left_semi").select(*SILVER_COLUMNS)
+    return split_by_orders(layer_scan(spark, lake_dir, "silver", SILVER).select(*SILVER_COLUMNS), touched, inside=True)
 
 
 def rebuilt_orders(bronze: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
@@ -96,14 +96,14 @@ def replace_orders(spark: SparkSession, lake_dir: str, touched: DataFrame, befor
     Only the months of either are rewritten."""
     months = sorted({*part_names(before, purchase_month()), *part_names(rebuilt, purchase_month())})
     old = layer_scan(spark, lake_dir, "silver", SILVER, months)
-    merged = old.join(touched, "order_id", "left_anti").select(*SILVER_COLUMNS).unionByName(rebuilt)
+    merged = split_by_orders(old.select(*SILVER_COLUMNS), touched, inside=False).unionByName(rebuilt)
     table_overwrite(merged, lake_dir, "silver", SILVER, months, before_write)
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> int:
     """Rows that only one of the two has, repeats counted."""
     both = before.withColumn("_sign", F.lit(-1)).unionByName(after.withColumn("_sign", F.lit(1)))
-    return both.groupBy(*before.columns).agg(F.sum("_sign").alias("_more")).agg(F.sum(F.abs("_more"))).first()[0] or 0
+    return pack_ids(both).groupBy(*before.columns).agg(F.sum("_sign").alias("_more")).agg(F.sum(F.abs("_more"))).first()[0] or 0
 
 
 def upsert_silver(spark: SparkSession, lake_dir: str, batch: dict[str, DataFrame],
@@ -186,7 +186,7 @@ def _refresh_gold(spark: SparkSession, lake_dir: str, load_id: str, before_write
         keyed = _keyed(silver, mart)
         scope = keyed.join(affected, _null_safe_on(keyed, affected, keys, "_k_"), "left_semi")
         old = layer_scan(spark, lake_dir, "gold", mart)
-        recomputed = stored(build_marts(scope.select(*SILVER_COLUMNS))[mart].select(*old.columns), mart)
+        recomputed = stored(build_marts(scope.select(*SILVER_COLUMNS), ordered=False)[mart].select(*old.columns), mart)
         in_scope = _null_safe_on(old, affected, keys)
         old_groups = old.join(affected, in_scope, "left_semi")
         kept = old.join(affected, in_scope, "left_anti")

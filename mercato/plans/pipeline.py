@@ -178,7 +178,7 @@ def build_gold(spark: SparkSession, lake_dir: str, before_write: Callable[[], No
     """Build the five marts anew from stored silver."""
     silver = layer_scan(spark, lake_dir, "silver", "orders_enriched")
     run_concurrently([lambda n=name, d=df: table_overwrite(d, lake_dir, "gold", n, before_write=before_write)
-                      for name, df in build_marts(silver).items()])
+                      for name, df in build_marts(silver, ordered=False).items()])
 
 
 def _stored_models(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mercato.operators.ids import pack_ids, plain_ids
 from mercato.sources.files import list_folders, overwrite_text_file, read_text_file
 
 WHOLE = ""
@@ -89,7 +90,7 @@ def write_parts(df: DataFrame, path: str, part: Column | None = None, touched: I
         place = F.when(part.cast("string").isin([p for p in names if new[p] == "b"]), "b").otherwise("a")
         rows = df.withColumns({PLACE: place, PART: part.cast("string")})
         if names:  # rebalanced, so that a part has few files, and a large part several tasks
-            (rows.hint("rebalance", F.col(PART)).write.mode("overwrite")
+            (plain_ids(pack_ids(rows).hint("rebalance", F.col(PART)), rows).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").option("compression", COMPRESSION)
              .partitionBy(PLACE, PART).parquet(path))
         if touched is not None:
