@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.operators.ids import pack_ids
 from mercato.plans.incremental import SILVER, rebuilt_orders, replace_orders, stored_orders
 from mercato.plans.marts import MART_NAMES
 from mercato.plans.pipeline import KPI_SCHEMA, RunLock, build_gold, register_layers, run_time_now, write_exports
@@ -47,7 +48,7 @@ def compared(before: DataFrame, after: DataFrame) -> tuple[int, int]:
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         return rows.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in before.dtypes],
                            F.lit(sign).alias("_sign"))
-    both = signed(before, -1).unionByName(signed(after, 1)).groupBy(*before.columns).agg(
+    both = pack_ids(signed(before, -1).unionByName(signed(after, 1))).groupBy(*before.columns).agg(
         F.sum("_sign").alias("_more"), F.sum(F.greatest("_sign", F.lit(0))).alias("_rows"))
     found = both.agg(F.sum("_rows"), F.sum(F.abs("_more"))).first()
     return found[0] or 0, found[1] or 0
@@ -55,7 +56,7 @@ def compared(before: DataFrame, after: DataFrame) -> tuple[int, int]:
 
 def clean_raw_file(spark: SparkSession, path: str, persons: DataFrame) -> None:
     """Take the rows of ``persons`` out of a raw CSV file.  Its new content is swapped in whole; a
-    file in parts is replaced part by part."""
+    file in parts is replaced part by part, and parts in gzip stay so."""
     fs, jpath = file_system(spark, path)
     parts = [os.path.join(path, n) for n in list_folders(spark, path, files=True)] if fs.isDirectory(jpath) else [path]
     # Only files that name such a person are written again.
@@ -64,7 +65,9 @@ def clean_raw_file(spark: SparkSession, path: str, persons: DataFrame) -> None:
     for part in parts:
         if os.path.basename(part) in named:
             staged = os.path.join(os.path.dirname(path), f"_cleaned-{uuid.uuid4().hex}")
-            without(read_raw_csv(spark, part), persons).coalesce(1).write.options(**CSV_WRITE_OPTIONS).csv(staged)
+            kind = "gzip" if part.endswith(".gz") else "none"
+            (without(read_raw_csv(spark, part), persons).coalesce(1)
+             .write.options(**CSV_WRITE_OPTIONS).csv(staged, compression=kind))
             rename_over(spark, os.path.join(staged, list_folders(spark, staged, files=True)[0]), part)
             delete_path(spark, staged)
 

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.plans import marts, pipeline
-from mercato.plans.erasure import erase_persons
+from mercato.plans.erasure import clean_raw_file, erase_persons
 from mercato.plans.incremental import SILVER, refresh_gold, store_bronze_load, upsert_silver
 from mercato.plans.silver import orders_enriched
 from mercato.sources.entities import ENTITIES
+from mercato.sources.raw_files import read_raw_csv
 from mercato.sources.storage import layer_scan, table_overwrite
 from mercato.sources.tables import read_table
 from tests.conftest import data_dir
@@ -91,3 +92,11 @@ def test_erasure_reaches_loads_and_change_sets(spark, tmp_path):
     erase_persons(spark, str(tmp_path), lake, spark.createDataFrame([(p,) for p in persons], "customer_unique_id string"))
     assert not files_naming(spark, lake, persons)
     assert layer_scan(spark, lake, "silver", SILVER).count() == orders
+
+
+def test_a_raw_file_in_gzip_parts_stays_readable(spark, tmp_path):
+    path = str(tmp_path / "customers.csv")
+    rows = spark.createDataFrame([(f"c{i}", f"u{i}") for i in range(6)], "customer_id string, customer_unique_id string")
+    rows.repartition(2).write.option("header", True).csv(path, compression="gzip")
+    clean_raw_file(spark, path, spark.createDataFrame([("u1",), ("u4",)], "customer_unique_id string"))
+    assert sorted(r.customer_id for r in read_raw_csv(spark, path).collect()) == ["c0", "c2", "c3", "c5"]
