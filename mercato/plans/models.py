@@ -9,7 +9,7 @@ quality can be measured, and returns the scored rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
@@ -21,12 +21,20 @@ from pyspark.sql import functions as F
 from mercato.functions.columns import days_between, epoch_micros
 from mercato.plans.customers import person_orders
 from mercato.plans.silver import silver_from_folder
-from mercato.session import stored
+from mercato.session import scratch_path, stored
 from mercato.sources.tables import read_table
 
 SEED = 42
 
 
+def without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The fitted model as it is when saved and loaded.  Fresh from training it also holds a summary with
+    the session and the training rows, which can't always be sent to tasks."""
+    path = scratch_path(spark, "model")
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def _held_out(key: str, share: float = 0.2) -> F.Column:
     """A repeatable hold-out flag from a hash of the key."""
     return F.pmod(F.xxhash64(F.col(key), F.lit(SEED)), F.lit(1000)) < F.lit(int(share * 1000))
@@ -125,11 +133,12 @@ def _repurchase_training(silver: DataFrame, horizon_days: int):
 
 
 def _fit_repurchase(train: DataFrame):
-    return Pipeline(stages=[
+    model = Pipeline(stages=[
         VectorAssembler(inputCols=PERSON_FEATURES, outputCol="_raw", handleInvalid="keep"),
         StandardScaler(inputCol="_raw", outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
     ]).fit(train.where(F.col("split") == "train"))
+    return without_summary(model, train.sparkSession)
 
 
 def customer_repurchase_propensity(silver: DataFrame, horizon_days: int = 90) -> DataFrame:
