@@ -81,7 +81,7 @@ def delivery_delay_classifier(silver: DataFrame, test_share: float = 0.2) -> Dat
         LogisticRegression(labelCol="late", featuresCol="features", maxIter=50, regParam=0.01),
     ]
     model = Pipeline(stages=stages).fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+    scored = without_summary(model, data.sparkSession).transform(data)
     out = scored.select("order_id", "split", F.col("late").cast("int").alias("late"),
                         vector_to_array("probability")[1].alias("probability"),
                         F.col("prediction").cast("int").alias("predicted"))

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mercato.plans import models
@@ -57,3 +58,10 @@ def test_category_imputation_fills_only_missing_categories(spark):
     accuracy = (held.category == held.predicted_category).mean()
     majority = held.category.value_counts(normalize=True).iloc[0]
     assert accuracy >= 0.5 * majority
+
+
+def test_models_score_after_rows_were_observed(spark, silver):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get["rows"] == 3
+    assert models.delivery_delay_classifier(silver).where("probability is null").count() == 0
