@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.columns import label_or_unknown, order_date
-from mercato.operators.ids import pack_ids, split_by_orders
+from mercato.operators.ids import pack_ids, packed_id, plain_id, split_by_orders
 from mercato.plans.marts import build_marts
-from mercato.plans.silver import SILVER_COLUMNS, orders_enriched
+from mercato.plans.silver import SILVER_COLUMNS, orders_enriched_to_store
 from mercato.session import shared_dir, stored
 from mercato.sources.entities import ENTITIES
 from mercato.sources.snapshots import COMPRESSION, part_names
@@ -49,30 +49,20 @@ def bronze_loads(spark: SparkSession, lake_dir: str) -> dict[str, DataFrame]:
 
 def touched_orders(bronze: dict[str, DataFrame], batch: dict[str, DataFrame]) -> DataFrame:
     """Order ids whose silver rows a batch can change."""
-    def ids(df, col):
-        return df.where(F.col(col).isNotNull()).select(F.col(col).cast("string").alias("k"))
+    def ids(df, col, name="k"):
+        return df.where(F.col(col).isNotNull()).select(packed_id(col).alias(name))
 
     direct = ids(batch["orders"], "order_id").unionByName(ids(batch["order_items"], "order_id")) \
         .unionByName(ids(batch["order_payments"], "order_id"))
-    by_customer = (bronze["orders"].select(F.col("order_id").cast("string").alias("k"),
-                                           F.col("customer_id").cast("string").alias("c"))
-                   .join(ids(batch["customers"], "customer_id").withColumnRenamed("k", "c"),
-                         "c", "left_semi").select("k"))
-    items = bronze["order_items"].select(F.col("order_id").cast("string").alias("k"),
-                                         F.col("product_id").cast("string").alias("p"),
-                                         F.col("seller_id").cast("string").alias("s"))
-    by_product = items.join(ids(batch["products"], "product_id").withColumnRenamed("k", "p"),
-                            "p", "left_semi").select("k")
-    by_seller = items.join(ids(batch["sellers"], "seller_id").withColumnRenamed("k", "s"),
-                           "s", "left_semi").select("k")
-    return (direct.unionByName(by_customer).unionByName(by_product).unionByName(by_seller)
-            .distinct().withColumnRenamed("k", "order_id"))
-
-
-def _only(df: DataFrame, orders: DataFrame) -> DataFrame:
-    if "order_id" not in df.columns:
-        return df
-    return split_by_orders(df, orders, inside=True)
+
+    def through(child, key, parent):
+        return (bronze[child].select(packed_id("order_id").alias("k"), packed_id(key).alias("p"))
+                .join(ids(batch[parent], key, "p"), "p", "left_semi").select("k"))
+
+    return (direct.unionByName(through("orders", "customer_id", "customers"))
+            .unionByName(through("order_items", "product_id", "products"))
+            .unionByName(through("order_items", "seller_id", "sellers"))
+            .distinct().select(plain_id("k").alias("order_id")))
 
 
 def stored_orders(spark: SparkSession, lake_dir: str, touched: DataFrame) -> DataFrame:
@@ -82,12 +72,7 @@ def stored_orders(spark: SparkSession, lake_dir: str, touched: DataFrame) -> Dat
 
 def rebuilt_orders(bronze: dict[str, DataFrame], touched: DataFrame) -> DataFrame:
     """The silver rows of the orders in ``touched`` as built anew from ``bronze``."""
-    return orders_enriched({
-        "orders": _only(bronze["orders"], touched),
-        "order_payments": _only(bronze["order_payments"], touched),
-        "order_items": _only(bronze["order_items"], touched),
-        "customers": bronze["customers"], "products": bronze["products"],
-        "sellers": bronze["sellers"]}).select(*SILVER_COLUMNS)
+    return orders_enriched_to_store(bronze, only=touched).select(*SILVER_COLUMNS)
 
 
 def replace_orders(spark: SparkSession, lake_dir: str, touched: DataFrame, before: DataFrame, rebuilt: DataFrame,

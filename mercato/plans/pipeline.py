@@ -34,7 +34,7 @@ from mercato.operators import quality as Q
 from mercato.plans.gates import bronze_quality_report, model_tests
 from mercato.plans.kpis import kpi_summary
 from mercato.plans.marts import MART_NAMES, build_marts
-from mercato.plans.silver import orders_enriched
+from mercato.plans.silver import orders_enriched_to_store
 from mercato.sources.entities import ENTITIES
 from mercato.sources.exports import kpi_json_sink, mart_csv_export
 from mercato.sources.raw_files import (list_files, load_bronze_table, raw_manifest,
@@ -248,7 +248,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, lake_dir: str, at: dt.dateti
 
         def silver():
             bronze = {e: layer_scan(spark, lake_dir, "bronze", e) for e in ENTITIES}
-            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched",
+            table_overwrite(orders_enriched_to_store(bronze), lake_dir, "silver", "orders_enriched",
                             before_write=lock.check)
         if step("silver", silver):
             return None
@@ -283,7 +283,7 @@ def rebuild_layers(spark: SparkSession, lake_dir: str,
     with RunLock(spark, lake_dir) as lock:
         if "silver" in layers:
             bronze = {e: layer_scan(spark, lake_dir, "bronze", e) for e in ENTITIES}
-            table_overwrite(orders_enriched(bronze), lake_dir, "silver", "orders_enriched",
+            table_overwrite(orders_enriched_to_store(bronze), lake_dir, "silver", "orders_enriched",
                             before_write=lock.check)
         if "gold" in layers:
             build_gold(spark, lake_dir, lock.check)
